@@ -63,7 +63,7 @@ def revision_history(df: DataFrame, key: str, version_time: str) -> DataFrame:
     """
     columns = list(df.columns)
     compared = sorted(c for c in columns if c not in (key, version_time))
-    versions = df.groupBy(*columns).agg()
+    versions = df.dropDuplicates()
     aggs = [
         F.count(F.lit(1)).alias("n_versions"),
         F.min(version_time).alias("first_loaded_at"),
@@ -86,3 +86,29 @@ def revision_history(df: DataFrame, key: str, version_time: str) -> DataFrame:
         changed_columns.alias("changed_columns"),
         F.array_contains(changed_columns, "label").alias("label_changed"),
     )
+
+
+def winning_corrections(updates: DataFrame, key: str, label: str, time_column: str, id_column: str) -> DataFrame:
+    """Per key: the correction with the greatest time, ties by greatest id, among usable ones.
+
+    ``updates`` must already hold cleaned labels; rows with a null label are not usable. A max
+    over (time, id, label) structs is an aggregate with partial aggregation: repeated rows and
+    arrival order change nothing.
+    """
+    usable = updates.where(F.col(label).isNotNull())
+    best = F.max(F.struct(F.col(time_column).alias("t"), F.col(id_column).alias("id"), F.col(label).alias("label")))
+    return usable.groupBy(key).agg(best.alias("_w")).select(
+        key, F.col("_w.label").alias("corrected_label"), F.col("_w.id").alias(id_column)
+    )
+
+
+def apply_corrections(records: DataFrame, winners: DataFrame, key: str, label: str, id_column: str) -> DataFrame:
+    """Upsert of corrected labels into records: one row per record with label and its source."""
+    joined = records.select(key, label).join(winners, key, "left")
+    corrected = F.col("corrected_label").isNotNull()
+    return joined.select(
+        key,
+        F.when(corrected, F.col("corrected_label")).otherwise(F.col(label)).alias(label),
+        F.when(corrected, F.lit("correction")).otherwise(F.lit("record")).alias("label_source"),
+        F.when(corrected, F.col(id_column)).alias(id_column),
+    )

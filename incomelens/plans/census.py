@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incomelens.functions.cleaning import canonical_column
@@ -315,3 +315,126 @@ def calibration_by_band(spark: SparkSession, folder: str) -> DataFrame:
 
 def lift_by_decile(spark: SparkSession, folder: str) -> DataFrame:
     return ev.lift_table(fit_census(spark, folder).scored(), CENSUS, CENSUS.key, groups=10)
+
+
+# ---------------------------------------------------------------------------------------------
+# Diagnostics of the fitted model.
+
+
+def feature_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per slot: raw weight, standardized weight (times the slot's sample stddev), odds ratio, direction."""
+    fitted = fit_census(spark, folder)
+    stats = slot_statistics(fitted.model, fitted.rows).select("feature", "stddev")
+    weights = coefficient_rows(spark, fitted.model).where(F.col("position") > 0)
+    w = F.col("coefficient")
+    direction = F.when(w > 1e-9, "raises").when(w < -1e-9, "lowers").otherwise("none")
+    return weights.join(stats, "feature").select(
+        "feature",
+        "coefficient",
+        (w * F.col("stddev")).alias("standardized_coefficient"),
+        F.exp(w).alias("odds_ratio"),
+        direction.alias("direction"),
+    )
+
+
+AGE_BANDS = [(16, 25, "16-24"), (25, 35, "25-34"), (35, 45, "35-44"), (45, 55, "45-54"), (55, 65, "55-64"), (65, 101, "65-100")]
+
+
+def age_band(column: str = "age") -> Column:
+    expr = None
+    for low, high, name in AGE_BANDS:
+        cond = (F.col(column) >= low) & (F.col(column) < high)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr
+
+
+def score_profile(scored: DataFrame, by: list[Column]) -> DataFrame:
+    """(by..., n, mean_probability, n_predicted_positive, observed_positive_rate)."""
+    return scored.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("probability").alias("mean_probability"),
+        F.count_if(F.col("predicted_label") == CENSUS.positive).alias("n_predicted_positive"),
+        F.avg(ev.positive_flag(CENSUS).cast("double")).alias("observed_positive_rate"),
+    )
+
+
+def band_score_profile(spark: SparkSession, folder: str) -> DataFrame:
+    scored = fit_census(spark, folder).scored()
+    return score_profile(scored, [age_band().alias("band")]).where(F.col("band").isNotNull())
+
+
+def segment_score_profile(spark: SparkSession, folder: str) -> DataFrame:
+    scored = fit_census(spark, folder).scored()
+    return score_profile(scored, [F.col("sex"), F.col("workclass"), F.col("education")])
+
+
+def threshold_uncertainty(spark: SparkSession, folder: str, half_width: float = 0.05) -> DataFrame:
+    scored = fit_census(spark, folder).scored()
+    near = F.abs(F.col("probability") - 0.5) <= half_width
+    return scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(near).alias("n_uncertain")).select(
+        "n", "n_uncertain", F.try_divide(F.col("n_uncertain").cast("double"), F.col("n")).alias("share")
+    )
+
+
+def area_score_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per area of T: mean probability against the observed '>50K' rate, and their gap."""
+    from incomelens.sources.tables import AREAS
+
+    scored = fit_census(spark, folder).scored()
+    per_area = scored.groupBy("area_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(ev.positive_flag(CENSUS).cast("double")).alias("observed_positive_rate"),
+    )
+    areas = F.broadcast(read_table(spark, folder, AREAS).select("area_id", "area_name", "province"))
+    return per_area.join(areas, "area_id", "left").select(
+        "area_id",
+        "area_name",
+        "province",
+        "n",
+        "mean_probability",
+        "observed_positive_rate",
+        (F.col("mean_probability") - F.col("observed_positive_rate")).alias("gap"),
+    )
+
+
+def top_uncertain_requests(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """The k scored requests closest to probability 0.5, ties by request_id."""
+    from incomelens.operators.profile import first_rows
+
+    fitted = fit_census(spark, folder)
+    scored = score_requests(fitted.model, request_rows(spark, folder)).where(F.col("status") == "scored")
+    scored = scored.select("request_id", "probability", "predicted_label", F.abs(F.col("probability") - 0.5).alias("_d"))
+    top = first_rows(scored, [F.col("_d").asc(), F.col("request_id").asc()], k)
+    return top.select("rank", "request_id", "probability", "predicted_label")
+
+
+def daily_scoring_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC request date and channel: requests, scored, predicted '>50K', mean probability."""
+    from incomelens.functions.time import utc_date
+
+    fitted = fit_census(spark, folder)
+    scored = score_requests(fitted.model, request_rows(spark, folder))
+    return scored.groupBy(utc_date(F.col("requested_at")).alias("request_date"), "channel").agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.count_if(F.col("status") == "scored").alias("n_scored"),
+        F.count_if(F.col("predicted_label") == CENSUS.positive).alias("n_predicted_positive"),
+        F.avg("probability").alias("mean_probability"),
+    )
+
+
+def unseen_category_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw request values the training dictionaries cannot map, with distinct request counts."""
+    from incomelens.operators.audits import unseen_categories
+    from incomelens.plans.records import distinct_requests
+
+    dicts, _ = mdl.learn_dictionaries(training_rows(spark, folder), CENSUS)
+    return unseen_categories(distinct_requests(spark, folder), dicts)
+
+
+def stratified_label_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A reproducible per-record 10% sample of T; independent per record, so each class keeps its share."""
+    from incomelens.operators.sampling import bernoulli_by_key
+
+    rows = training_rows(spark, folder).select(CENSUS.key, CENSUS.label)
+    return bernoulli_by_key(rows, fraction, seed, CENSUS.key)

@@ -29,6 +29,7 @@ class ModelSpec:
     threshold: float = 0.5
     weight: str | None = None
     handle_unknown: str = "error"
+    table_order: tuple[str, ...] = ()
     extra: dict = field(default_factory=dict, compare=False)
 
     @property
@@ -40,6 +41,11 @@ class ModelSpec:
     def predictors(self) -> tuple[str, ...]:
         return self.numeric + self.categorical
 
+    @property
+    def predictors_in_table_order(self) -> tuple[str, ...]:
+        """The predictors in the order the source table stores them (or spec order)."""
+        return self.table_order or self.predictors
+
     def with_(self, **changes) -> "ModelSpec":
         return replace(self, **changes)
 
@@ -52,4 +58,5 @@ CENSUS = ModelSpec(
     positive=">50K",
     negative="<=50K",
     key="record_id",
+    table_order=("age", "sex", "workclass", "fnlwgt", "education", "hours_per_week"),
 )
