@@ -26,15 +26,14 @@ VERSION_TIME = "loaded_at"
 CONTEXT_COLUMNS = ("area_id",)
 
 
-def current_records(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> DataFrame:
-    """Latest version per record (raw values), as the versioning rules define it."""
-    return latest_versions(read_table(spark, folder, CENSUS_RECORDS), spec.key, VERSION_TIME, with_counts=False)
+def clean_current(records: DataFrame, spec: ModelSpec = CENSUS) -> DataFrame:
+    """Latest version per record with predictors and label cleaned; incomplete rows kept."""
+    latest = latest_versions(records, spec.key, VERSION_TIME, with_counts=False)
+    return normalize_values(latest.select(spec.key, *CONTEXT_COLUMNS, *spec.predictors, spec.label))
 
 
 def clean_current_records(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> DataFrame:
-    """Latest versions with predictors and label cleaned; incomplete rows kept."""
-    columns = [spec.key, *CONTEXT_COLUMNS, *spec.predictors, spec.label]
-    return normalize_values(current_records(spark, folder, spec).select(*columns))
+    return clean_current(read_table(spark, folder, CENSUS_RECORDS), spec)
 
 
 def complete_rows(df: DataFrame, spec: ModelSpec, optional: tuple[str, ...] = ()) -> DataFrame:
@@ -45,10 +44,14 @@ def complete_rows(df: DataFrame, spec: ModelSpec, optional: tuple[str, ...] = ()
     return df.dropna(subset=required)
 
 
-def training_rows(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> DataFrame:
-    """The training rows T, checkpointed: current, cleaned, complete records."""
+def training_rows_of(records: DataFrame, spec: ModelSpec = CENSUS) -> DataFrame:
+    """The training rows T of a labeled-records table, checkpointed: current, cleaned, complete."""
     optional = spec.categorical if spec.handle_unknown == "keep" else ()
-    return checkpoint(complete_rows(clean_current_records(spark, folder, spec), spec, optional))
+    return checkpoint(complete_rows(clean_current(records, spec), spec, optional))
+
+
+def training_rows(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> DataFrame:
+    return training_rows_of(read_table(spark, folder, CENSUS_RECORDS), spec)
 
 
 @dataclass(frozen=True)
@@ -71,18 +74,22 @@ def fit_census(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> Fi
     return fit_on(training_rows(spark, folder, spec), spec)
 
 
-def request_rows(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> DataFrame:
+def distinct_clean_requests(requests: DataFrame, spec: ModelSpec = CENSUS) -> DataFrame:
     """One row per distinct request (deliveries of a request are identical), predictors cleaned.
 
     ``dropDuplicates`` on the key aggregates map-side, so a request delivered many times is
     combined before the shuffle.
     """
-    distinct = read_table(spark, folder, SCORING_REQUESTS).dropDuplicates(["request_id"])
+    distinct = requests.dropDuplicates(["request_id"])
     return distinct.select(
         *[canonical_column(c).alias(c) if c in spec.predictors else F.col(c) for c in distinct.columns]
     )
 
 
+def request_rows(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> DataFrame:
+    return distinct_clean_requests(read_table(spark, folder, SCORING_REQUESTS), spec)
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over the fitted model.
 
