@@ -61,8 +61,25 @@ def _bucket_count(spark: SparkSession, buckets: int | None) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def quantile_bucketizer(df: DataFrame, column: str, buckets: int, output: str) -> Bucketizer:
-    """A Bucketizer whose splits are approximate quantiles of ``column`` (buckets - 1 of them)."""
+class QuantileBuckets:
+    """Assigns a bucket number to a numeric column, with splits at approximate quantiles."""
+
+    def __init__(self, splits: list[float], column: str, output: str):
+        self.splits, self.column, self.output = splits, column, output
+
+    @property
+    def n_buckets(self) -> int:
+        return len(self.splits) - 1
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        if len(self.splits) < 3:
+            return df.withColumn(self.output, F.lit(0.0))
+        bucketizer = Bucketizer(splits=self.splits, inputCol=self.column, outputCol=self.output, handleInvalid="keep")
+        return bucketizer.transform(df)
+
+
+def quantile_bucketizer(df: DataFrame, column: str, buckets: int, output: str) -> QuantileBuckets:
+    """Buckets of ``column`` split at approximate quantiles (at most ``buckets`` - 1 splits)."""
     splits = [float("-inf"), float("inf")]
     if buckets > 1:
         probabilities = [i / buckets for i in range(1, buckets)]
@@ -70,7 +87,7 @@ def quantile_bucketizer(df: DataFrame, column: str, buckets: int, output: str) -
         row = df.agg(F.percentile_approx(column, probabilities, accuracy).alias("q")).first()
         inner = sorted({float(v) for v in (row["q"] or [])})
         splits = [float("-inf")] + inner + [float("inf")]
-    return Bucketizer(splits=splits, inputCol=column, outputCol=output, handleInvalid="keep")
+    return QuantileBuckets(splits, column, output)
 
 
 def running_totals(
