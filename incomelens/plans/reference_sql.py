@@ -264,7 +264,7 @@ parsed AS (SELECT file_id, line_no, line,
              CASE WHEN NOT header_ok THEN 'bad_header' WHEN len(f) <> 7 THEN 'field_count'
                   WHEN NOT ({" AND ".join(_int_ok("v_" + n) for n in ("age", "fnlwgt", "hours_per_week"))}) THEN 'bad_value'
              END AS reason,
-             {", ".join(f"TRY_CAST(v_{n} AS BIGINT)::INTEGER AS {n}" if n in ("age", "fnlwgt", "hours_per_week") else f"v_{n} AS {n}" for n in _NAMES)}
+             {", ".join(f"TRY_CAST(v_{n} AS INTEGER) AS {n}" if n in ("age", "fnlwgt", "hours_per_week") else f"v_{n} AS {n}" for n in _NAMES)}
            FROM vals)
 """
 
