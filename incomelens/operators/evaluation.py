@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incomelens.operators.ranking import global_positions, quantile_bucketizer, running_totals
+from incomelens.operators.ranking import checkpoint, global_positions, quantile_bucketizer, running_totals
 from incomelens.spec import ModelSpec
 
 
@@ -102,11 +102,16 @@ def accuracy(scored: DataFrame) -> DataFrame:
 
 
 def score_counts(scored: DataFrame, spec: ModelSpec, score: str = "probability") -> DataFrame:
-    """(score, pos, neg, n): rows per distinct score value, tied scores collapsed map-side."""
+    """(score, pos, neg, n): rows per distinct score value, tied scores collapsed map-side.
+
+    The result is checkpointed: the curve metrics read it several times (quantiles, bucket totals,
+    the final pass), and recomputing it would rescore and reshuffle the whole input each time.
+    """
     y = positive_flag(spec)
-    return scored.groupBy(F.col(score).alias("score")).agg(
+    counts = scored.groupBy(F.col(score).alias("score")).agg(
         F.sum(y).alias("pos"), F.sum(1 - y).alias("neg"), F.count(F.lit(1)).alias("n")
     )
+    return checkpoint(counts)
 
 
 def exact_auc(scored: DataFrame, spec: ModelSpec, score: str = "probability", buckets: int | None = None) -> DataFrame:
