@@ -25,7 +25,7 @@ class ModelSpec:
     key: str
     reg_param: float = 0.01
     max_iter: int = 100
-    tol: float = 1e-12
+    tol: float = 1e-10
     threshold: float = 0.5
     weight: str | None = None
     handle_unknown: str = "error"
