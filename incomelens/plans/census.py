@@ -14,12 +14,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incomelens.functions.cleaning import canonical_column
+from incomelens.functions.time import utc_date
 from incomelens.operators import evaluation as ev
 from incomelens.operators import model as mdl
+from incomelens.operators.audits import unseen_categories
 from incomelens.operators.features import category_dictionary, label_dictionary
+from incomelens.operators.profile import first_rows
 from incomelens.operators.ranking import checkpoint
+from incomelens.operators.sampling import bernoulli_by_key
 from incomelens.operators.versions import latest_versions, normalize_values
-from incomelens.sources.tables import CENSUS_RECORDS, SCORING_REQUESTS, read_table
+from incomelens.plans.records import distinct_requests
+from incomelens.sources.tables import AREAS, CENSUS_RECORDS, SCORING_REQUESTS, read_table
 from incomelens.spec import CENSUS, ModelSpec
 
 VERSION_TIME = "loaded_at"
@@ -385,8 +390,6 @@ def threshold_uncertainty(spark: SparkSession, folder: str, half_width: float =
 
 def area_score_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Per area of T: mean probability against the observed '>50K' rate, and their gap."""
-    from incomelens.sources.tables import AREAS
-
     scored = fit_census(spark, folder).scored()
     per_area = scored.groupBy("area_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -407,8 +410,6 @@ def area_score_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_uncertain_requests(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
     """The k scored requests closest to probability 0.5, ties by request_id."""
-    from incomelens.operators.profile import first_rows
-
     fitted = fit_census(spark, folder)
     scored = score_requests(fitted.model, request_rows(spark, folder)).where(F.col("status") == "scored")
     scored = scored.select("request_id", "probability", "predicted_label", F.abs(F.col("probability") - 0.5).alias("_d"))
@@ -418,8 +419,6 @@ def top_uncertain_requests(spark: SparkSession, folder: str, k: int = 100) -> Da
 
 def daily_scoring_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC request date and channel: requests, scored, predicted '>50K', mean probability."""
-    from incomelens.functions.time import utc_date
-
     fitted = fit_census(spark, folder)
     scored = score_requests(fitted.model, request_rows(spark, folder))
     return scored.groupBy(utc_date(F.col("requested_at")).alias("request_date"), "channel").agg(
@@ -432,16 +431,11 @@ def daily_scoring_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def unseen_category_report(spark: SparkSession, folder: str) -> DataFrame:
     """Raw request values the training dictionaries cannot map, with distinct request counts."""
-    from incomelens.operators.audits import unseen_categories
-    from incomelens.plans.records import distinct_requests
-
     dicts, _ = mdl.learn_dictionaries(training_rows(spark, folder), CENSUS)
     return unseen_categories(distinct_requests(spark, folder), dicts)
 
 
 def stratified_label_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """A reproducible per-record 10% sample of T; independent per record, so each class keeps its share."""
-    from incomelens.operators.sampling import bernoulli_by_key
-
     rows = training_rows(spark, folder).select(CENSUS.key, CENSUS.label)
     return bernoulli_by_key(rows, fraction, seed, CENSUS.key)
