@@ -301,3 +301,110 @@ SELECT record_id, area_id, age, sex, workclass, fnlwgt, education, hours_per_wee
        timezone('UTC', collected_at) AS collected_at, timezone('UTC', loaded_at) AS loaded_at, note
 FROM census_records WHERE workclass IS NULL
 """
+
+# The fitted model restated in SQL: gradient descent on centered, standardized features (the
+# penalty on standardized weights makes centering a change of intercept only), 300 steps of size 4,
+# which reaches the optimum of the fit's objective on these tables to about 1e-8 in probability.
+_GD_STEPS = 300
+_GD_STEP_SIZE = 4
+
+_SCORED_CTE = f"""
+{_TRAINING_CTE},
+cat AS (UNPIVOT (SELECT record_id, sex, workclass, education FROM t) ON sex, workclass, education
+        INTO NAME col VALUE val),
+vocab AS (SELECT col, val, row_number() OVER (PARTITION BY col ORDER BY count(*) DESC, val) AS pos,
+                 count(*) OVER (PARTITION BY col) AS k FROM cat GROUP BY col, val),
+x AS (SELECT record_id, f, v::DOUBLE AS v
+      FROM (UNPIVOT (SELECT record_id, age, fnlwgt, hours_per_week FROM t) ON age, fnlwgt, hours_per_week
+            INTO NAME f VALUE v)
+      UNION ALL
+      SELECT record_id, col || '=' || vocab.val, (cat.val = vocab.val)::DOUBLE
+      FROM cat JOIN vocab USING (col) WHERE pos < k),
+z AS (SELECT record_id, f, (v - avg(v) OVER w) / stddev_samp(v) OVER w AS v FROM x WINDOW w AS (PARTITION BY f)),
+design AS MATERIALIZED (
+      SELECT record_id, (label = '>50K')::DOUBLE AS y, list_prepend(1.0::DOUBLE, list(v ORDER BY f)) AS zs
+      FROM z JOIN t USING (record_id) GROUP BY record_id, label),
+gd(it, w) AS (
+      SELECT 0, list_resize([0.0::DOUBLE], (SELECT max(len(zs)) FROM design), 0.0::DOUBLE)
+      UNION ALL
+      SELECT it + 1, list(wj - {_GD_STEP_SIZE} * (g + CASE WHEN j = 1 THEN 0 ELSE 0.01 * wj END) ORDER BY j)
+      FROM (SELECT it, j, any_value(wj) AS wj, avg(err * zj) AS g
+            FROM (SELECT it, generate_subscripts(zs, 1) AS j, unnest(zs) AS zj, unnest(w) AS wj, err
+                  FROM (SELECT it, w, zs, 1 / (1 + exp(-list_dot_product(w, zs))) - y AS err
+                        FROM gd, design WHERE it < {_GD_STEPS}))
+            GROUP BY it, j)
+      GROUP BY it),
+scored AS (SELECT t.record_id, t.label, 1 / (1 + exp(-list_dot_product(gd.w, d.zs))) AS p,
+                  CASE WHEN 1 / (1 + exp(-list_dot_product(gd.w, d.zs))) > 0.5 THEN '>50K' ELSE '<=50K' END AS predicted
+           FROM design d JOIN t USING (record_id), gd WHERE gd.it = {_GD_STEPS}),
+cells AS (SELECT count_if(label = '<=50K' AND predicted = '<=50K') AS tn,
+                 count_if(label = '<=50K' AND predicted = '>50K') AS fp,
+                 count_if(label = '>50K' AND predicted = '<=50K') AS fn,
+                 count_if(label = '>50K' AND predicted = '>50K') AS tp FROM scored)
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH RECURSIVE {_SCORED_CTE}
+SELECT label AS actual, predicted, count(*)::BIGINT AS n FROM scored GROUP BY ALL
+"""
+
+PREDICTION_DISTRIBUTION_SQL = f"""
+WITH RECURSIVE {_SCORED_CTE}
+SELECT CASE WHEN predicted = '>50K' THEN 1.0 ELSE 0.0 END::DOUBLE AS prediction, count(*)::BIGINT AS n
+FROM scored GROUP BY ALL
+"""
+
+CONFUSION_TOTALS_SQL = f"""
+WITH RECURSIVE {_SCORED_CTE}
+SELECT actual, predicted, n::BIGINT AS n FROM (
+  SELECT '<=50K' AS actual, '<=50K' AS predicted, tn AS n FROM cells
+  UNION ALL SELECT '<=50K', '>50K', fp FROM cells
+  UNION ALL SELECT '>50K', '<=50K', fn FROM cells
+  UNION ALL SELECT '>50K', '>50K', tp FROM cells
+  UNION ALL SELECT '<=50K', NULL, tn + fp FROM cells
+  UNION ALL SELECT '>50K', NULL, fn + tp FROM cells
+  UNION ALL SELECT NULL, '<=50K', tn + fn FROM cells
+  UNION ALL SELECT NULL, '>50K', fp + tp FROM cells
+  UNION ALL SELECT NULL, NULL, tn + fp + fn + tp FROM cells)
+"""
+
+CLASS_RECALL_SQL = f"""
+WITH RECURSIVE {_SCORED_CTE}
+SELECT label, n_actual::BIGINT AS n_actual, n_correct::BIGINT AS n_correct,
+       CASE WHEN n_actual > 0 THEN n_correct::DOUBLE / n_actual END AS recall
+FROM (SELECT '<=50K' AS label, tn + fp AS n_actual, tn AS n_correct FROM cells
+      UNION ALL SELECT '>50K', fn + tp, tp FROM cells)
+"""
+
+CLASS_PRECISION_SQL = f"""
+WITH RECURSIVE {_SCORED_CTE}
+SELECT label, n_predicted::BIGINT AS n_predicted, n_correct::BIGINT AS n_correct,
+       CASE WHEN n_predicted > 0 THEN n_correct::DOUBLE / n_predicted END AS precision
+FROM (SELECT '<=50K' AS label, tn + fn AS n_predicted, tn AS n_correct FROM cells
+      UNION ALL SELECT '>50K', fp + tp, tp FROM cells)
+"""
+
+ACCURACY_SQL = f"""
+WITH RECURSIVE {_SCORED_CTE}
+SELECT avg((predicted = label)::DOUBLE) AS accuracy FROM scored
+"""
+
+THRESHOLD_UNCERTAINTY_SQL = f"""
+WITH RECURSIVE {_SCORED_CTE}
+SELECT count(*)::BIGINT AS n, count_if(abs(p - 0.5) <= 0.05)::BIGINT AS n_uncertain,
+       count_if(abs(p - 0.5) <= 0.05)::DOUBLE / count(*) AS share
+FROM scored
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH RECURSIVE {_SCORED_CTE},
+grid AS (SELECT round(0.05 * i, 2)::DOUBLE AS threshold FROM range(1, 20) r(i)),
+c AS (SELECT threshold,
+             count_if(label = '<=50K' AND p <= threshold) AS tn, count_if(label = '<=50K' AND p > threshold) AS fp,
+             count_if(label = '>50K' AND p <= threshold) AS fn, count_if(label = '>50K' AND p > threshold) AS tp
+      FROM grid, scored GROUP BY threshold)
+SELECT threshold, tn::BIGINT AS tn, fp::BIGINT AS fp, fn::BIGINT AS fn, tp::BIGINT AS tp,
+       CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS recall
+FROM c
+"""
