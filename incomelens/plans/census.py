@@ -439,3 +439,22 @@ def stratified_label_sample(spark: SparkSession, folder: str, fraction: float =
     """A reproducible per-record 10% sample of T; independent per record, so each class keeps its share."""
     rows = training_rows(spark, folder).select(CENSUS.key, CENSUS.label)
     return bernoulli_by_key(rows, fraction, seed, CENSUS.key)
+
+
+def score_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC month of requested_at: scored requests, their '>50K' share and mean probability,
+    against the model's '>50K' share on its own training rows, to notice drift in what arrives."""
+    fitted = fit_census(spark, folder)
+    baseline = fitted.scored().agg(F.avg((F.col("predicted_label") == CENSUS.positive).cast("double"))).first()[0]
+    scored = score_requests(fitted.model, request_rows(spark, folder)).where(F.col("status") == "scored")
+    month = F.date_format(utc_date(F.col("requested_at")), "yyyy-MM")
+    per_month = scored.groupBy(month.alias("month")).agg(
+        F.count(F.lit(1)).alias("n_scored"),
+        F.avg((F.col("predicted_label") == CENSUS.positive).cast("double")).alias("predicted_positive_share"),
+        F.avg("probability").alias("mean_probability"),
+    )
+    return per_month.select(
+        "*",
+        F.lit(baseline).cast("double").alias("training_positive_share"),
+        (F.col("predicted_positive_share") - F.lit(baseline)).alias("drift"),
+    )
