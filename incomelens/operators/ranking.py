@@ -137,10 +137,13 @@ def running_totals(
 def global_positions(df: DataFrame, order: list[Column], position: str = "position") -> DataFrame:
     """Add ``position``: the 1-based rank of each row in the given sort order.
 
-    Rows that tie on every sort key get consecutive positions in an unspecified order.
+    Rows that tie on every sort key get consecutive positions, in the order they were read.
     """
     spark = df.sparkSession
-    ordered = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
+    # The input position breaks ties: rows equal on every key (a row repeated many times) then
+    # differ, so the range partitioner can spread them over several partitions instead of one.
+    with_position = df.withColumn("_input_pos", F.monotonically_increasing_id())
+    ordered = with_position.orderBy(*order, F.col("_input_pos")).withColumn("_row_id", F.monotonically_increasing_id())
     stored = checkpoint(ordered)
     part = F.shiftright(F.col("_row_id"), _ROW_BITS)
     sizes = stored.groupBy(part.alias("_part")).count().collect()
