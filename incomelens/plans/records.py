@@ -5,6 +5,8 @@ None of these needs a model. Each takes a SparkSession and the folder of the inp
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,8 +22,11 @@ from incomelens.operators.versions import (
     winning_corrections,
 )
 from incomelens.sources.tables import AREAS, CENSUS_RECORDS, LABEL_UPDATES, SCORING_REQUESTS, read_table
+from incomelens.plans.ingest import work_folder
 from incomelens.spec import CENSUS
 
+log = logging.getLogger(__name__)
+
 NUMERIC = list(CENSUS.numeric)
 CATEGORICAL = list(CENSUS.categorical)
 
@@ -55,8 +60,19 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explore_census_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Per column: type, nulls and, for the numeric predictors, count, mean, stddev, min, max."""
-    return profile.column_profile(_census(spark, folder), NUMERIC)
+    """Per column: type, nulls and, for the numeric predictors, count, mean, stddev, min, max.
+
+    Also logs the exploration summaries: row and column counts, a ten-row preview in a repeatable
+    order and the count per raw label value (each a small aggregate or a top-n).
+    """
+    census = _census(spark, folder)
+    shape = profile.table_shape(census).first()
+    log.info("census_records: %d rows, %d columns", shape["n_rows"], shape["n_columns"])
+    for r in profile.first_rows(census, [F.col(CENSUS.key), F.col("loaded_at")], 10).collect():
+        log.info("preview %s", r.asDict())
+    for r in profile.frequencies(census, CENSUS.label).collect():
+        log.info("label %r: %d rows", r[CENSUS.label], r["n"])
+    return profile.column_profile(census, NUMERIC)
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,8 +204,23 @@ def corrected_labels(spark: SparkSession, folder: str) -> DataFrame:
     return apply_corrections(records, winners, CENSUS.key, "label", "update_id")
 
 
-def apply_label_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    return corrected_labels(spark, folder)
+def orphan_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Correction rows (repeats once) whose record_id names no census record."""
+    census_keys = _census(spark, folder).select(CENSUS.key).distinct()
+    updates = read_table(spark, folder, LABEL_UPDATES).dropDuplicates(["update_id"])
+    return updates.join(census_keys, CENSUS.key, "left_anti")
+
+
+def apply_label_corrections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Merge corrections into the current labels; write the labels and the orphan corrections.
+
+    Both tables are overwritten whole, so a rerun with the same inputs writes the same tables.
+    Returns the labels as read back from ``output``/labels.
+    """
+    output = output or work_folder(spark, "corrected-labels")
+    corrected_labels(spark, folder).write.mode("overwrite").parquet(f"{output}/labels")
+    orphan_corrections(spark, folder).write.mode("overwrite").parquet(f"{output}/orphans")
+    return spark.read.parquet(f"{output}/labels")
 
 
 def label_correction_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,3 +66,15 @@ def test_corrections_latest_wins_ties_by_id_and_replays_change_nothing(spark):
     twice = sorted(map(tuple, apply_corrections(records, winners2, "record_id", "label", "update_id").collect()))
     assert once == twice
     assert once == [(1, "<=50K", "correction", 11), (2, "<=50K", "record", None), (3, ">50K", "record", None)]
+
+
+def test_label_correction_job_rerun_writes_the_same_tables(spark, small_dir, scratch):
+    from incomelens.plans import records
+
+    first = sorted(map(tuple, records.apply_label_corrections(spark, small_dir, output=scratch).collect()))
+    orphans = spark.read.parquet(f"{scratch}/orphans").count()
+    second = sorted(map(tuple, records.apply_label_corrections(spark, small_dir, output=scratch).collect()))
+    assert first == second
+    assert spark.read.parquet(f"{scratch}/orphans").count() == orphans
+    census_ids = spark.read.parquet(f"{small_dir}/census_records.parquet").select("record_id").distinct()
+    assert spark.read.parquet(f"{scratch}/orphans").join(census_ids, "record_id").count() == 0
