@@ -33,6 +33,9 @@ from incomelens.spec import CENSUS
 
 log = logging.getLogger(__name__)
 
+# Raw label spellings written to the log, most frequent first (the full counts are a query of their own).
+LOGGED_LABELS = 50
+
 
 class ModelCheckError(RuntimeError):
     """A saved model, once reloaded, does not reproduce the fitted model's probabilities."""
@@ -139,7 +142,7 @@ def income_model_end_to_end(
         log.info("column %s", r.asDict())
     for r in profile.first_rows(census, [F.col(CENSUS.key), F.col("loaded_at")], 10).collect():
         log.info("preview %s", r.asDict())
-    for r in profile.frequencies(census, CENSUS.label).collect():
+    for r in profile.frequencies(census, CENSUS.label).orderBy(F.col("n").desc()).limit(LOGGED_LABELS).collect():
         log.info("label %r: %d", r[CENSUS.label], r["n"])
 
     rows = training_rows_of(census, CENSUS)

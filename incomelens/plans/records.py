@@ -27,6 +27,9 @@ from incomelens.spec import CENSUS
 
 log = logging.getLogger(__name__)
 
+# Raw label spellings written to the log, most frequent first (the full counts are a query of their own).
+LOGGED_LABELS = 50
+
 NUMERIC = list(CENSUS.numeric)
 CATEGORICAL = list(CENSUS.categorical)
 
@@ -70,7 +73,7 @@ def explore_census_data(spark: SparkSession, folder: str) -> DataFrame:
     log.info("census_records: %d rows, %d columns", shape["n_rows"], shape["n_columns"])
     for r in profile.first_rows(census, [F.col(CENSUS.key), F.col("loaded_at")], 10).collect():
         log.info("preview %s", r.asDict())
-    for r in profile.frequencies(census, CENSUS.label).collect():
+    for r in profile.frequencies(census, CENSUS.label).orderBy(F.col("n").desc()).limit(LOGGED_LABELS).collect():
         log.info("label %r: %d rows", r[CENSUS.label], r["n"])
     return profile.column_profile(census, NUMERIC)
 
