@@ -27,15 +27,22 @@ VALID_RANGES: dict[str, tuple[int | None, int | None]] = {
     "fnlwgt": (1, None),
 }
 
-# Leading or trailing white space, including no-break and other Unicode spaces and the BOM.
-_EDGE_SPACE = r"^[\s\p{Z}\x{FEFF}]+|[\s\p{Z}\x{FEFF}]+$"
+# White space trimmed from both ends of raw text: ASCII white space, every Unicode space separator
+# (U+00A0, U+1680, U+2000-U+200A, U+202F, U+205F, U+3000), the line and paragraph separators
+# (U+2028, U+2029) and the byte-order mark U+FEFF.
+EDGE_SPACE = (
+    " \t\n\x0b\x0c\r"
+    "\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 # U+2010 HYPHEN, which some senders use in place of '-'.
 _UNICODE_HYPHEN = "\u2010"
 
 
 def strip_text(c: Column) -> Column:
     """Trim white space (no-break space included) from both ends; null stays null."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(EDGE_SPACE))
 
 
 def is_missing_text(c: Column) -> Column:

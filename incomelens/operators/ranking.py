@@ -9,8 +9,8 @@ here keep the work spread over the cluster:
   Bucket membership is a pure function of the value, so recomputing a lost partition gives the
   same answer.
 - ``global_positions`` numbers rows 1..N in a multi-column sort order. It range-partitions with
-  ``orderBy``, tags each row with its partition and offset inside it, checkpoints that (so the
-  partition layout is fixed even if executors are lost), and adds each partition's starting
+  ``orderBy``, tags each row with its partition and offset inside it, writes that tag with the
+  rows (so the layout is fixed even if executors are lost), and adds each partition's starting
   offset from a table with one row per partition.
 
 Both only bring bounded summaries (one row per bucket or per partition) to the driver.
@@ -19,6 +19,7 @@ Both only bring bounded summaries (one row per bucket or per partition) to the d
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,9 +51,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: cut the lineage by writing to the session's checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage: write ``df`` once as a parquet table under the checkpoint folder, read it back.
+
+    Compared with ``Dataset.checkpoint`` this computes the input once (not once to count and again
+    to write), and later reads are columnar, pruned and carry exact size statistics for the
+    planner. The folder is the session's checkpoint folder, shared storage on a cluster, so the
+    table survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/incomelens-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _bucket_count(spark: SparkSession, buckets: int | None) -> int:
