@@ -68,21 +68,18 @@ def train_income_model(spark: SparkSession, folder: str, model_path: str | None
     return coefficient_rows(spark, model)
 
 
-PREDICTION_FILES_PER_DATE = 4
-
-
 def write_predictions(scored: DataFrame, output: str) -> None:
     """Write scored requests partitioned by request_date; a rerun replaces only its partitions.
 
-    Rows are spread by (date, hash of request_id), so one busy date is written by several tasks
-    rather than one, while each date still gets only a few files.
+    The rebalance hint hash-partitions by date and lets adaptive execution coalesce small dates
+    into one task and split a busy date over several, so files stay few and large without one
+    task writing a hot day alone.
     """
     spark = scored.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        salt = F.pmod(F.xxhash64("request_id"), F.lit(PREDICTION_FILES_PER_DATE))
-        scored.repartition("request_date", salt).write.mode("overwrite").partitionBy("request_date").parquet(output)
+        scored.hint("rebalance", "request_date").write.mode("overwrite").partitionBy("request_date").parquet(output)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
