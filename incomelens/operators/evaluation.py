@@ -165,17 +165,14 @@ def pr_auc(scored: DataFrame, spec: ModelSpec, buckets: int | None = None) -> Da
 def binned_auc(scored: DataFrame, spec: ModelSpec, max_bins: int = 1000) -> DataFrame:
     """One row: AUC from scores grouped into at most ``max_bins`` quantile bins, and n_bins.
 
-    Scores in one bin count as tied. Bins are equal-count (approximate quantiles), so at most about
-    1/max_bins of the pairs fall in one bin; the error is below 1/(2 max_bins) of the AUC scale.
-    The final window runs over at most ``max_bins`` rows.
+    Two passes over the scored rows and no large shuffle: a percentile sketch gives the bin edges,
+    then rows are counted per bin with map-side combine (at most ``max_bins`` groups). Scores in
+    one bin count as tied; with equal-count bins about 1/max_bins of the pairs share a bin, which
+    bounds the error near 1/(2 max_bins). The final window runs over at most ``max_bins`` rows.
     """
-    per_score = score_counts(scored, spec)
-    bucketizer = quantile_bucketizer(per_score, "score", max_bins, "bin")
-    per_bin = (
-        bucketizer.transform(per_score)
-        .groupBy("bin")
-        .agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    )
+    y = positive_flag(spec)
+    bins = quantile_bucketizer(scored, "probability", max_bins, "bin")
+    per_bin = bins.transform(scored).groupBy("bin").agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg"))
     w = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     below = per_bin.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
     wins = F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") * 0.5))
