@@ -119,11 +119,30 @@ def exact_auc(scored: DataFrame, spec: ModelSpec, score: str = "probability", bu
 
     AUC = sum over distinct scores s of pos(s) * (neg below s + neg(s) / 2), divided by P * N.
     """
-    per_score = score_counts(scored, spec, score)
-    cum = running_totals(per_score, "score", ["neg"], buckets=buckets)
+    return exact_auc_by(scored, spec, [], score, buckets)
+
+
+def exact_auc_by(
+    scored: DataFrame, spec: ModelSpec, by: list[str], score: str = "probability", buckets: int | None = None
+) -> DataFrame:
+    """Exact AUC per group of ``by`` (one row when ``by`` is empty), with n_positive, n_negative.
+
+    Rows are first counted per (group, distinct score), which collapses ties map-side; running
+    totals per group then give the negatives below each score.
+    """
+    y = positive_flag(spec)
+    per_score = checkpoint(
+        scored.groupBy(*by, F.col(score).alias("score")).agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg"))
+    )
+    cum = running_totals(per_score, "score", ["neg"], partition_by=tuple(by), buckets=buckets)
     wins = F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") * 0.5))
     pairs = F.sum("pos").cast("double") * F.sum("neg").cast("double")
-    return cum.agg(F.try_divide(wins, F.when(pairs > 0, pairs)).alias("auc"))
+    out = cum.groupBy(*by).agg(
+        F.try_divide(wins, F.when(pairs > 0, pairs)).alias("auc"),
+        F.sum("pos").alias("n_positive"),
+        F.sum("neg").alias("n_negative"),
+    )
+    return out if by else out.select("auc")
 
 
 def roc_points(scored: DataFrame, spec: ModelSpec, buckets: int | None = None) -> DataFrame:

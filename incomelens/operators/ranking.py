@@ -3,9 +3,10 @@
 A window with an ORDER BY but no PARTITION BY moves every row into one task. The two operators
 here keep the work spread over the cluster:
 
-- ``running_totals`` sums columns over a numeric order. It splits the order range into buckets at
-  approximate quantiles (so the buckets hold similar row counts), computes per-bucket totals (one
-  small row per bucket, broadcast back), and runs the cumulative window within each bucket only.
+- ``running_totals`` sums columns over a numeric order, optionally per group. It splits the order
+  range into buckets at approximate quantiles (so the buckets hold similar row counts), turns
+  per-(group, bucket) totals into starting offsets, and runs the cumulative window within each
+  (group, bucket) only.
   Bucket membership is a pure function of the value, so recomputing a lost partition gives the
   same answer.
 - ``global_positions`` numbers rows 1..N in a multi-column sort order. It range-partitions with
@@ -13,7 +14,7 @@ here keep the work spread over the cluster:
   rows (so the layout is fixed even if executors are lost), and adds each partition's starting
   offset from a table with one row per partition.
 
-Both only bring bounded summaries (one row per bucket or per partition) to the driver.
+Only ``global_positions`` brings a summary to the driver: one row per partition.
 """
 
 from __future__ import annotations
@@ -104,39 +105,42 @@ def running_totals(
     order: str,
     values: list[str],
     *,
+    partition_by: tuple[str, ...] = (),
     descending: bool = False,
     buckets: int | None = None,
     prefix: str = "cum_",
 ) -> DataFrame:
-    """Add ``cum_<v>``: the sum of ``v`` over all rows whose ``order`` is before or equal to this one.
-
-    Ties on ``order`` get the same total (a RANGE frame). ``order`` must be numeric and non-null.
-    ``buckets`` defaults to the session's shuffle partition count.
+    """Add ``cum_<v>``: the sum of ``v`` over rows of the same group whose ``order`` is before or
+    equal to this one's (ties share the total: a RANGE frame).
+
+    ``order`` must be numeric and non-null. Buckets split at approximate quantiles of ``order`` over
+    all rows, so a group holding most of the rows is still spread over every bucket. Per
+    (group, bucket) totals become starting offsets through a window over that small table; the
+    cumulative window itself runs inside each (group, bucket). ``buckets`` defaults to the
+    session's shuffle partition count.
     """
     spark = df.sparkSession
+    groups = list(partition_by)
     n_buckets = _bucket_count(spark, buckets)
-    bucketizer = quantile_bucketizer(df, order, n_buckets, "_bucket")
-    bucketed = bucketizer.transform(df)
+    bucketed = quantile_bucketizer(df, order, n_buckets, "_bucket").transform(df)
     if descending:
         bucketed = bucketed.withColumn("_bucket", -F.col("_bucket"))
-    totals = bucketed.groupBy("_bucket").agg(*[F.sum(v).alias(v) for v in values]).collect()
-    totals.sort(key=lambda r: r["_bucket"])
-    sum_types = {v: bucketed.select(F.sum(v)).schema.fields[0].dataType for v in values}
-    as_python = {v: float if isinstance(sum_types[v], T.DoubleType) else int for v in values}
-    offset_rows, running = [], {v: as_python[v](0) for v in values}
-    for r in totals:
-        offset_rows.append((float(r["_bucket"]), *[running[v] for v in values]))
-        for v in values:
-            running[v] = running[v] + as_python[v](r[v] or 0)
-    schema = T.StructType(
-        [T.StructField("_bucket", T.DoubleType())]
-        + [T.StructField(f"_off_{v}", sum_types[v]) for v in values]
+    totals = bucketed.groupBy(*groups, "_bucket").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
+    before = (Window.partitionBy(*groups) if groups else Window).orderBy("_bucket").rowsBetween(
+        Window.unboundedPreceding, -1
     )
-    offsets = spark.createDataFrame(offset_rows, schema)
+    offsets = totals.select(
+        *groups,
+        "_bucket",
+        *[F.coalesce(F.sum(f"_tot_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values],
+    )
+    if not groups:
+        # One row per bucket: a size bounded by the bucket count.
+        offsets = F.broadcast(offsets)
     key = F.col(order).desc() if descending else F.col(order).asc()
-    w = Window.partitionBy("_bucket").orderBy(key).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(*groups, "_bucket").orderBy(key).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = bucketed.select("*", *[F.sum(v).over(w).alias(f"_loc_{v}") for v in values])
-    joined = local.join(F.broadcast(offsets), "_bucket")
+    joined = local.join(offsets, [*groups, "_bucket"])
     return joined.select(
         *[F.col(c) for c in df.columns],
         *[(F.col(f"_off_{v}") + F.col(f"_loc_{v}")).alias(f"{prefix}{v}") for v in values],

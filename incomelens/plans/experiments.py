@@ -24,6 +24,7 @@ from incomelens.plans.census import (
     training_rows,
 )
 from incomelens.plans.records import corrected_labels
+from incomelens.sources.tables import AREAS, read_table
 from incomelens.spec import CENSUS, ModelSpec
 
 FOLDS = 5
@@ -147,3 +148,26 @@ def retrain_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
     )
     return spark.createDataFrame(out, schema)
 
+
+
+def province_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out quality per province: fit on records with record_id % 5 != 0, evaluate the rest.
+
+    One row per province of the test records (null for an unknown area): n_test, n_positive,
+    exact AUC (null when a class is missing) and accuracy. Finds regions where the model
+    generalizes badly. The 480-row area table is broadcast.
+    """
+    rows = training_rows(spark, folder)
+    train, test = rows.where(_fold() != 0), rows.where(_fold() == 0)
+    fitted = fit_on(train, CENSUS)
+    scored = _scored_holdout(fitted.model, test)
+    areas = F.broadcast(read_table(spark, folder, AREAS).select("area_id", "province"))
+    with_province = scored.join(areas, "area_id", "left")
+    auc = ev.exact_auc_by(with_province, CENSUS, ["province"])
+    counts = with_province.groupBy("province").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"),
+    )
+    return counts.join(auc, "province", "left").select(
+        "province", "n_test", "n_positive", "auc", "accuracy"
+    )

@@ -153,3 +153,16 @@ def test_global_positions_number_rows_in_order(spark):
     assert list(got.position) == list(range(1, 1001))
     want = sorted(rows, key=lambda r: (r[0], -r[1]))
     assert [(int(a), int(b)) for a, b in zip(got.a, got.b)] == want
+
+
+def test_grouped_auc_matches_pairwise_count_with_a_hot_group(spark):
+    rng = np.random.default_rng(9)
+    groups = np.where(rng.random(900) < 0.7, "hot", rng.choice(["a", "b", "c"], 900))
+    probs = np.round(rng.random(900), 2)
+    labels = (rng.random(900) < probs).astype(int)
+    rows = [(str(g), float(p), POS if y else NEG) for g, p, y in zip(groups, probs, labels)]
+    df = spark.createDataFrame(rows, "g string, probability double, label string").repartition(4)
+    got = {r["g"]: r["auc"] for r in ev.exact_auc_by(df, CENSUS, ["g"], buckets=5).collect()}
+    for g in set(groups):
+        sel = groups == g
+        assert got[g] == pytest.approx(brute_auc(probs[sel], labels[sel]), abs=1e-12)
