@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from incomelens.operators.ranking import checkpoint, global_positions, quantile_bucketizer, running_totals
+from incomelens.operators.ranking import global_positions, quantile_bucketizer, running_totals
+from incomelens.sources.locations import checkpoint
 from incomelens.spec import ModelSpec
 
 

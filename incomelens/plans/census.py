@@ -20,7 +20,7 @@ from incomelens.operators import model as mdl
 from incomelens.operators.audits import unseen_categories
 from incomelens.operators.features import category_dictionary, label_dictionary
 from incomelens.operators.profile import first_rows
-from incomelens.operators.ranking import checkpoint
+from incomelens.sources.locations import checkpoint
 from incomelens.operators.sampling import bernoulli_by_key
 from incomelens.operators.versions import latest_versions, normalize_values
 from incomelens.plans.records import distinct_requests

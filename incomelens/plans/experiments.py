@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from incomelens.operators import evaluation as ev
 from incomelens.operators import model as mdl
-from incomelens.operators.ranking import checkpoint
+from incomelens.sources.locations import checkpoint
 from incomelens.plans.census import (
     CONTEXT_COLUMNS,
     fit_on,

@@ -27,7 +27,7 @@ from incomelens.plans.census import (
     training_rows,
     training_rows_of,
 )
-from incomelens.plans.ingest import work_folder
+from incomelens.sources.locations import work_folder
 from incomelens.sources.tables import CENSUS_RECORDS, SCORING_REQUESTS, read_table
 from incomelens.spec import CENSUS
 

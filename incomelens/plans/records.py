@@ -22,7 +22,7 @@ from incomelens.operators.versions import (
     winning_corrections,
 )
 from incomelens.sources.tables import AREAS, CENSUS_RECORDS, LABEL_UPDATES, SCORING_REQUESTS, read_table
-from incomelens.plans.ingest import work_folder
+from incomelens.sources.locations import work_folder
 from incomelens.spec import CENSUS
 
 log = logging.getLogger(__name__)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from incomelens.operators.ranking import checkpoint
+from incomelens.sources.locations import checkpoint
 
 BUCKET = "_bucket"
 
