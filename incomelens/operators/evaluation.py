@@ -18,6 +18,7 @@ from incomelens.spec import ModelSpec
 
 
 def positive_flag(spec: ModelSpec, column: str = "label") -> Column:
+    """1 when the class column holds the positive class, else 0."""
     return (F.col(column) == spec.positive).cast("long")
 
 
@@ -203,6 +204,7 @@ def binned_auc(scored: DataFrame, spec: ModelSpec, max_bins: int = 1000) -> Data
 
 
 def log_loss(probability: Column, y: Column, eps: float = 1e-15) -> Column:
+    """Per-row log loss -(y ln p + (1-y) ln(1-p)), with p clipped to [eps, 1 - eps]."""
     p = F.least(F.greatest(probability, F.lit(eps)), F.lit(1 - eps))
     return -(y * F.log(p) + (1 - y) * F.log(1 - p))
 

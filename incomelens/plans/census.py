@@ -38,6 +38,7 @@ def clean_current(records: DataFrame, spec: ModelSpec = CENSUS) -> DataFrame:
 
 
 def clean_current_records(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> DataFrame:
+    """Current version of every labeled record in ``folder``, cleaned; incomplete rows kept."""
     return clean_current(read_table(spark, folder, CENSUS_RECORDS), spec)
 
 
@@ -56,6 +57,7 @@ def training_rows_of(records: DataFrame, spec: ModelSpec = CENSUS) -> DataFrame:
 
 
 def training_rows(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> DataFrame:
+    """The training rows T of the labeled records in ``folder`` (see ``training_rows_of``)."""
     return training_rows_of(read_table(spark, folder, CENSUS_RECORDS), spec)
 
 
@@ -72,10 +74,12 @@ class Fitted:
 
 
 def fit_on(rows: DataFrame, spec: ModelSpec = CENSUS) -> Fitted:
+    """Fit the model on ``rows`` and keep both together."""
     return Fitted(rows=rows, model=mdl.fit(rows, spec))
 
 
 def fit_census(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> Fitted:
+    """Build T from the labeled records in ``folder`` and fit the model on it."""
     return fit_on(training_rows(spark, folder, spec), spec)
 
 
@@ -92,6 +96,7 @@ def distinct_clean_requests(requests: DataFrame, spec: ModelSpec = CENSUS) -> Da
 
 
 def request_rows(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> DataFrame:
+    """The distinct, cleaned scoring requests in ``folder``."""
     return distinct_clean_requests(read_table(spark, folder, SCORING_REQUESTS), spec)
 
 
@@ -209,37 +214,45 @@ def decode_prediction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """(actual, predicted, n) of the model on T; pairs without rows are absent."""
     return ev.confusion_matrix(fit_census(spark, folder).scored())
 
 
 def prediction_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of T per predicted class index (1.0 is '>50K')."""
     scored = fit_census(spark, folder).scored()
     return scored.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
 def decoded_prediction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct requests per predicted class name; unscorable requests form the null group."""
     fitted = fit_census(spark, folder)
     scored = score_requests(fitted.model, request_rows(spark, folder))
     return scored.groupBy("predicted_label").agg(F.count(F.lit(1)).alias("n"))
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact area under ROC of the model on T, ties counting one half."""
     return ev.exact_auc(fit_census(spark, folder).scored(), CENSUS)
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of T whose predicted class equals the actual class."""
     return ev.accuracy(fit_census(spark, folder).scored())
 
 
 def confusion_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion cells of the model on T, zeros included, with row, column and grand totals."""
     return ev.confusion_totals(fit_census(spark, folder).scored(), CENSUS)
 
 
 def class_recall(spark: SparkSession, folder: str) -> DataFrame:
+    """Recall of each class on T: sensitivity for '>50K', specificity for '<=50K'."""
     return ev.class_recall(fit_census(spark, folder).scored(), CENSUS)
 
 
 def class_precision(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision of each predicted class on T."""
     return ev.class_precision(fit_census(spark, folder).scored(), CENSUS)
 
 
@@ -299,18 +312,22 @@ def gain_over_chance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def roc_curve_points(spark: SparkSession, folder: str) -> DataFrame:
+    """The ROC curve on T: true and false positive rates of p >= t for every distinct t."""
     return ev.roc_points(fit_census(spark, folder).scored(), CENSUS)
 
 
 def pr_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Area under the precision-recall curve on T, and the positive rate a random ranking scores."""
     return ev.pr_auc(fit_census(spark, folder).scored(), CENSUS)
 
 
 def approx_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
+    """AUC on T from at most 1000 quantile bins of the scores: cheap at scale, within 0.002."""
     return ev.binned_auc(fit_census(spark, folder).scored(), CENSUS, max_bins=1000)
 
 
 def log_loss_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean log loss on T per actual class and overall (label null)."""
     return ev.log_loss_by_class(fit_census(spark, folder).scored(), CENSUS)
 
 
@@ -318,14 +335,17 @@ SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 20)]
 
 
 def threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts, precision and recall of '>50K' at thresholds 0.05, 0.10, ..., 0.95."""
     return ev.threshold_sweep(fit_census(spark, folder).scored(), CENSUS, SWEEP_THRESHOLDS)
 
 
 def calibration_by_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean probability against the observed '>50K' rate in ten probability bands."""
     return ev.calibration_bands(fit_census(spark, folder).scored(), CENSUS, bands=10)
 
 
 def lift_by_decile(spark: SparkSession, folder: str) -> DataFrame:
+    """Lift table: T ranked by probability in ten equal groups, with rates and cumulative capture."""
     return ev.lift_table(fit_census(spark, folder).scored(), CENSUS, CENSUS.key, groups=10)
 
 
@@ -353,6 +373,7 @@ AGE_BANDS = [(16, 25, "16-24"), (25, 35, "25-34"), (35, 45, "35-44"), (45, 55, "
 
 
 def age_band(column: str = "age") -> Column:
+    """The age band label of a row: '16-24', '25-34', ..., '65-100' (half-open ranges)."""
     expr = None
     for low, high, name in AGE_BANDS:
         cond = (F.col(column) >= low) & (F.col(column) < high)
@@ -371,16 +392,19 @@ def score_profile(scored: DataFrame, by: list[Column]) -> DataFrame:
 
 
 def band_score_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and observed '>50K' rates of T per age band."""
     scored = fit_census(spark, folder).scored()
     return score_profile(scored, [age_band().alias("band")]).where(F.col("band").isNotNull())
 
 
 def segment_score_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted and observed '>50K' rates of T per (sex, workclass, education)."""
     scored = fit_census(spark, folder).scored()
     return score_profile(scored, [F.col("sex"), F.col("workclass"), F.col("education")])
 
 
 def threshold_uncertainty(spark: SparkSession, folder: str, half_width: float = 0.05) -> DataFrame:
+    """Rows of T whose probability lies within ``half_width`` of the 0.5 threshold."""
     scored = fit_census(spark, folder).scored()
     near = F.abs(F.col("probability") - 0.5) <= half_width
     return scored.agg(F.count(F.lit(1)).alias("n"), F.count_if(near).alias("n_uncertain")).select(

@@ -85,6 +85,7 @@ def write_predictions(scored: DataFrame, output: str) -> None:
 
 
 def scored_requests(model: mdl.FittedModel, requests: DataFrame) -> DataFrame:
+    """Requests scored by the model, with their UTC request date."""
     scored = mdl.score(model, requests)
     return scored.select(
         "request_id",
@@ -96,6 +97,7 @@ def scored_requests(model: mdl.FittedModel, requests: DataFrame) -> DataFrame:
 
 
 def prediction_summary(predictions: DataFrame) -> DataFrame:
+    """Requests per predicted class (null for unscorable ones)."""
     return predictions.groupBy("predicted_label").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -43,22 +43,27 @@ def _requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, name, SQL type and declared nullability of every census_records column."""
     return profile.schema_report(spark, _census(spark, folder))
 
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts of census_records."""
     return profile.table_shape(_census(spark, folder))
 
 
 def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, sample deviation, min and max of age, fnlwgt and hours_per_week as stored."""
     return profile.describe_numeric(_census(spark, folder), NUMERIC)
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per raw label value, spelling variants kept apart."""
     return profile.frequencies(_census(spark, folder), CENSUS.label)
 
 
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per column of census_records, from one pass."""
     return profile.null_counts(_census(spark, folder))
 
 
@@ -79,10 +84,12 @@ def explore_census_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def project_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """record_id and the six predictors of every stored row."""
     return _census(spark, folder).select(CENSUS.key, *CENSUS.predictors_in_table_order)
 
 
 def filter_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored rows whose workclass is null ('?' and empty strings are values)."""
     return profile.filter_nulls(_census(spark, folder), "workclass")
 
 
@@ -102,23 +109,28 @@ def sort_multi_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_census_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored row with its categories, label and numbers cleaned."""
     columns = [CENSUS.key, "loaded_at", *CENSUS.predictors_in_table_order, CENSUS.label]
     return normalize_values(_census(spark, folder).select(*columns))
 
 
 def dedupe_census_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One current version per record_id, with its row and version counts."""
     return latest_versions(_census(spark, folder), CENSUS.key, "loaded_at")
 
 
 def record_revision_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Records re-sent with changed content, and which columns changed."""
     return revision_history(_census(spark, folder), CENSUS.key, "loaded_at")
 
 
 def category_value_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw spelling of the categories and labels, its count and its canonical value."""
     return audits.category_value_audit(_census(spark, folder), CATEGORICAL + [CENSUS.label])
 
 
 def range_violation_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and out-of-range numbers per column and kind, with example values."""
     return audits.range_violations(_census(spark, folder))
 
 
@@ -128,14 +140,17 @@ def distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_scoring_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct request with the sorted list of what is wrong with it."""
     return audits.validate_requests(distinct_requests(spark, folder), list(CENSUS.predictors_in_table_order))
 
 
 def duplicate_request_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests delivered more than once, with delivery counts and times."""
     return audits.duplicate_deliveries(_requests(spark, folder), "request_id", "received_at")
 
 
 def late_record_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per collection month: records loaded more than 7 days late, and the longest delay."""
     return audits.lateness_by_month(_census(spark, folder), "collected_at", "loaded_at", late_days=7.0)
 
 
@@ -177,6 +192,7 @@ def area_label_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observed_segment_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Observed '>50K' share per (sex, workclass, education) over current records."""
     return audits.positive_rates(
         current_clean_labeled(spark, folder), ["sex", "workclass", "education"], CENSUS.label, CENSUS.positive
     )
@@ -186,10 +202,12 @@ QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 
 
 def approx_numeric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 1st, 25th, 50th, 75th and 99th percentiles of the numeric predictors."""
     return sampling.approx_quantiles(_census(spark, folder), NUMERIC, QUANTILES, accuracy=10_000)
 
 
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct non-null values per column (exact below 1000)."""
     return sampling.approx_distinct(_census(spark, folder), rsd=0.02)
 
 

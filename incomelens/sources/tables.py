@@ -13,6 +13,7 @@ AREAS = "areas"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a named table (one parquet dataset) inside ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

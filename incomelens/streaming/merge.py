@@ -19,6 +19,7 @@ BUCKET = "_bucket"
 
 
 def key_bucket(keys: list[str], buckets: int) -> Column:
+    """Bucket number of a row's key: a hash of the key modulo ``buckets``."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
