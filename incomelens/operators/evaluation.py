@@ -271,7 +271,7 @@ def lift_table(scored: DataFrame, spec: ModelSpec, key: str, groups: int = 10) -
     )
     total = scored.agg(F.count(F.lit(1)).alias("n"), F.sum(positive_flag(spec)).alias("p")).first()
     n_total, p_total = int(total["n"]), int(total["p"] or 0)
-    decile = (F.floor(groups * (F.col("_rank") - 1) / F.lit(n_total)) + 1).cast("int")
+    decile = (F.expr(f"((_rank - 1) * {int(groups)}) div {max(n_total, 1)}") + 1).cast("int")
     per = ranked.groupBy(decile.alias("decile")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("_pos").alias("n_positive")
     )
