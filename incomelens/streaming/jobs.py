@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from incomelens.functions.cleaning import canonical_column
 from incomelens.functions.time import seconds_between, utc_date
@@ -90,6 +91,15 @@ def _distinct_requests(stream: DataFrame, watermark: str) -> DataFrame:
     return stream.withWatermark("received_at", watermark).dropDuplicates([REQUEST_KEY, "received_at"])
 
 
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def hour_start(ts: str) -> F.Column:
+    """Start of the UTC hour holding ``ts`` (epoch-aligned, independent of the session time zone)."""
+    micros = F.unix_micros(F.col(ts))
+    return F.timestamp_micros(micros - F.pmod(micros, F.lit(_MICROS_PER_HOUR)))
+
+
 def request_volume(
     stream: DataFrame,
     on_time_target: str,
@@ -101,70 +111,62 @@ def request_volume(
     """Hourly request counts by requested_at; requests received over 2 hours late are counted apart.
 
     On-time requests go through a windowed aggregate whose state is bounded by a 2-hour watermark
-    on requested_at (an on-time request is never behind it). Late requests have their own query,
-    deduplicated under a received_at watermark, with one small counter per hour. Both sinks are
-    upserts keyed by window start, so replays and restarts change nothing.
+    on requested_at (an on-time request is never behind it); its sink is an upsert keyed by window
+    start. Late requests are deduplicated under a received_at watermark and need no window state:
+    each micro-batch writes its own per-hour late counts as one partition (a replay overwrites it),
+    and the result sums them. State stays bounded however late a request arrives.
     """
     delay = seconds_between(F.col("received_at"), F.col("requested_at"))
-    window = F.window("requested_at", "1 hour")
 
     on_time = (
         stream.where(delay <= LATE_AFTER_SECONDS)
         .withWatermark("requested_at", "2 hours")
         .dropDuplicates([REQUEST_KEY, "requested_at"])
-        .groupBy(window.alias("w"))
+        .groupBy(F.window("requested_at", "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("n_requests"),
             *[F.count_if(F.col("channel") == c).alias(f"n_{c}") for c in CHANNELS],
         )
         .select(F.col("w.start").alias("window_start"), "n_requests", *[f"n_{c}" for c in CHANNELS])
     )
-    late = (
-        _distinct_requests(stream.where(delay > LATE_AFTER_SECONDS), "1 hour")
-        .groupBy(window.alias("w"))
-        .agg(F.count(F.lit(1)).alias("n_late"))
-        .select(F.col("w.start").alias("window_start"), "n_late")
+    late = _distinct_requests(stream.where(delay > LATE_AFTER_SECONDS), "1 hour").select(
+        hour_start("requested_at").alias("window_start")
     )
 
-    def upsert_into(target: str):
-        def write(batch: DataFrame, batch_id: int) -> None:
-            stamped = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-            merge.upsert(stamped, target, ["window_start"], ["_batch"], buckets=8)
+    def upsert_on_time(batch: DataFrame, batch_id: int) -> None:
+        stamped = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+        merge.upsert(stamped, on_time_target, ["window_start"], ["_batch"], buckets=8)
 
-        return write
+    def write_late_counts(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_late"))
+        merge.write_batch_partition(counts, late_target, batch_id)
 
-    queries = []
-    for name, df, target in (("on_time", on_time, on_time_target), ("late", late, late_target)):
-        writer = (
-            df.writeStream.outputMode("update")
-            .foreachBatch(upsert_into(target))
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-        )
-        queries.append(_run(writer, available_now))
-    return queries
+    writers = [
+        on_time.writeStream.outputMode("update")
+        .foreachBatch(upsert_on_time)
+        .option("checkpointLocation", f"{checkpoint}/on_time"),
+        late.writeStream.foreachBatch(write_late_counts).option("checkpointLocation", f"{checkpoint}/late"),
+    ]
+    return [_run(w, available_now) for w in writers]
 
 
 def request_volume_result(spark: SparkSession, on_time_target: str, late_target: str) -> DataFrame:
     """Join the two sinks: one row per window with any request, zeros where a side is absent."""
-    def read(target: str, columns: list[str]) -> DataFrame | None:
-        try:
-            return merge.read_table(spark, target).select("window_start", *columns)
-        except Exception:
-            return None
-
     on_cols = ["n_requests", *[f"n_{c}" for c in CHANNELS]]
-    on_time = read(on_time_target, on_cols)
-    late = read(late_target, ["n_late"])
-    if on_time is None:
+    try:
+        on_time = merge.read_table(spark, on_time_target).select("window_start", *on_cols)
+    except AnalysisException:
         on_time = spark.createDataFrame([], "window_start timestamp, " + ", ".join(f"{c} bigint" for c in on_cols))
-    if late is None:
+    try:
+        late = spark.read.parquet(late_target).groupBy("window_start").agg(F.sum("n_late").alias("n_late"))
+    except AnalysisException:
         late = spark.createDataFrame([], "window_start timestamp, n_late bigint")
     joined = on_time.join(late, "window_start", "full")
     zero = F.lit(0).cast("bigint")
     return joined.select(
         "window_start",
         F.coalesce("n_requests", zero).alias("n_requests"),
-        F.coalesce("n_late", zero).alias("n_late"),
+        F.coalesce("n_late", zero).cast("bigint").alias("n_late"),
         *[F.coalesce(f"n_{c}", zero).alias(f"n_{c}") for c in CHANNELS],
     )
 
@@ -200,17 +202,22 @@ def daily_prediction_counts(
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Running count of distinct requests per (UTC request date, predicted class)."""
+    """Counts of distinct requests per (UTC request date, predicted class), scored once each.
+
+    The only streaming state is the watermark-bounded deduplication: each micro-batch writes its
+    own counts as one partition (a replay overwrites it) and ``daily_prediction_result`` sums them.
+    """
     scored = mdl.score(model, _clean_predictors(_distinct_requests(stream, "1 hour"), model))
-    counts = scored.groupBy(utc_date(F.col("requested_at")).alias("request_date"), "predicted_label").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    rows = scored.select(utc_date(F.col("requested_at")).alias("request_date"), "predicted_label")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        stamped = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        merge.upsert(stamped, target, ["request_date", "predicted_label"], ["_batch"], buckets=8)
+        counts = batch.groupBy("request_date", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
+        merge.write_batch_partition(counts, target, batch_id)
 
-    writer = (
-        counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    )
+    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
+
+
+def daily_prediction_result(spark: SparkSession, target: str) -> DataFrame:
+    """Requests per (request date, predicted class) over every batch written so far."""
+    return spark.read.parquet(target).groupBy("request_date", "predicted_label").agg(F.sum("n").alias("n"))
