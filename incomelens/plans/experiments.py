@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from incomelens.operators import evaluation as ev
@@ -171,3 +171,34 @@ def province_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return counts.join(auc, "province", "left").select(
         "province", "n_test", "n_positive", "auc", "accuracy"
     )
+
+
+def coefficient_stability_by_fold(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of each feature's weight across the five folds' fits (training part of each fold).
+
+    One row per feature slot that any fold's model has (a fold can drop a different rarest
+    category): n_folds, mean, sample standard deviation, min and max of the raw-scale weight, and
+    sign_agreement, the share of folds whose weight has the sign of the mean. Stable effects have
+    small spread and full agreement.
+    """
+    rows = training_rows(spark, folder)
+    weights = []
+    for k in range(FOLDS):
+        fitted = fit_on(rows.where(_fold() != k), CENSUS)
+        weights += [(k, "(intercept)", fitted.model.intercept)]
+        weights += [(k, n, w) for n, w in zip(fitted.model.feature_names, fitted.model.coefficients)]
+    df = spark.createDataFrame(weights, "fold int, feature string, coefficient double")
+    mean = F.avg("coefficient").over(Window.partitionBy("feature"))
+    agrees = (F.signum(F.col("coefficient")) == F.signum(mean)).cast("double")
+    return (
+        df.withColumn("_agrees", agrees)
+        .groupBy("feature")
+        .agg(
+            F.count(F.lit(1)).alias("n_folds"),
+            F.avg("coefficient").alias("mean"),
+            F.stddev_samp("coefficient").alias("stddev"),
+            F.min("coefficient").alias("min"),
+            F.max("coefficient").alias("max"),
+            F.avg("_agrees").alias("sign_agreement"),
+        )
+    )
