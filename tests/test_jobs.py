@@ -47,7 +47,7 @@ def test_coefficient_stability_summarizes_the_fold_fits(spark, small_dir):
         model = census.fit_on(rows.where(F.pmod("record_id", F.lit(5)) != k)).model
         ages.append(model.coefficients[model.feature_names.index("age")])
     assert got["age"]["n_folds"] == 5 and got["(intercept)"]["n_folds"] == 5
-    assert got["age"]["mean"] == statistics.mean(ages) or abs(got["age"]["mean"] - statistics.mean(ages)) < 1e-12
+    assert abs(got["age"]["mean"] - statistics.mean(ages)) < 1e-12
     assert abs(got["age"]["stddev"] - statistics.stdev(ages)) < 1e-12
     for r in got.values():
         assert r["min"] <= r["mean"] <= r["max"] and 0.0 <= r["sign_agreement"] <= 1.0
