@@ -75,3 +75,31 @@ def test_approx_distinct_within_tolerance(spark, n):
         assert got == n
     else:
         assert abs(got - n) <= 0.05 * n
+
+
+def test_csv_scan_infers_types_and_pads_short_rows(spark, scratch):
+    from pyspark.sql import types as T
+
+    from incomelens.sources.csv_files import scan_csv_inferred
+
+    # Invented survey file for the test: an empty field, a short row, and '?' in a numeric column.
+    plain = f"{scratch}/plain.csv"
+    with open(plain, "w") as fh:
+        fh.write("age,sex,fnlwgt\n38,Male,120000\n41,,90000\n29,Female\n")
+    df = scan_csv_inferred(spark, plain)
+    assert dict(df.dtypes) == {"age": "int", "sex": "string", "fnlwgt": "int"}
+    rows = sorted(df.collect(), key=lambda r: r["age"])
+    assert rows[0]["fnlwgt"] is None and rows[2]["sex"] is None
+    unknown = f"{scratch}/unknown.csv"
+    with open(unknown, "w") as fh:
+        fh.write("age,sex\n38,Male\n?,Female\n")
+    assert dict(scan_csv_inferred(spark, unknown).dtypes)["age"] == "string"
+    schema = T.StructType(
+        [
+            T.StructField("age", T.IntegerType()),
+            T.StructField("sex", T.StringType()),
+            T.StructField("fnlwgt", T.IntegerType()),
+        ]
+    )
+    typed = scan_csv_inferred(spark, plain, schema=schema)
+    assert typed.count() == 3 and dict(typed.dtypes)["age"] == "int"
