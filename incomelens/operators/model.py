@@ -85,11 +85,13 @@ def _stages(spec: ModelSpec, dicts: dict[str, tuple[str, ...]]):
         StringIndexerModel.from_labels(list(dicts[c]), inputCol=c, outputCol=f"{c}_index", handleInvalid=invalid)
         for c in cats
     ]
+    # With an unknown bucket the indexer already appends the bucket as its last category, so the
+    # encoder's dropped last slot is exactly that bucket: k indicators, all zero for null or unseen.
     encoder = OneHotEncoder(
         inputCols=[f"{c}_index" for c in cats],
         outputCols=[f"{c}_vec" for c in cats],
         dropLast=True,
-        handleInvalid=invalid,
+        handleInvalid="error",
     )
     assembler = VectorAssembler(
         inputCols=list(spec.numeric) + [f"{c}_vec" for c in cats], outputCol="features", handleInvalid="error"
@@ -139,16 +141,24 @@ def fit(training: DataFrame, spec: ModelSpec) -> FittedModel:
     labeled = training.withColumn(_Y, (F.col(spec.label) == spec.positive).cast("double"))
     pipeline = Pipeline(stages=stages).fit(labeled)
     lr_model: LogisticRegressionModel = pipeline.stages[-2]
+    names = _feature_names(spec, dicts)
+    _check_slots(names, lr_model)
     return FittedModel(
         spec=spec,
         dictionaries=dicts,
-        feature_names=_feature_names(spec, dicts),
+        feature_names=names,
         coefficients=tuple(float(v) for v in lr_model.coefficients.toArray()),
         intercept=float(lr_model.intercept),
         pipeline=pipeline,
     )
 
 
+def _check_slots(names: tuple[str, ...], lr_model: LogisticRegressionModel) -> None:
+    """The weights must line up one to one with the named feature slots."""
+    if lr_model.numFeatures != len(names):
+        raise TrainingError(f"model has {lr_model.numFeatures} weights for {len(names)} named slots")
+
+
 def load(path: str, spec: ModelSpec) -> FittedModel:
     """Load a model saved by ``FittedModel.save``; the class names come from the saved model."""
     pipeline = PipelineModel.load(path)
@@ -170,10 +180,12 @@ def load(path: str, spec: ModelSpec) -> FittedModel:
         handle_unknown="keep" if indexers[0].getHandleInvalid() == "keep" else "error",
     )
     dicts = {i.getInputCol(): tuple(i.labels) for i in indexers}
+    names = _feature_names(saved_spec, dicts)
+    _check_slots(names, lr_model)
     return FittedModel(
         spec=saved_spec,
         dictionaries=dicts,
-        feature_names=_feature_names(saved_spec, dicts),
+        feature_names=names,
         coefficients=tuple(float(v) for v in lr_model.coefficients.toArray()),
         intercept=float(lr_model.intercept),
         pipeline=pipeline,

@@ -203,3 +203,41 @@ def test_weighted_fit_matches_weighted_newton_solution(spark, small_dir):
     b, w = newton_solve(np.column_stack(cols), y, spec.reg_param, pdf["fnlwgt"].astype(float).to_numpy())
     assert abs(fitted.model.intercept - b) < 1e-5
     assert np.all(np.abs(np.array(fitted.model.coefficients) - w) <= np.maximum(1e-7, 1e-5 * np.abs(w)))
+
+
+def test_unknown_bucket_fit_matches_newton_solution(spark, odd_dir):
+    spec = CENSUS.with_(handle_unknown="keep")
+    fitted = census.fit_census(spark, odd_dir, spec)
+    pdf = fitted.rows.toPandas()
+    assert pdf[list(spec.categorical)].isna().any().any(), "the odd tables should carry null categories"
+    cols = []
+    for _, column, category in fitted.model.slots():
+        if category is None:
+            cols.append(pdf[column].astype(float).to_numpy())
+        else:
+            cols.append((pdf[column] == category).fillna(False).astype(float).to_numpy())
+    y = (pdf[spec.label] == spec.positive).astype(float).to_numpy()
+    b, w = newton_solve(np.column_stack(cols), y, spec.reg_param)
+    assert abs(fitted.model.intercept - b) < 1e-6
+    assert np.all(np.abs(np.array(fitted.model.coefficients) - w) <= np.maximum(1e-7, 1e-5 * np.abs(w)))
+
+
+def test_unknown_bucket_expression_scoring_equals_pipeline_transform(spark):
+    from pyspark.ml.functions import vector_to_array
+
+    spec = CENSUS.with_(handle_unknown="keep")
+    model = mdl.fit(_synthetic(spark), spec)
+    # Invented requests: unseen and null categories next to known ones.
+    req = _rows(
+        spark,
+        [
+            (1, 1, 40, 100000, 40, "Male", "Contractor", "Masters", None),
+            (2, 1, 40, 100000, 40, None, None, "Masters", None),
+            (3, 1, 55, 250000, 60, "Female", "Gov", "Primary", None),
+            (4, 1, 30, 90000, 20, "Female", "Private", "HS-grad", None),
+        ],
+    ).withColumn("_y", F.lit(0.0))
+    expr = {r["record_id"]: r["probability"] for r in mdl.score(model, req).collect()}
+    piped = model.pipeline.transform(req).select("record_id", vector_to_array("probability")[1].alias("p"))
+    for r in piped.collect():
+        assert abs(expr[r["record_id"]] - r["p"]) < 1e-12
