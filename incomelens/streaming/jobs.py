@@ -17,6 +17,7 @@ from pyspark.sql.utils import AnalysisException
 from incomelens.functions.cleaning import canonical_column
 from incomelens.functions.time import seconds_between, utc_date
 from incomelens.operators import model as mdl
+from incomelens.operators.versions import apply_corrections
 from incomelens.streaming import merge
 
 CENSUS_KEY = "record_id"
@@ -221,3 +222,31 @@ def daily_prediction_counts(
 def daily_prediction_result(spark: SparkSession, target: str) -> DataFrame:
     """Requests per (request date, predicted class) over every batch written so far."""
     return spark.read.parquet(target).groupBy("request_date", "predicted_label").agg(F.sum("n").alias("n"))
+
+
+def correction_winners(
+    stream: DataFrame, target: str, checkpoint: str, *, buckets: int = 16, available_now: bool = True
+) -> StreamingQuery:
+    """Keep, per record, the winning label correction as corrections arrive.
+
+    A correction counts when its cleaned label is usable; the winner has the greatest updated_at,
+    ties by greatest update_id. Each batch upserts into ``target`` keyed by record_id with that
+    order, so repeated rows, arrival order and batch boundaries change nothing.
+    """
+    usable = stream.select(
+        CENSUS_KEY, "update_id", canonical_column("label").alias("label"), "updated_at"
+    ).where(F.col("label").isNotNull())
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        merge.upsert(batch, target, [CENSUS_KEY], ["updated_at", "update_id"], buckets=buckets)
+
+    writer = usable.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    return _run(writer, available_now)
+
+
+def corrected_labels_result(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
+    """Current records with the streamed winning corrections merged in (label and its source)."""
+    winners = merge.read_table(spark, target).select(
+        CENSUS_KEY, F.col("label").alias("corrected_label"), "update_id"
+    )
+    return apply_corrections(records, winners, CENSUS_KEY, "label", "update_id")
