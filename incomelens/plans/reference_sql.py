@@ -408,3 +408,48 @@ SELECT threshold, tn::BIGINT AS tn, fp::BIGINT AS fp, fn::BIGINT AS fn, tp::BIGI
        CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS recall
 FROM c
 """
+
+# Requests scored with the SQL model above: cleaned predictors, scorable when all six are present
+# and every category is in the training dictionary; features standardized with the training means
+# and deviations.
+_REQUESTS_SCORED_CTE = f"""
+{_SCORED_CTE},
+stats AS (SELECT f, avg(v) AS mu, stddev_samp(v) AS sd FROM x GROUP BY f),
+ford AS (SELECT f, row_number() OVER (ORDER BY f) + 1 AS j FROM stats),
+r AS (SELECT request_id, {_clean_select()} FROM (SELECT DISTINCT ON (request_id) * FROM scoring_requests)),
+rs AS (SELECT *, coalesce(age IS NOT NULL AND fnlwgt IS NOT NULL AND hours_per_week IS NOT NULL
+                  AND sex IN (SELECT val FROM vocab WHERE col = 'sex')
+                  AND workclass IN (SELECT val FROM vocab WHERE col = 'workclass')
+                  AND education IN (SELECT val FROM vocab WHERE col = 'education'), false) AS scorable
+       FROM r),
+rcat AS (UNPIVOT (SELECT request_id, sex, workclass, education FROM rs WHERE scorable)
+         ON sex, workclass, education INTO NAME col VALUE val),
+rx AS (SELECT request_id, f, v::DOUBLE AS v
+       FROM (UNPIVOT (SELECT request_id, age, fnlwgt, hours_per_week FROM rs WHERE scorable)
+             ON age, fnlwgt, hours_per_week INTO NAME f VALUE v)
+       UNION ALL
+       SELECT request_id, col || '=' || vocab.val, (rcat.val = vocab.val)::DOUBLE
+       FROM rcat JOIN vocab USING (col) WHERE pos < k),
+rm AS (SELECT rx.request_id, any_value(gd.w[1]) + sum(gd.w[ford.j] * (rx.v - stats.mu) / stats.sd) AS m
+       FROM rx JOIN stats USING (f) JOIN ford USING (f), gd WHERE gd.it = {_GD_STEPS} GROUP BY rx.request_id),
+request_preds AS (
+       SELECT rs.request_id,
+              CASE WHEN NOT rs.scorable THEN NULL
+                   WHEN 1 / (1 + exp(-rm.m)) > 0.5 THEN '>50K' ELSE '<=50K' END AS predicted_label
+       FROM rs LEFT JOIN rm USING (request_id))
+"""
+
+DECODED_PREDICTION_SUMMARY_SQL = f"""
+WITH RECURSIVE {_REQUESTS_SCORED_CTE}
+SELECT predicted_label, count(*)::BIGINT AS n FROM request_preds GROUP BY predicted_label
+"""
+
+PREDICTION_SHARES_SQL = f"""
+WITH RECURSIVE {_REQUESTS_SCORED_CTE},
+classes AS (SELECT '<=50K' AS predicted_label UNION ALL SELECT '>50K'),
+counts AS (SELECT c.predicted_label, count(p.request_id) AS n
+           FROM classes c LEFT JOIN request_preds p USING (predicted_label) GROUP BY c.predicted_label)
+SELECT predicted_label, n::BIGINT AS n,
+       CASE WHEN sum(n) OVER () > 0 THEN n::DOUBLE / sum(n) OVER () END AS share
+FROM counts
+"""
