@@ -453,3 +453,33 @@ SELECT predicted_label, n::BIGINT AS n,
        CASE WHEN sum(n) OVER () > 0 THEN n::DOUBLE / sum(n) OVER () END AS share
 FROM counts
 """
+
+UNSEEN_CATEGORY_REPORT_SQL = f"""
+WITH {_TRAINING_CTE},
+r AS (SELECT DISTINCT ON (request_id) * FROM scoring_requests),
+cells AS (SELECT 'sex' AS column_name, sex AS raw_value, {_category('sex', SEX)} AS cleaned FROM r
+          UNION ALL SELECT 'workclass', workclass, {_category('workclass', WORKCLASS)} FROM r
+          UNION ALL SELECT 'education', education, {_category('education', EDUCATION)} FROM r),
+known AS (SELECT DISTINCT 'sex' AS column_name, sex AS cleaned FROM t
+          UNION ALL SELECT DISTINCT 'workclass', workclass FROM t
+          UNION ALL SELECT DISTINCT 'education', education FROM t)
+SELECT c.column_name, c.raw_value, count(*)::BIGINT AS n_requests
+FROM cells c LEFT JOIN known k ON c.column_name = k.column_name AND c.cleaned = k.cleaned
+WHERE c.raw_value IS NOT NULL AND {_strip('c.raw_value')} NOT IN ('', '?') AND k.cleaned IS NULL
+GROUP BY c.column_name, c.raw_value
+"""
+
+_COMPARED = ("age", "area_id", "collected_at", "education", "fnlwgt", "hours_per_week", "label", "note", "sex", "workclass")
+
+RECORD_REVISION_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM census_records),
+k AS (SELECT record_id, count(*) AS n_versions, min(loaded_at) AS first_at, max(loaded_at) AS last_at,
+             list_filter([{", ".join(
+                 f"CASE WHEN count(DISTINCT {c}) + (bool_or({c} IS NULL))::INTEGER > 1 THEN '{c}' END"
+                 for c in _COMPARED)}], lambda x: x IS NOT NULL) AS changed
+      FROM v GROUP BY record_id HAVING count(*) > 1)
+SELECT record_id, n_versions::BIGINT AS n_versions, timezone('UTC', first_at) AS first_loaded_at,
+       timezone('UTC', last_at) AS last_loaded_at, changed AS changed_columns,
+       list_contains(changed, 'label') AS label_changed
+FROM k
+"""
