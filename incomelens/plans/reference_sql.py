@@ -483,3 +483,40 @@ SELECT record_id, n_versions::BIGINT AS n_versions, timezone('UTC', first_at) AS
        list_contains(changed, 'label') AS label_changed
 FROM k
 """
+
+SORT_MULTI_KEY_SQL = """
+SELECT row_number() OVER (ORDER BY label NULLS FIRST, age NULLS FIRST, record_id NULLS FIRST,
+                                   loaded_at NULLS FIRST)::BIGINT AS position,
+       label, age, record_id, timezone('UTC', loaded_at) AS loaded_at
+FROM census_records
+"""
+
+_SQL_TYPE_NAMES = """CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                     WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                     WHEN 'TIMESTAMP' THEN 'timestamp' WHEN 'BOOLEAN' THEN 'boolean'
+                     WHEN 'DOUBLE' THEN 'double' ELSE lower(column_type) END"""
+
+SCHEMA_REPORT_SQL = f"""
+SELECT (row_number() OVER ())::INTEGER AS position, column_name, {_SQL_TYPE_NAMES} AS data_type,
+       "null" = 'YES' AS nullable
+FROM (DESCRIBE census_records)
+"""
+
+_NUMERIC_PROFILED = ("age", "fnlwgt", "hours_per_week")
+
+EXPLORE_CENSUS_DATA_SQL = f"""
+WITH cols AS (SELECT (row_number() OVER ())::INTEGER AS position, column_name, {_SQL_TYPE_NAMES} AS data_type
+              FROM (DESCRIBE census_records)),
+nulls AS (UNPIVOT (SELECT {", ".join(
+    f"count(*) - count({c}) AS {c}" for c in (
+        "record_id", "area_id", "age", "sex", "workclass", "fnlwgt", "education", "hours_per_week",
+        "label", "collected_at", "loaded_at", "note"))} FROM census_records)
+          ON COLUMNS(*) INTO NAME column_name VALUE n_null),
+nums AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS n, avg({c}::DOUBLE) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}::DOUBLE) END AS stddev, "
+    f"min({c})::DOUBLE AS min, max({c})::DOUBLE AS max FROM census_records" for c in _NUMERIC_PROFILED)})
+SELECT c.position, c.column_name, c.data_type, n.n_null::BIGINT AS n_null, m.n::BIGINT AS n, m.mean, m.stddev,
+       m.min, m.max
+FROM cols c JOIN nulls n USING (column_name) LEFT JOIN nums m USING (column_name)
+"""
