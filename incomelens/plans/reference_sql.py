@@ -520,3 +520,38 @@ SELECT c.position, c.column_name, c.data_type, n.n_null::BIGINT AS n_null, m.n::
        m.min, m.max
 FROM cols c JOIN nulls n USING (column_name) LEFT JOIN nums m USING (column_name)
 """
+
+_DICTIONARY_CTE = f"""
+{_TRAINING_CTE},
+tcat AS (UNPIVOT (SELECT record_id, sex, workclass, education FROM t) ON sex, workclass, education
+         INTO NAME col VALUE val),
+dict AS (SELECT col, val, row_number() OVER (PARTITION BY col ORDER BY count(*) DESC, val) AS pos,
+                count(*) OVER (PARTITION BY col) AS k FROM tcat GROUP BY col, val)
+"""
+
+ONE_HOT_ENCODE_SQL = f"""
+WITH {_DICTIONARY_CTE}
+SELECT tcat.record_id, tcat.col || '=' || dict.val AS feature, (tcat.val = dict.val)::DOUBLE AS value
+FROM tcat JOIN dict USING (col) WHERE dict.pos < dict.k
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+WITH {_DICTIONARY_CTE},
+slots AS (SELECT tcat.record_id,
+                 CASE tcat.col WHEN 'sex' THEN 1 WHEN 'workclass' THEN 2 ELSE 3 END AS col_order,
+                 dict.pos, (tcat.val = dict.val)::DOUBLE AS value
+          FROM tcat JOIN dict USING (col) WHERE dict.pos < dict.k),
+indicators AS (SELECT record_id, list(value ORDER BY col_order, pos) AS ind FROM slots GROUP BY record_id)
+SELECT t.record_id,
+       list_concat([t.age::DOUBLE, t.fnlwgt::DOUBLE, t.hours_per_week::DOUBLE], i.ind) AS features,
+       t.label
+FROM t JOIN indicators i USING (record_id)
+"""
+
+DECODE_PREDICTION_SQL = f"""
+WITH RECURSIVE {_REQUESTS_SCORED_CTE}
+SELECT request_id,
+       CASE predicted_label WHEN '>50K' THEN 1.0 WHEN '<=50K' THEN 0.0 END::DOUBLE AS prediction,
+       predicted_label
+FROM request_preds
+"""
