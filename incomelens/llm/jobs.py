@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from incomelens.llm.packing import pack_documents
+from incomelens.llm.sharding import shard_documents
 from incomelens.sources.tables import read_table
 
 DOCUMENTS = "documents"
@@ -24,3 +26,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 def packed_training_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in sequences of at most 2048 word-BPE tokens, as few as possible."""
     return pack_documents(read_table(spark, folder, DOCUMENTS), tokenizer_file("word_bpe_49k.json").decode())
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 8 shards decided by ``doc_id``, with the shard of each if a ninth is added."""
+    placed = shard_documents(read_table(spark, folder, DOCUMENTS), 8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
