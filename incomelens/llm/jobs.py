@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incomelens.llm.packing import pack_documents
+from incomelens.llm.secret_scan import find_secrets
 from incomelens.llm.sharding import shard_documents
 from incomelens.sources.tables import read_table
 
@@ -32,3 +33,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 8 shards decided by ``doc_id``, with the shard of each if a ninth is added."""
     placed = shard_documents(read_table(spark, folder, DOCUMENTS), 8)
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of credentials in all documents, with counts and a digest of those that fixed patterns find."""
+    found = find_secrets(read_table(spark, folder, DOCUMENTS), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(listed(F.filter("spans", lambda span: span["kind"] != "random")), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
