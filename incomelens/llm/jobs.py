@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incomelens.llm.packing import pack_documents
+from incomelens.llm.pseudonyms import pseudonymize
 from incomelens.llm.secret_scan import find_secrets
 from incomelens.llm.sharding import shard_documents
 from incomelens.sources.tables import read_table
 
 DOCUMENTS = "documents"
+PSEUDONYM_KEY = "spark.incomelens.pseudonymKey"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
@@ -51,3 +54,19 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda span: span["kind"] != "random")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret in the session setting ``spark.incomelens.pseudonymKey``.
+
+    Where it is unset, the session gets a random one: values are then linked within the session only.
+    """
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        spark.conf.set(PSEUDONYM_KEY, secrets.token_hex(32))
+    return spark.conf.get(PSEUDONYM_KEY)
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of all documents with keyed pseudonyms for personal numbers, dates and addresses."""
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
+    return pseudonymize(docs, pseudonym_key(spark), changed="values_replaced")
