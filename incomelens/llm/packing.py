@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from unicodedata import is_normalized
 from zlib import crc32
 
 import numpy as np
@@ -21,41 +22,63 @@ from pyspark.sql import DataFrame
 
 from incomelens.sources.locations import checkpoint
 
-_WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
-_KEPT_WORDS = 600_000
+_LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
+_KEPT_PARTS = 800_000
 _encoders: dict[int, WordEncoder] = {}
 
 
-class WordEncoder(dict):
-    """Token ids of words as little-endian bytes, each distinct word tokenized once.
+class WordEncoder:
+    """Token ids of texts as little-endian bytes, with every distinct part of a word tokenized once.
 
-    It serves tokenizers that never join characters across white space. Texts are split at plain
-    spaces and line feeds only, so any other white space stays with its word and is left to the
-    tokenizer. Marks after a word are looked up apart from it, unless an apostrophe is among them.
+    It serves byte-level tokenizers for lower-cased words that drop white space. Texts are split at plain
+    spaces and line feeds only, so any other white space stays with its word and is left to the tokenizer.
+    Marks after the letters of a word are looked up apart from them, unless an apostrophe is among them.
+    Plain letters go straight to the merges; the steps before them would only find that nothing is to do.
     """
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # a special token's name in a text is ordinary text
+        self.merges = self.tokenizer.model.tokenize
+        self.parts: dict[str, bytes] = {}
+        shown = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        #: The character that stands for each byte of UTF-8, learned from characters of all lengths.
+        self.letters: dict[int, str] = {}
+        for character in map(chr, [*range(0x80, 0xD800, 0x3F), *range(0x10000, 0x110000, 0xFFF)]):
+            self.letters |= dict(zip(character.encode(), shown(character)[0][0], strict=True))
+
+    def _part(self, part: str) -> bytes:
+        """Ids of letters alone or of anything else without a plain space."""
+        lowered = part.lower()
+        if not lowered.isalpha() or "Σ" in part or not is_normalized("NFC", part):
+            ids = self.tokenizer.encode(part, add_special_tokens=False).ids
+        elif lowered.isascii():
+            ids = [token.id for token in self.merges(lowered)]
+        else:
+            ids = [token.id for token in self.merges(lowered.encode().decode("latin-1").translate(self.letters))]
+        return b"".join([i.to_bytes(4, "little") for i in ids])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
-        if len(self) > _KEPT_WORDS:
-            self.clear()
+        known = self.parts
+        if len(known) > _KEPT_PARTS:
+            known.clear()
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        unknown = set().union(*split).difference(self)
-        parts = {word: m.groups() if (m := _WORD_AND_MARKS.fullmatch(word)) else (word,) for word in unknown}
-        new = list({part for found in parts.values() for part in found}.difference(self))
-        for part, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self[part] = np.array(encoding.ids, "<u4").tobytes()
-        for word, found in parts.items():
-            self[word] = b"".join([self[part] for part in found])
-        ids = self.__getitem__
-        for words in split:
-            yield b"".join(map(ids, words))
+        words: dict[str, bytes] = {}
+        for word in set().union(*split):
+            match = _LETTERS_AND_MARKS.fullmatch(word)
+            found = b""
+            for part in match.groups() if match else (word,):
+                part = part.lower() if part.isascii() else part
+                ids = known.get(part)
+                if ids is None:
+                    ids = known[part] = self._part(part)
+                found += ids
+            words[word] = found
+        for own in split:
+            yield b"".join(map(words.__getitem__, own))
 
 
 def _encoder(definition: str) -> WordEncoder:
@@ -77,8 +100,8 @@ def token_pieces(docs: DataFrame, definition: str, *, length: int = 2048, end_id
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
+            for at in range(0, batch.num_rows, 4096):
+                part = batch.slice(at, 4096)
                 rows = []
                 for i, ids in enumerate(encoder.encode([text or "" for text in part.column(1).to_pylist()])):
                     ids += end
