@@ -8,6 +8,7 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from incomelens.llm.bloom_fingerprints import fingerprint_text, likeness, lookup_table, paragraph_digests, with_next
 from incomelens.llm.packing import pack_documents
 from incomelens.llm.pseudonyms import pseudonymize
 from incomelens.llm.secret_scan import find_secrets
@@ -70,3 +71,40 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The text of all documents with keyed pseudonyms for personal numbers, dates and addresses."""
     docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
     return pseudonymize(docs, pseudonym_key(spark), changed="values_replaced")
+
+
+def revision_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents and of an edited text of each, and how alike they are.
+
+    The edited text ends with the beginning of the next document (by descending ``doc_id``, then from the
+    start again) in place of its own second half. ``near_edited`` compares a document with its edited text,
+    ``near_next`` with the next document.
+    """
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", text.alias("text"))
+    docs = docs.withColumn("digests", paragraph_digests(F.col("text")))
+    docs = with_next(docs, "doc_id", ["text", "digests"]).withColumn("n_chars", F.char_length("text").cast("long"))
+    replaced = F.floor(F.col("n_chars") / 2).cast("int")
+    edited = F.concat(
+        F.substring("text", F.lit(1), F.col("n_chars").cast("int") - replaced),
+        F.substring("next_text", F.lit(1), replaced),
+    )
+    docs = docs.select("doc_id", "n_chars", "digests", "next_digests", edited.alias("edited"))
+    docs = docs.withColumns({"edited_digests": paragraph_digests(F.col("edited")), "sha256": F.sha2("edited", 256)})
+    docs = docs.withColumns(
+        {
+            "table": lookup_table(F.col("digests")),
+            "edited_table": lookup_table(F.col("edited_digests")),
+            "next_table": lookup_table(F.col("next_digests")),
+        }
+    )
+    own = F.col("table"), F.col("digests")
+    return docs.select(
+        "doc_id",
+        "n_chars",
+        F.col("sha256").alias("edited_sha256"),
+        fingerprint_text(F.col("table")).alias("fingerprint"),
+        fingerprint_text(F.col("edited_table")).alias("edited_fingerprint"),
+        likeness(*own, F.col("edited_table"), F.col("edited_digests")).alias("near_edited"),
+        likeness(*own, F.col("next_table"), F.col("next_digests")).alias("near_next"),
+    )
