@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incomelens.llm.bloom_fingerprints import fingerprint_text, likeness, lookup_table, paragraph_digests, with_next
+from incomelens.llm.language_id import identify_language, learn_profiles
 from incomelens.llm.packing import pack_documents
 from incomelens.llm.pseudonyms import pseudonymize
 from incomelens.llm.secret_scan import find_secrets
@@ -108,3 +109,17 @@ def revision_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         likeness(*own, F.col("edited_table"), F.col("edited_digests")).alias("near_edited"),
         likeness(*own, F.col("next_table"), F.col("next_digests")).alias("near_next"),
     )
+
+
+def _remainder(parts: int) -> Column:
+    """Deals documents over ``parts`` by the checksum of their number."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of all documents, learned from three quarters of them; the others are held out."""
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text", "lang")
+    held_out = F.coalesce(_remainder(4) == 2, F.lit(False))
+    profiles = learn_profiles(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), identify_language(F.col("text"), profiles).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
