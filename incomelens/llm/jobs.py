@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from incomelens.llm.bloom_fingerprints import fingerprint_text, likeness, lookup_table, paragraph_digests, with_next
 from incomelens.llm.language_id import identify_language, learn_profiles
+from incomelens.llm.near_duplicates import near_duplicate_groups
 from incomelens.llm.packing import pack_documents
 from incomelens.llm.pseudonyms import pseudonymize
 from incomelens.llm.secret_scan import find_secrets
@@ -123,3 +124,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = learn_profiles(docs.where(~held_out))
     found = docs.select("doc_id", held_out.alias("held_out"), identify_language(F.col("text"), profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of all documents whose sets of four-word sequences overlap by 85 percent."""
+    return near_duplicate_groups(read_table(spark, folder, DOCUMENTS), width=4, percent=85)
