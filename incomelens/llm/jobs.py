@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from incomelens.llm.bloom_fingerprints import fingerprint_text, likeness, lookup_table, paragraph_digests, with_next
 from incomelens.llm.language_id import identify_language, learn_profiles
 from incomelens.llm.near_duplicates import near_duplicate_groups
+from incomelens.llm.nearest_vectors import nearest_vectors
 from incomelens.llm.packing import pack_documents
 from incomelens.llm.pseudonyms import pseudonymize
 from incomelens.llm.secret_scan import find_secrets
@@ -129,3 +130,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of all documents whose sets of four-word sequences overlap by 85 percent."""
     return near_duplicate_groups(read_table(spark, folder, DOCUMENTS), width=4, percent=85)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from incomelens.llm.batches import groups
 from incomelens.llm.components import connected_components
 from incomelens.llm.parity_sketch import folded_sketch, may_be_similar, shingle_sets, sketch_keys
 from incomelens.llm.words import mix
@@ -161,7 +162,7 @@ def _unconnected(members: DataFrame, links: DataFrame, nodes: DataFrame, percent
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches, "group"):
+        for group in groups(batches, "group"):
             node, component, n = (group[c].to_numpy() for c in ("node", "component", "n"))
             sketches = _words(group["sketch"].combine_chunks())
             for at in range(0, len(node), 256):
@@ -174,21 +175,6 @@ def _unconnected(members: DataFrame, links: DataFrame, nodes: DataFrame, percent
     return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
-def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Rows with one key each, from batches sorted by it."""
-    rest = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        rest = table if rest is None else pa.concat_tables([rest, table])
-        keys = rest[key].to_numpy()
-        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
-        for start, end in zip([0, *cuts[:-1]], cuts):
-            yield rest.slice(start, end - start)
-        rest = rest.slice(cuts[-1]) if len(cuts) else rest
-    if rest is not None and rest.num_rows:
-        yield rest
-
-
 def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """The group of every document of ``docs`` (``doc_id, text``): ``doc_id, n_shingles, component_id``.
 
