@@ -70,18 +70,18 @@ def differing(table: Column, cells: int = CELLS) -> Column:
     """The digests that a subtracted table recovers, or null if some cells stay closed."""
 
     def peel(state: Column, _: Column) -> Column:
-        single = F.filter(state["cells"], lambda cell: (cell != 0) & (cell.bitwiseAND(F.lit(_CHECK)) == _checksum(cell)))
-
         def take_out(found: Column) -> Column:
-            rest = F.struct(
+            return F.struct(
                 subtract(state["cells"], lookup_table(found, cells)).alias("cells"),
                 F.concat(state["found"], found).alias("found"),
+                (F.size(found) > 0).alias("going"),
             )
-            return F.when(F.size(found) > 0, rest).otherwise(state)
 
-        return _let(F.array_distinct(single), take_out)
+        single = F.filter(state["cells"], lambda cell: (cell != 0) & (cell.bitwiseAND(F.lit(_CHECK)) == _checksum(cell)))
+        return F.when(state["going"], _let(F.array_distinct(single), take_out)).otherwise(state)
 
-    start = F.struct(table.alias("cells"), F.array().cast("array<bigint>").alias("found"))
+    nothing = F.array().cast("array<bigint>")
+    start = F.struct(table.alias("cells"), nothing.alias("found"), F.lit(True).alias("going"))
     return _let(
         F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, peel),
         lambda end: F.when(F.forall(end["cells"], lambda cell: cell == 0), end["found"]),
@@ -91,36 +91,39 @@ def differing(table: Column, cells: int = CELLS) -> Column:
 def likeness(table: Column, digests: Column, other_table: Column, other_digests: Column) -> Column:
     """Share of paragraphs that two texts have in common among all of either, from 0 to 1.
 
-    The fingerprints are subtracted first. Where that fails, the digests are dealt over blocks with larger
-    tables of their own; a block's subtracted table is the table of both texts' digests together. The
-    blocks are made four times larger if one fails, and after that the digests are compared as sets.
+    The fingerprints are subtracted first. Where that fails, the digests are dealt over blocks with tables of
+    their own; a block's subtracted table is the table of both texts' digests together. A block that fails is
+    tried once more in tables four times as large, and after that by comparing its digests as they are.
     """
-    def in_blocks(all_: Column, cells: int) -> Column:
-        def block(number: Column) -> Column:
-            own = F.filter(
-                all_["digests"], lambda digest: F.shiftrightunsigned(digest, _CHECK_BITS) % all_["blocks"] == number
-            )
-            return F.size(_let(own, lambda d: differing(lookup_table(d, cells), cells)))
 
-        counts = F.transform(F.sequence(F.lit(0), all_["blocks"] - 1), block)
-        return F.aggregate(counts, F.lit(0), lambda total, n: F.when(n >= 0, total + n))
-
-    def share(all_: Column) -> Column:
-        apart = F.coalesce(
-            _size_or_null(differing(subtract(table, other_table))),
-            in_blocks(all_, CELLS),
-            in_blocks(all_, 4 * CELLS),
-            all_["total"] - 2 * F.size(F.array_intersect(digests, other_digests)),
+    def in_block(digests: Column) -> Column:
+        once = F.array_distinct(digests)
+        return F.coalesce(
+            _size(differing(lookup_table(digests))),
+            _size(differing(lookup_table(digests, 4 * CELLS), 4 * CELLS)),
+            2 * F.size(once) - F.size(digests),  # a text has each digest once
         )
-        return _let(apart, lambda n: F.when(all_["total"] == 0, 1.0).otherwise((all_["total"] - n) / (all_["total"] + n)))
 
-    both = F.concat(digests, other_digests)
+    def in_blocks(both: Column) -> Column:
+        def block(apart: Column, number: Column) -> Column:
+            mine = F.filter(both["digests"], lambda d: F.shiftrightunsigned(d, _CHECK_BITS) % both["blocks"] == number)
+            return apart + _let(mine, in_block)
+
+        return F.aggregate(F.sequence(F.lit(0), both["blocks"] - 1), F.lit(0), block)
+
+    def share(both: Column) -> Column:
+        apart = F.coalesce(_size(differing(subtract(table, other_table))), in_blocks(both))
+        total = F.size(both["digests"])
+        return F.when(total == 0, 1.0).otherwise(_let(apart, lambda n: (total - n) / (total + n)))
+
+    digests_of_both = F.concat(digests, other_digests)
     # An odd number of blocks is independent of the places in tables, whose sizes are powers of two.
-    blocks = F.floor(F.size(both) / _PER_BLOCK).cast("int") * 2 + 1
-    return _let(F.struct(both.alias("digests"), F.size(both).alias("total"), blocks.alias("blocks")), share)
+    blocks = F.floor(F.size(digests_of_both) / _PER_BLOCK).cast("int") * 2 + 1
+    return _let(F.struct(digests_of_both.alias("digests"), blocks.alias("blocks")), share)
 
 
-def _size_or_null(array: Column) -> Column:
+def _size(array: Column) -> Column:
+    """The size of an array, or null for null."""
     return _let(array, lambda a: F.when(a.isNotNull(), F.size(a)))
 
 
@@ -134,12 +137,12 @@ def with_next(rows: DataFrame, key: str, columns: list[str], prefix: str = "next
     """Add ``columns`` of the row with the next smaller ``key``; the last row gets those of the first.
 
     ``key`` is a number; nulls come last, and equal keys are ordered by the hash of ``columns``. The keys
-    are cut into ranges at approximate quantiles, one for each shuffle partition, and only the last row of a
+    are cut into ranges at approximate quantiles, four for each shuffle partition, and only the last row of a
     range looks further: to the first row of the next range, from a table with one row for each range.
     """
-    spark = rows.sparkSession
-    ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    cuts = [i / ranges for i in range(1, ranges)] or [0.5]
+    partitions = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = 4 * partitions
+    cuts = [i / ranges for i in range(1, ranges)]
     bounds = rows.agg(F.percentile_approx(key, cuts, 100 * ranges)).first()[0] or []
     below = F.filter(F.array(*map(F.lit, sorted(set(bounds)))), lambda bound: bound < F.col(key)) if bounds else F.array()
     ranged = rows.withColumns(
@@ -148,7 +151,8 @@ def with_next(rows: DataFrame, key: str, columns: list[str], prefix: str = "next
     order = [F.col(key).desc_nulls_last(), F.col("_tie")]
     within = Window.partitionBy("_range").orderBy(*order)
     found = F.struct(*columns)
-    led = ranged.select("*", F.lead(found).over(within).alias("_next"))
+    # With the number given, Spark keeps as many tasks for what callers compute from the rows.
+    led = ranged.repartition(partitions, "_range").select("*", F.lead(found).over(within).alias("_next"))
 
     firsts = ranged.groupBy("_range").agg(F.max(key).alias("_first")).withColumnRenamed("_range", "_of")
     tops = ranged.join(F.broadcast(firsts), (F.col("_range") == F.col("_of")) & F.col(key).eqNullSafe(F.col("_first")))

@@ -85,15 +85,20 @@ def revision_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, folder, DOCUMENTS).select("doc_id", text.alias("text"))
-    docs = docs.withColumn("digests", paragraph_digests(F.col("text")))
-    docs = with_next(docs, "doc_id", ["text", "digests"]).withColumn("n_chars", F.char_length("text").cast("long"))
+    docs = with_next(docs, "doc_id", ["text"]).withColumn("n_chars", F.char_length("text").cast("long"))
     replaced = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(
         F.substring("text", F.lit(1), F.col("n_chars").cast("int") - replaced),
         F.substring("next_text", F.lit(1), replaced),
     )
-    docs = docs.select("doc_id", "n_chars", "digests", "next_digests", edited.alias("edited"))
-    docs = docs.withColumns({"edited_digests": paragraph_digests(F.col("edited")), "sha256": F.sha2("edited", 256)})
+    docs = docs.withColumn("edited", edited).select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        paragraph_digests(F.col("text")).alias("digests"),
+        paragraph_digests(F.col("edited")).alias("edited_digests"),
+        paragraph_digests(F.col("next_text")).alias("next_digests"),
+    )
     docs = docs.withColumns(
         {
             "table": lookup_table(F.col("digests")),
@@ -105,7 +110,7 @@ def revision_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select(
         "doc_id",
         "n_chars",
-        F.col("sha256").alias("edited_sha256"),
+        "edited_sha256",
         fingerprint_text(F.col("table")).alias("fingerprint"),
         fingerprint_text(F.col("edited_table")).alias("edited_fingerprint"),
         likeness(*own, F.col("edited_table"), F.col("edited_digests")).alias("near_edited"),
