@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from incomelens.llm.bloom_fingerprints import fingerprint_text, likeness, lookup_table, paragraph_digests, with_next
 from incomelens.llm.language_id import identify_language, learn_profiles
+from incomelens.llm.maxent_lm import score_texts
 from incomelens.llm.near_duplicates import near_duplicate_groups
 from incomelens.llm.nearest_vectors import nearest_vectors
 from incomelens.llm.packing import pack_documents
@@ -140,3 +141,12 @@ def similar_document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all embeddings for every twentieth one."""
     return nearest_vectors(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents, learned from nine tenths of them; the others are held out."""
+    docs = read_table(spark, folder, DOCUMENTS)
+    training = F.coalesce(_remainder(10) != 0, F.lit(True))
+    scored = score_texts(docs, training)
+    held_out = F.coalesce(_remainder(10) == 0, F.lit(False))
+    return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
