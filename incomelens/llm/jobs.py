@@ -14,6 +14,7 @@ from incomelens.llm.maxent_lm import score_texts
 from incomelens.llm.near_duplicates import near_duplicate_groups
 from incomelens.llm.nearest_vectors import nearest_vectors
 from incomelens.llm.packing import pack_documents
+from incomelens.llm.piece_codec import decode_pieces, encode_pieces
 from incomelens.llm.pseudonyms import pseudonymize
 from incomelens.llm.secret_scan import find_secrets
 from incomelens.llm.sharding import shard_documents
@@ -150,3 +151,12 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(docs, training)
     held_out = F.coalesce(_remainder(10) == 0, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of all documents, and whether decoding them gives the text again."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
+    docs = docs.withColumn("ids", encode_pieces(F.col("text"), model))
+    restored = decode_pieces(F.col("ids"), model).eqNullSafe(F.col("text"))
+    return docs.select("doc_id", F.size("ids").alias("n_ids"), "ids", restored.alias("restored"))
