@@ -1,10 +1,9 @@
 """Structured Streaming jobs over arriving census records and scoring requests.
 
 Every job checkpoints its progress to the folder the caller gives, so a stopped job restarts
-where it left off. Sinks are idempotent under micro-batch replay: either copy-on-write upserts
-keyed by the record (``merge.upsert``) or one output partition per batch id. Deduplication of
-repeated deliveries is a stateful ``dropDuplicates`` whose key includes the event-time column of
-its watermark, so its state is evicted once the watermark passes.
+where it left off. Sinks are idempotent under micro-batch replay: each batch writes a partition of
+its own, and upserted tables are merged by key when they are read (``merge``). Requests are told
+apart by key in the table, not by state under a watermark, so one that arrives late is never lost.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ CENSUS_KEY = "record_id"
 REQUEST_KEY = "request_id"
 
 
-def parquet_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, landing: str, schema, files_per_trigger: int = 1000) -> DataFrame:
     """A stream of the parquet files arriving under ``landing`` (oldest files first)."""
     return (
         spark.readStream.schema(schema)
@@ -40,7 +39,7 @@ def _run(writer, trigger_once: bool) -> StreamingQuery:
 
 
 def census_upsert(
-    stream: DataFrame, target: str, checkpoint: str, *, buckets: int = 16, available_now: bool = True
+    stream: DataFrame, target: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
     """Upsert each arriving record into ``target``: a later loaded_at replaces the stored version.
 
@@ -49,7 +48,7 @@ def census_upsert(
     """
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge.upsert(batch, target, [CENSUS_KEY], ["loaded_at"], buckets=buckets)
+        merge.upsert(batch, target, batch_id, [CENSUS_KEY], ["loaded_at"])
 
     writer = stream.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -85,11 +84,7 @@ def census_class_counts(
 
 LATE_AFTER_SECONDS = 2 * 3600
 CHANNELS = ("api", "batch", "form")
-
-
-def _distinct_requests(stream: DataFrame, watermark: str) -> DataFrame:
-    """Repeated deliveries are identical, received_at included: dedupe under a received_at watermark."""
-    return stream.withWatermark("received_at", watermark).dropDuplicates([REQUEST_KEY, "received_at"])
+_CORRECTION_ORDER = ["updated_at", "update_id"]
 
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -112,10 +107,8 @@ def request_volume(
     """Hourly request counts by requested_at; requests received over 2 hours late are counted apart.
 
     On-time requests go through a windowed aggregate whose state is bounded by a 2-hour watermark
-    on requested_at (an on-time request is never behind it); its sink is an upsert keyed by window
-    start. Late requests are deduplicated under a received_at watermark and need no window state:
-    each micro-batch writes its own per-hour late counts as one partition (a replay overwrites it),
-    and the result sums them. State stays bounded however late a request arrives.
+    on requested_at; its sink is an upsert keyed by window start. Late requests need no state: they
+    are upserted by request_id, and the result counts them.
     """
     delay = seconds_between(F.col("received_at"), F.col("requested_at"))
 
@@ -130,23 +123,22 @@ def request_volume(
         )
         .select(F.col("w.start").alias("window_start"), "n_requests", *[f"n_{c}" for c in CHANNELS])
     )
-    late = _distinct_requests(stream.where(delay > LATE_AFTER_SECONDS), "1 hour").select(
-        hour_start("requested_at").alias("window_start")
+    late = stream.where(delay > LATE_AFTER_SECONDS).select(
+        REQUEST_KEY, hour_start("requested_at").alias("window_start")
     )
 
     def upsert_on_time(batch: DataFrame, batch_id: int) -> None:
         stamped = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-        merge.upsert(stamped, on_time_target, ["window_start"], ["_batch"], buckets=8)
+        merge.upsert(stamped, on_time_target, batch_id, ["window_start"], ["_batch"])
 
-    def write_late_counts(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_late"))
-        merge.write_batch_partition(counts, late_target, batch_id)
+    def upsert_late(batch: DataFrame, batch_id: int) -> None:
+        merge.upsert(batch, late_target, batch_id, [REQUEST_KEY], ["window_start"])
 
     writers = [
         on_time.writeStream.outputMode("update")
         .foreachBatch(upsert_on_time)
         .option("checkpointLocation", f"{checkpoint}/on_time"),
-        late.writeStream.foreachBatch(write_late_counts).option("checkpointLocation", f"{checkpoint}/late"),
+        late.writeStream.foreachBatch(upsert_late).option("checkpointLocation", f"{checkpoint}/late"),
     ]
     return [_run(w, available_now) for w in writers]
 
@@ -155,11 +147,12 @@ def request_volume_result(spark: SparkSession, on_time_target: str, late_target:
     """Join the two sinks: one row per window with any request, zeros where a side is absent."""
     on_cols = ["n_requests", *[f"n_{c}" for c in CHANNELS]]
     try:
-        on_time = merge.read_table(spark, on_time_target).select("window_start", *on_cols)
+        on_time = merge.read_table(spark, on_time_target, ["window_start"], ["_batch"]).select("window_start", *on_cols)
     except AnalysisException:
         on_time = spark.createDataFrame([], "window_start timestamp, " + ", ".join(f"{c} bigint" for c in on_cols))
     try:
-        late = spark.read.parquet(late_target).groupBy("window_start").agg(F.sum("n_late").alias("n_late"))
+        late = merge.read_table(spark, late_target, [REQUEST_KEY], ["window_start"])
+        late = late.groupBy("window_start").agg(F.count(F.lit(1)).alias("n_late"))
     except AnalysisException:
         late = spark.createDataFrame([], "window_start timestamp, n_late bigint")
     joined = on_time.join(late, "window_start", "full")
@@ -184,48 +177,31 @@ def score_stream(
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Score each distinct request once with the model; one output partition per micro-batch."""
-    scored = mdl.score(model, _clean_predictors(_distinct_requests(stream, "1 hour"), model))
-    out = scored.select(REQUEST_KEY, "received_at", "probability", "predicted_label", "status")
+    """Score each request with the model and upsert it by request_id, however late it arrives."""
+    scored = mdl.score(model, _clean_predictors(stream, model))
+    request_date = utc_date(F.col("requested_at")).alias("request_date")
+    out = scored.select(REQUEST_KEY, "received_at", request_date, "probability", "predicted_label", "status")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge.write_batch_partition(batch, target, batch_id)
+        merge.upsert(batch, target, batch_id, [REQUEST_KEY], ["received_at"])
 
     writer = out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
-def daily_prediction_counts(
-    stream: DataFrame,
-    model: mdl.FittedModel,
-    target: str,
-    checkpoint: str,
-    *,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Counts of distinct requests per (UTC request date, predicted class), scored once each.
-
-    The only streaming state is the watermark-bounded deduplication: each micro-batch writes its
-    own counts as one partition (a replay overwrites it) and ``daily_prediction_result`` sums them.
-    """
-    scored = mdl.score(model, _clean_predictors(_distinct_requests(stream, "1 hour"), model))
-    rows = scored.select(utc_date(F.col("requested_at")).alias("request_date"), "predicted_label")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("request_date", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
-        merge.write_batch_partition(counts, target, batch_id)
-
-    writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _run(writer, available_now)
+def scored_requests_result(spark: SparkSession, target: str) -> DataFrame:
+    """Every distinct request scored so far."""
+    return merge.read_table(spark, target, [REQUEST_KEY], ["received_at"])
 
 
 def daily_prediction_result(spark: SparkSession, target: str) -> DataFrame:
-    """Requests per (request date, predicted class) over every batch written so far."""
-    return spark.read.parquet(target).groupBy("request_date", "predicted_label").agg(F.sum("n").alias("n"))
+    """Distinct requests per (UTC request date, predicted class) among those that ``score_stream`` wrote."""
+    scored = scored_requests_result(spark, target)
+    return scored.groupBy("request_date", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
 
 
 def correction_winners(
-    stream: DataFrame, target: str, checkpoint: str, *, buckets: int = 16, available_now: bool = True
+    stream: DataFrame, target: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
     """Keep, per record, the winning label correction as corrections arrive.
 
@@ -238,7 +214,7 @@ def correction_winners(
     ).where(F.col("label").isNotNull())
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge.upsert(batch, target, [CENSUS_KEY], ["updated_at", "update_id"], buckets=buckets)
+        merge.upsert(batch, target, batch_id, [CENSUS_KEY], _CORRECTION_ORDER)
 
     writer = usable.writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -246,7 +222,7 @@ def correction_winners(
 
 def corrected_labels_result(spark: SparkSession, records: DataFrame, target: str) -> DataFrame:
     """Current records with the streamed winning corrections merged in (label and its source)."""
-    winners = merge.read_table(spark, target).select(
+    winners = merge.read_table(spark, target, [CENSUS_KEY], _CORRECTION_ORDER).select(
         CENSUS_KEY, F.col("label").alias("corrected_label"), "update_id"
     )
     return apply_corrections(records, winners, CENSUS_KEY, "label", "update_id")

@@ -1,80 +1,38 @@
-"""Copy-on-write upserts into a parquet table, one micro-batch at a time.
+"""Upserts into a parquet table, one micro-batch at a time, without rewriting stored rows.
 
-The target is partitioned by a bucket of its key. A batch rewrites only the buckets it touches:
-it reads their current rows (partition pruning keeps the read to those buckets), merges them with
-the batch, checkpoints the merged rows (so the overwrite never reads the files it replaces), and
-writes them back with dynamic partition overwrite. The merge keeps, per key, the greatest row by
-the given order, so replaying a batch after a failure, or receiving a row twice, changes nothing.
+Every batch adds one partition, named by its number, with the greatest row per key by the given order. A
+reader takes the greatest row per key over all partitions. A batch that fails half-way leaves all earlier
+partitions as they were, and its replay replaces its own partition only, so no crash can lose a stored row.
+Repeated rows, the order of arrival and the cuts between batches change nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from incomelens.sources.locations import checkpoint
-
-BUCKET = "_bucket"
-
-
-def key_bucket(keys: list[str], buckets: int) -> Column:
-    """Bucket number of a row's key: a hash of the key modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _read_existing(spark, target: str, touched: list[int], columns: list[str]) -> DataFrame | None:
-    try:
-        existing = spark.read.parquet(target)
-    except AnalysisException:
-        return None
-    return existing.where(F.col(BUCKET).isin(touched)).select(*columns, BUCKET)
+BATCH = "_batch_id"
 
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """Per key, the row with the greatest (order..., whole row); identical rows collapse."""
-    columns = [c for c in df.columns if c != BUCKET]
-    ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*columns).alias("row"))
+    ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], F.struct(*df.columns).alias("row"))
     best = df.groupBy(*keys).agg(F.max(ranked).alias("_best"))
-    return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in columns])
+    return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in df.columns])
 
 
-def upsert(batch: DataFrame, target: str, keys: list[str], order: list[str], buckets: int = 16) -> None:
-    """Merge ``batch`` into the parquet table at ``target``: per key the greatest row by ``order``."""
-    spark = batch.sparkSession
-    columns = list(batch.columns)
-    tagged = batch.withColumn(BUCKET, key_bucket(keys, buckets))
-    touched = [r[BUCKET] for r in tagged.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    existing = _read_existing(spark, target, touched, columns)
-    combined = tagged if existing is None else existing.unionByName(tagged)
-    merged = latest_per_key(combined, keys, order).withColumn(BUCKET, key_bucket(keys, buckets))
-    merged = checkpoint(merged)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.repartition(BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(target)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+def upsert(batch: DataFrame, target: str, batch_id: int, keys: list[str], order: list[str]) -> None:
+    """Add ``batch`` to the table at ``target``: its greatest row per key by ``order``."""
+    write_batch_partition(latest_per_key(batch, keys, order), target, batch_id)
 
 
-def read_table(spark, target: str) -> DataFrame:
-    """The current content of an upserted table, without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET)
+def read_table(spark: SparkSession, target: str, keys: list[str], order: list[str]) -> DataFrame:
+    """The current content of an upserted table."""
+    return latest_per_key(spark.read.parquet(target).drop(BATCH), keys, order)
 
 
 def write_batch_partition(batch: DataFrame, target: str, batch_id: int) -> None:
     """Write one micro-batch's output as its own partition; a replay of the batch overwrites it."""
-    spark = batch.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (
-            batch.withColumn("_batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .partitionBy("_batch_id")
-            .parquet(target)
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    numbered = batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+    writer = numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BATCH).parquet(target)

@@ -31,3 +31,13 @@ def assert_same_rows(spark_df, duck_rows, columns: list[str], digits: int = 9) -
     assert len(got) == len(want), f"row counts differ: spark {len(got)} vs duckdb {len(want)}"
     diffs = [(g, w) for g, w in zip(got, want) if g != w]
     assert not diffs, f"{len(diffs)} rows differ, first: {diffs[:3]}"
+
+
+def people(spark, workclasses: tuple[str, ...] = ("Private", "Gov")):
+    """200 complete records, invented by a rule."""
+    rows = [
+        (i, 20 + i % 50, ("Male", "Female")[i % 3 > 0], workclasses[i % len(workclasses)], 1000 * i, "HS-grad", 40, ("<=50K", ">50K")[i % 7 > 3])
+        for i in range(200)
+    ]
+    columns = "record_id long, age int, sex string, workclass string, fnlwgt int, education string, hours_per_week int, label string"
+    return spark.createDataFrame(rows, columns)
