@@ -25,25 +25,19 @@ def approx_quantiles(df: DataFrame, columns: list[str], qs: list[float], accurac
     return stats.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """(column_name, n_distinct) per column from HyperLogLog++ sketches (relative error ``rsd``).
+def approx_distinct(df: DataFrame, log_size: int = 16) -> DataFrame:
+    """(column_name, n_distinct) per column from theta sketches, in one pass.
 
-    Columns whose estimate is under ``exact_below`` are recounted exactly in a second aggregate
-    that reads only those columns: (column, value) pairs are deduplicated map-side, which for
-    low-cardinality columns keeps the shuffle tiny.
+    A sketch keeps up to ``2 ** log_size`` hashes: it is exact while all fit, and within about one
+    in ``sqrt(2 ** log_size)`` beyond. Values are marked so that empty strings count as values.
     """
-    columns = df.columns
-    estimates = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"_{i}") for i, c in enumerate(columns)]).first()
-    counts = {c: int(estimates[f"_{i}"]) for i, c in enumerate(columns)}
-    small = [c for c in columns if counts[c] < exact_below]
-    if small:
-        cells = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in small])
-        pairs = df.select(F.explode(cells).alias("cell")).select("cell.*").where(F.col("v").isNotNull())
-        exact = pairs.distinct().groupBy("c").count().collect()
-        counts.update({c: 0 for c in small})
-        counts.update({r["c"]: int(r["count"]) for r in exact})
-    rows = [(c, counts[c]) for c in columns]
-    return df.sparkSession.createDataFrame(rows, "column_name string, n_distinct bigint")
+    sketch = "theta_sketch_estimate(theta_sketch_agg(concat('=', cast(`{}` as string)), {}))"
+    counts = df.agg(*[F.expr(sketch.format(c, log_size)).alias(f"_{i}") for i, c in enumerate(df.columns)])
+    cells = [
+        F.struct(F.lit(c).alias("column_name"), F.coalesce(f"_{i}", F.lit(0)).cast("bigint").alias("n_distinct"))
+        for i, c in enumerate(df.columns)
+    ]
+    return counts.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*")
 
 
 def hash_uniform(seed: int, *columns: str) -> Column:

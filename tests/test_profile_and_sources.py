@@ -70,7 +70,7 @@ def test_approx_quantiles_rank_error(spark):
 @pytest.mark.parametrize("n", [50, 3000])
 def test_approx_distinct_within_tolerance(spark, n):
     df = spark.range(0, n).select((F.col("id") % n).alias("v"))
-    got = sampling.approx_distinct(df, rsd=0.02).first()["n_distinct"]
+    got = sampling.approx_distinct(df).first()["n_distinct"]
     if n < 100:
         assert got == n
     else:
