@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import IndexToString, OneHotEncoder, OneHotEncoderModel, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ _Y = "_y"
 
 
 class TrainingError(ValueError):
-    """The training rows cannot define a binary model (a class is missing, or a column is constant)."""
+    """The training rows cannot define a binary model: a class is missing."""
 
 
 @dataclass(frozen=True)
@@ -45,7 +44,7 @@ class FittedModel:
     feature_names: tuple[str, ...]
     coefficients: tuple[float, ...]
     intercept: float
-    pipeline: PipelineModel
+    pipeline: PipelineModel | None
 
     def slots(self) -> list[tuple[str, str, str | None]]:
         """(feature name, source column, category or None) for every slot, in vector order."""
@@ -85,16 +84,17 @@ def _stages(spec: ModelSpec, dicts: dict[str, tuple[str, ...]]):
         StringIndexerModel.from_labels(list(dicts[c]), inputCol=c, outputCol=f"{c}_index", handleInvalid=invalid)
         for c in cats
     ]
+    encoded = [c for c in cats if _encoded_categories(spec, dicts[c])]  # a column with one value has no indicator
     # With an unknown bucket the indexer already appends the bucket as its last category, so the
     # encoder's dropped last slot is exactly that bucket: k indicators, all zero for null or unseen.
     encoder = OneHotEncoder(
-        inputCols=[f"{c}_index" for c in cats],
-        outputCols=[f"{c}_vec" for c in cats],
+        inputCols=[f"{c}_index" for c in encoded],
+        outputCols=[f"{c}_vec" for c in encoded],
         dropLast=True,
         handleInvalid="error",
     )
     assembler = VectorAssembler(
-        inputCols=list(spec.numeric) + [f"{c}_vec" for c in cats], outputCol="features", handleInvalid="error"
+        inputCols=list(spec.numeric) + [f"{c}_vec" for c in encoded], outputCol="features", handleInvalid="error"
     )
     lr = LogisticRegression(
         featuresCol="features",
@@ -126,17 +126,13 @@ def learn_dictionaries(training: DataFrame, spec: ModelSpec) -> tuple[dict[str,
 def fit(training: DataFrame, spec: ModelSpec) -> FittedModel:
     """Fit the model on complete training rows (no nulls in predictors, label or weight).
 
-    Raises ``TrainingError`` unless both classes are present, or when a categorical column has a
-    single value (it would get no indicator slot).
+    Raises ``TrainingError`` unless both classes are present. A categorical column with a single
+    value gets no indicator; scoring still accepts that value only.
     """
     dicts, classes = learn_dictionaries(training, spec)
     missing = [c for c in spec.classes if classes.get(c, 0) == 0]
     if missing:
         raise TrainingError(f"training rows lack class(es) {missing}; both {list(spec.classes)} are required")
-    if spec.handle_unknown != "keep":
-        single = [c for c, d in dicts.items() if len(d) < 2]
-        if single:
-            raise TrainingError(f"categorical column(s) {single} hold fewer than two values")
     stages = _stages(spec, dicts)
     labeled = training.withColumn(_Y, (F.col(spec.label) == spec.positive).cast("double"))
     pipeline = Pipeline(stages=stages).fit(labeled)
@@ -192,6 +188,13 @@ def load(path: str, spec: ModelSpec) -> FittedModel:
     )
 
 
+def unfitted(training: DataFrame, spec: ModelSpec) -> FittedModel:
+    """The feature slots of a model of ``training``, with zero weights: for jobs that need no fit."""
+    dicts, _ = learn_dictionaries(training, spec)
+    names = _feature_names(spec, dicts)
+    return FittedModel(spec, dicts, names, (0.0,) * len(names), 0.0, None)
+
+
 def feature_columns(model: FittedModel) -> list[tuple[str, Column]]:
     """(slot name, value expression) for every feature slot; indicators are 1.0 or 0.0."""
     out = []
@@ -263,8 +266,5 @@ def one_hot_long(model: FittedModel, df: DataFrame, key: str) -> DataFrame:
 
 
 def assembled_vectors(model: FittedModel, df: DataFrame, keep: list[str]) -> DataFrame:
-    """The model's input vectors as built by the fitted pipeline stages, as arrays of doubles."""
-    vectors = df
-    for stage in model.pipeline.stages[:-2]:
-        vectors = stage.transform(vectors)
-    return vectors.select(*keep, vector_to_array("features").alias("features"))
+    """The model's input vectors, slot by slot, as arrays of doubles."""
+    return df.select(*keep, F.array(*[value for _, value in feature_columns(model)]).alias("features"))

@@ -128,14 +128,14 @@ def index_label(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """(record_id, feature, value) for every record of T and every indicator slot."""
-    fitted = fit_census(spark, folder)
-    return mdl.one_hot_long(fitted.model, fitted.rows, CENSUS.key)
+    rows = training_rows(spark, folder)
+    return mdl.one_hot_long(mdl.unfitted(rows, CENSUS), rows, CENSUS.key)
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    """(record_id, features, label): the model input vectors built by the fitted pipeline stages."""
-    fitted = fit_census(spark, folder)
-    return mdl.assembled_vectors(fitted.model, fitted.rows, [CENSUS.key, CENSUS.label]).select(
+    """(record_id, features, label): the model's input vectors."""
+    rows = training_rows(spark, folder)
+    return mdl.assembled_vectors(mdl.unfitted(rows, CENSUS), rows, [CENSUS.key, CENSUS.label]).select(
         CENSUS.key, "features", CENSUS.label
     )
 
@@ -184,8 +184,8 @@ def slot_statistics(model: mdl.FittedModel, rows: DataFrame) -> DataFrame:
 
 def feature_standardization_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and sample standard deviation of every feature slot over T: the scale of the penalty."""
-    fitted = fit_census(spark, folder)
-    return slot_statistics(fitted.model, fitted.rows)
+    rows = training_rows(spark, folder)
+    return slot_statistics(mdl.unfitted(rows, CENSUS), rows)
 
 
 def score_labeled(spark: SparkSession, folder: str) -> DataFrame:
