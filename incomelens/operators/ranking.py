@@ -104,9 +104,12 @@ def running_totals(
     key = F.col(order).desc() if descending else F.col(order).asc()
     w = Window.partitionBy(*groups, "_bucket").orderBy(key).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = bucketed.select("*", *[F.sum(v).over(w).alias(f"_loc_{v}") for v in values])
-    joined = local.join(offsets, [*groups, "_bucket"])
+    same = local["_bucket"] == offsets["_bucket"]
+    for group in groups:
+        same &= local[group].eqNullSafe(offsets[group])  # rows without a group are one
+    joined = local.join(offsets, same)
     return joined.select(
-        *[F.col(c) for c in df.columns],
+        *[local[c] for c in df.columns],
         *[(F.col(f"_off_{v}") + F.col(f"_loc_{v}")).alias(f"{prefix}{v}") for v in values],
     )
 

@@ -168,8 +168,9 @@ def province_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_test"),
         F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"),
     )
-    return counts.join(auc, "province", "left").select(
-        "province", "n_test", "n_positive", "auc", "accuracy"
+    same = counts["province"].eqNullSafe(auc["province"])
+    return counts.join(auc, same, "left").select(
+        counts["province"], "n_test", "n_positive", "auc", "accuracy"
     )
 
 
