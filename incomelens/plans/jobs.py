@@ -33,9 +33,6 @@ from incomelens.spec import CENSUS
 
 log = logging.getLogger(__name__)
 
-# Raw label spellings written to the log, most frequent first (the full counts are a query of their own).
-LOGGED_LABELS = 50
-
 
 class ModelCheckError(RuntimeError):
     """A saved model, once reloaded, does not reproduce the fitted model's probabilities."""
@@ -84,6 +81,13 @@ def write_predictions(scored: DataFrame, output: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def written_predictions(scored: DataFrame, output: str) -> DataFrame:
+    """What ``write_predictions`` wrote for ``scored``, without other dates that are in the folder."""
+    written = scored.sparkSession.read.parquet(output)
+    dates = F.broadcast(scored.select(F.col("request_date").alias("_date")).distinct())  # one row a day
+    return written.join(dates, written["request_date"].eqNullSafe(F.col("_date")), "left_semi")
+
+
 def scored_requests(model: mdl.FittedModel, requests: DataFrame) -> DataFrame:
     """Requests scored by the model, with their UTC request date."""
     scored = mdl.score(model, requests)
@@ -114,8 +118,9 @@ def score_new_profiles(
         train_and_save(spark, folder, model_path)
     model = mdl.load(model_path, CENSUS)
     output = output or work_folder(spark, "predictions")
-    write_predictions(scored_requests(model, request_rows(spark, folder)), output)
-    written = spark.read.parquet(output)
+    scored = scored_requests(model, request_rows(spark, folder))
+    write_predictions(scored, output)
+    written = written_predictions(scored, output)
     for r in prediction_summary(written).collect():
         log.info("predicted %s: %d requests", r["predicted_label"], r["n"])
     return written.select("request_id", "request_date", "probability", "predicted_label", "status")
@@ -131,18 +136,21 @@ def income_model_end_to_end(
     """The main run: profile the records, fit and save M once, evaluate it on T, score requests.
 
     ``census_path`` and ``requests_path`` default to the tables in ``folder``; the model and the
-    predictions go under ``output``. Returns the written predictions.
+    predictions go under ``output``, and so do the tables ``column_profile``, ``label_counts`` (per raw
+    label value), ``metrics`` and ``prediction_summary``. Returns the written predictions.
     """
+
+    def save(table: DataFrame, name: str) -> None:
+        table.write.mode("overwrite").parquet(f"{output}/{name}")
+
     output = output or work_folder(spark, "income-run")
     census = spark.read.parquet(census_path) if census_path else read_table(spark, folder, CENSUS_RECORDS)
     shape = profile.table_shape(census).first()
     log.info("labeled records: %d rows, %d columns", shape["n_rows"], shape["n_columns"])
-    for r in profile.column_profile(census, list(CENSUS.numeric)).collect():
-        log.info("column %s", r.asDict())
+    save(profile.column_profile(census, list(CENSUS.numeric)), "column_profile")
     for r in profile.first_rows(census, [F.col(CENSUS.key), F.col("loaded_at")], 10).collect():
         log.info("preview %s", r.asDict())
-    for r in profile.frequencies(census, CENSUS.label).orderBy(F.col("n").desc()).limit(LOGGED_LABELS).collect():
-        log.info("label %r: %d", r[CENSUS.label], r["n"])
+    save(profile.frequencies(census, CENSUS.label), "label_counts")
 
     rows = training_rows_of(census, CENSUS)
     fitted = fit_on(rows, CENSUS)
@@ -154,15 +162,16 @@ def income_model_end_to_end(
     auc = ev.exact_auc(scored_t, CENSUS).first()["auc"]
     counts = ev.confusion_counts(scored_t, CENSUS).first()
     accuracy = (counts["tn"] + counts["tp"]) / counts["n"]
-    log.info("training rows %d: auc %.4f, accuracy %.4f, %s", counts["n"], auc, accuracy, counts.asDict())
+    metrics = {"auc": float(auc), "accuracy": accuracy} | {k: float(v) for k, v in counts.asDict().items()}
+    save(spark.createDataFrame(list(metrics.items()), "metric string, value double"), "metrics")
 
     raw_requests = spark.read.parquet(requests_path) if requests_path else read_table(spark, folder, SCORING_REQUESTS)
     requests = distinct_clean_requests(raw_requests, CENSUS)
     predictions = f"{output}/predictions"
-    write_predictions(scored_requests(model, requests), predictions)
-    written = spark.read.parquet(predictions)
-    for r in prediction_summary(written).collect():
-        log.info("predicted %s: %d requests", r["predicted_label"], r["n"])
+    scored = scored_requests(model, requests)
+    write_predictions(scored, predictions)
+    written = written_predictions(scored, predictions)
+    save(prediction_summary(written), "prediction_summary")
     return written.select("request_id", "probability", "predicted_label", "status")
 
 

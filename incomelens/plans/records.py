@@ -27,9 +27,6 @@ from incomelens.spec import CENSUS
 
 log = logging.getLogger(__name__)
 
-# Raw label spellings written to the log, most frequent first (the full counts are a query of their own).
-LOGGED_LABELS = 50
-
 NUMERIC = list(CENSUS.numeric)
 CATEGORICAL = list(CENSUS.categorical)
 
@@ -67,19 +64,20 @@ def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     return profile.null_counts(_census(spark, folder))
 
 
-def explore_census_data(spark: SparkSession, folder: str) -> DataFrame:
+def explore_census_data(spark: SparkSession, folder: str, label_counts: str | None = None) -> DataFrame:
     """Per column: type, nulls and, for the numeric predictors, count, mean, stddev, min, max.
 
-    Also logs the exploration summaries: row and column counts, a ten-row preview in a repeatable
-    order and the count per raw label value (each a small aggregate or a top-n).
+    Also logs row and column counts and a ten-row preview in a repeatable order, and writes the count
+    per raw label value as a table, to ``label_counts`` or a folder that the log names.
     """
     census = _census(spark, folder)
     shape = profile.table_shape(census).first()
     log.info("census_records: %d rows, %d columns", shape["n_rows"], shape["n_columns"])
     for r in profile.first_rows(census, [F.col(CENSUS.key), F.col("loaded_at")], 10).collect():
         log.info("preview %s", r.asDict())
-    for r in profile.frequencies(census, CENSUS.label).orderBy(F.col("n").desc()).limit(LOGGED_LABELS).collect():
-        log.info("label %r: %d rows", r[CENSUS.label], r["n"])
+    label_counts = label_counts or work_folder(spark, "label-counts")
+    profile.frequencies(census, CENSUS.label).write.mode("overwrite").parquet(label_counts)
+    log.info("rows per raw label value: %s", label_counts)
     return profile.column_profile(census, NUMERIC)
 
 
@@ -208,7 +206,7 @@ def approx_numeric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct non-null values per column (exact below 1000)."""
-    return sampling.approx_distinct(_census(spark, folder), rsd=0.02)
+    return sampling.approx_distinct(_census(spark, folder))
 
 
 def _clean_updates(spark: SparkSession, folder: str) -> DataFrame:
