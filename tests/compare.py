@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 
 def _norm(v, digits: int):
     if isinstance(v, float):
@@ -36,8 +38,9 @@ def assert_same_rows(spark_df, duck_rows, columns: list[str], digits: int = 9) -
 def people(spark, workclasses: tuple[str, ...] = ("Private", "Gov")):
     """200 complete records, invented by a rule."""
     rows = [
-        (i, 20 + i % 50, ("Male", "Female")[i % 3 > 0], workclasses[i % len(workclasses)], 1000 * i, "HS-grad", 40, ("<=50K", ">50K")[i % 7 > 3])
+        (i, 20 + i % 50, "MF"[i % 3 > 0], workclasses[i % len(workclasses)], 1000 * i, "HS-grad", 40, i % 7 > 3)
         for i in range(200)
     ]
-    columns = "record_id long, age int, sex string, workclass string, fnlwgt int, education string, hours_per_week int, label string"
-    return spark.createDataFrame(rows, columns)
+    columns = "record_id long, age int, sex string, workclass string, fnlwgt int, education string, hours_per_week int"
+    records = spark.createDataFrame(rows, f"{columns}, high boolean")
+    return records.select("*", F.when(F.col("high"), ">50K").otherwise("<=50K").alias("label")).drop("high")

@@ -14,7 +14,7 @@ from tests.compare import people
 def test_a_column_with_one_value_gets_no_indicator(spark, scratch):
     rows = people(spark, workclasses=("Private",))  # education has one value as well
     model = mdl.fit(rows, CENSUS)
-    assert [name for name in model.feature_names if "=" in name] == ["sex=Female"]
+    assert [name for name in model.feature_names if "=" in name] == ["sex=F"]
     model.save(f"{scratch}/model")
     again = mdl.load(f"{scratch}/model", CENSUS)
     assert again.feature_names == model.feature_names

@@ -36,7 +36,8 @@ def test_a_failed_batch_loses_no_stored_row(spark, scratch):
 
     merge.upsert(rows((1, 1), (2, 1)), target, 0, ["k"], ["v"])
     with pytest.raises(Exception, match="made to fail"):
-        broken = rows((1, 2), (3, 1)).withColumn("v", F.when(F.col("k") == 3, F.raise_error(F.lit("made to fail")).cast("long")).otherwise(F.col("v")))
+        failing = F.when(F.col("k") == 3, F.raise_error(F.lit("made to fail")).cast("long")).otherwise(F.col("v"))
+        broken = rows((1, 2), (3, 1)).withColumn("v", failing)
         merge.upsert(broken, target, 1, ["k"], ["v"])
     assert stored() == [(1, 1), (2, 1)]
     for _ in range(2):  # the replay, and a replay of that
