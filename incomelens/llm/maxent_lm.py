@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incomelens.llm.batches import groups
+from incomelens.llm.batches import groups, text_slices
 from incomelens.llm.words import mix, word_hashes
 from incomelens.sources.locations import checkpoint
 
@@ -165,7 +165,8 @@ def count_words(texts: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, counts = np.unique(text_tokens(batch.column(0))[0], return_counts=True)
+            found = [text_tokens(part.column(0))[0] for part in text_slices(batch, 0)]
+            words, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -217,14 +218,14 @@ def train_model(texts: DataFrame, counts: DataFrame, *, rounds: int = 2) -> Word
             squares = np.zeros(_CLASS_ROWS, np.float32), np.zeros(_WORD_ROWS, np.float32)
             seen = 0
             for batch in batches:
-                for at in range(0, batch.num_rows, 1024):
-                    tokens, text = text_tokens(batch.column(0).slice(at, 1024))
+                for part in text_slices(batch, 0):
+                    tokens, text = text_tokens(part.column(0))
                     _learn(own, squares, _ranks(own, tokens)[1], text)
                     seen += len(tokens)
             if seen:
-                part = TaskContext.get().partitionId()
+                task = TaskContext.get().partitionId()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([-1]), pa.array([part]), pa.array([np.array([seen], np.float32).tobytes()])],
+                    [pa.array([-1]), pa.array([task]), pa.array([np.array([seen], np.float32).tobytes()])],
                     names=["block", "part", "step"],
                 )
                 for i, name in enumerate(tables):
@@ -233,7 +234,7 @@ def train_model(texts: DataFrame, counts: DataFrame, *, rounds: int = 2) -> Word
                         values = pa.array([step[block : block + _BLOCK_ROWS].tobytes()])
                         number = i << 32 | block
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array([number]), pa.array([part]), values], names=["block", "part", "step"]
+                            [pa.array([number]), pa.array([task]), values], names=["block", "part", "step"]
                         )
 
         own_turn = F.pmod(F.xxhash64("text", "draw"), F.lit(rounds)) == turn
@@ -271,8 +272,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         smoothed = np.log10(count + 0.1)
         smoothed[-1] = 0  # joined later
         for batch in batches:
-            for at in range(0, batch.num_rows, 1024):
-                part = batch.slice(at, 1024)
+            for part in text_slices(batch, 1):
                 tokens, text = text_tokens(part.column(1))
                 place, rank = _ranks(model, tokens)
                 total = lambda values: np.bincount(text, values, part.num_rows)
