@@ -3,7 +3,8 @@
 Documents with equal sets are one node. Nodes that share a sketch key form a bucket, and all work on pairs
 happens within buckets, in two steps that lose no link and never list the pairs of a large group:
 
-1. Every node is compared with the smallest node of each of its buckets. This links most members of a group.
+1. Every node is compared with the center of each of its buckets: the node that meets most others in all
+   of its buckets, as the source of many edited copies does. This links most members of a group.
 2. Only nodes of a bucket that are not yet connected are compared further, sketch against sketch in blocks
    within a task, and pairs that the sketches cannot rule out are compared by their sets.
 """
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from incomelens.llm.batches import groups
+from incomelens.llm.batches import groups, text_slices
 from incomelens.llm.components import connected_components
 from incomelens.llm.parity_sketch import folded_sketch, may_be_similar, shingle_sets, sketch_keys
 from incomelens.llm.words import mix
@@ -32,11 +33,6 @@ def _node(elements: np.ndarray) -> int:
     return int(mix(elements ^ np.uint64(len(elements))).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _slices(texts: pa.Array) -> Iterator[pa.Array]:
-    for at in range(0, len(texts), 1024):
-        yield texts.slice(at, 1024)
-
-
 def _common_sequences(texts: DataFrame, width: int) -> np.ndarray:
     """Hashes of sequences that many texts have, from a sample of bounded size.
 
@@ -47,8 +43,8 @@ def _common_sequences(texts: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch.column(0)):
-                found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(part, width)])
+            for part in text_slices(batch, 0):
+                found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(part.column(0), width)])
                 values, counts = np.unique(found, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["h", "n"])
 
@@ -64,9 +60,9 @@ def _sketched(docs: DataFrame, width: int, percent: int) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for at, part in enumerate(_slices(batch.column(1))):
+            for part in text_slices(batch, 1):
                 sizes, nodes, sketches, keys = [], [], [], []
-                for elements in shingle_sets(part, width):
+                for elements in shingle_sets(part.column(1), width):
                     node = _node(elements) if len(elements) else None
                     fresh = node is not None and node not in seen
                     seen.add(node)
@@ -75,7 +71,7 @@ def _sketched(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     sketches.append(folded_sketch(elements) if fresh else None)
                     keys.append(np.unique(sketch_keys(elements, percent, common)).view(np.int64) if fresh else None)
                 columns = [
-                    batch.column(0).slice(at * 1024, 1024),
+                    part.column(0),
                     pa.array(sizes, pa.int64()),
                     pa.array(nodes, pa.int64()),
                     pa.array(sketches, pa.binary()),
@@ -116,8 +112,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch.column(0)):
-                sets = [elements for elements in shingle_sets(part, width) if len(elements)]
+            for part in text_slices(batch, 0):
+                sets = [elements for elements in shingle_sets(part.column(0), width) if len(elements)]
                 columns = [pa.array(map(_node, sets), pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["node", "elements"])
 
@@ -145,7 +141,7 @@ def _unconnected(members: DataFrame, links: DataFrame, nodes: DataFrame, percent
     buckets = labelled.groupBy("key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size")
     )
-    # With two nodes, the comparison with the smallest was all there is.
+    # With two nodes, the comparison with the center was all there is.
     open_ = buckets.where("low != high and size > 2").select("key", F.ceil(F.col("size") / _BLOCK).cast("int").alias("blocks"))
     # A node of a large bucket goes to each pair of blocks that its own block is in.
     own = F.pmod("node", "blocks").cast("int")
@@ -175,6 +171,16 @@ def _unconnected(members: DataFrame, links: DataFrame, nodes: DataFrame, percent
     return dealt.mapInArrow(compare, "a long, b long").distinct()
 
 
+def _with_centers(members: DataFrame) -> DataFrame:
+    """Add the ``center`` of each bucket to its members ``key, node``; buckets of one node are left out."""
+    members = checkpoint(members)
+    sizes = members.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
+    met = members.join(sizes, "key").groupBy("node").agg(F.sum("size").alias("met"))
+    centers = members.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("most"))
+    centers = centers.join(sizes, "key").select("key", F.col("most.node").alias("center"))
+    return members.join(centers, "key")
+
+
 def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80) -> DataFrame:
     """The group of every document of ``docs`` (``doc_id, text``): ``doc_id, n_shingles, component_id``.
 
@@ -191,13 +197,13 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80)
         sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
     )
     keys = sets.where("keys is not null").select("node", F.explode("keys").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first != last")
-    members = checkpoint(keys.join(buckets, "key").select("key", "node", "first").distinct())
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    members = checkpoint(_with_centers(keys.join(shared, "key").distinct()))
 
     def verified(pairs: DataFrame) -> DataFrame:
         return checkpoint(_verified(checkpoint(pairs), nodes, docs, width, percent))
 
-    stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    stars = members.where("node != center").select(F.col("center").alias("a"), F.col("node").alias("b")).distinct()
     links = verified(_possible(stars, nodes, percent))
     links = links.union(verified(_unconnected(members, links, nodes, percent)))
     components = connected_components(links)
