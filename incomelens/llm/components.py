@@ -16,7 +16,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     length. Each turn is written, which keeps plans short and survives lost executors.
     """
     both = checkpoint(links.select("a", "b").union(links.select("b", "a")).distinct())
-    state = checkpoint(both.groupBy("a").agg(F.min("b").alias("b")).select(F.col("a").alias("node"), F.least("a", "b").alias("component")))
+    nearest = both.groupBy("a").agg(F.min("b").alias("b"))
+    state = checkpoint(nearest.select(F.col("a").alias("node"), F.least("a", "b").alias("component")))
     while True:
         near = both.join(state, both["b"] == state["node"]).groupBy("a").agg(F.min("component").alias("near"))
         taken = state.join(near, state["node"] == near["a"]).select(

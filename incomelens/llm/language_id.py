@@ -153,6 +153,7 @@ def identify_language(text: Column, profiles: LanguageProfiles) -> Column:
             score = 1 - charge[np.arange(len(texts)), best] / profiles.length
             languages += [profiles.languages[i] if ok else UNKNOWN for i, ok in zip(best, has_letters)]
             scores += np.where(has_letters, score, 0.0).tolist()
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+        found = [pa.array(languages, pa.string()), pa.array(scores, pa.float64())]
+        return pa.StructArray.from_arrays(found, ["lang", "score"])
 
     return identify(text)

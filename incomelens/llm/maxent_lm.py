@@ -178,10 +178,9 @@ def _averaged(steps: DataFrame) -> dict[int, np.ndarray]:
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in groups(batches, "place"):
             values = sum(np.frombuffer(value, np.float32).astype(np.float64) for value in group["step"].to_pylist())
-            columns = [group["block"][:1], group["part"][:1], pa.array([values.astype(np.float32).tobytes()])]
-            yield pa.RecordBatch.from_arrays(
-                [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in columns], names=["block", "part", "step"]
-            )
+            names = [pa.array([group[name][0].as_py()]) for name in ("block", "part")]
+            step = pa.array([values.astype(np.float32).tobytes()])
+            yield pa.RecordBatch.from_arrays([*names, step], names=["block", "part", "step"])
 
     for place in (F.col("block") * 64 + F.col("part") % 64, F.col("block")):
         dealt = steps.withColumn("place", place).repartition("place").sortWithinPartitions("place")
