@@ -21,11 +21,37 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from incomelens.llm.batches import text_slices
+
 SPACE = "▁"
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _NO_PAIR = np.iinfo(np.int64).max
-_KEPT_UNITS = 800_000
+_LETTERS_AND_MARKS = re.compile(rf"({SPACE}?[^\W\d_]+)([!-/:-@\[-`{{-~]+)")
+_KEPT_PARTS = 250_000
+
+
+class _Table:
+    """Numbers by 64-bit key. A small table of bits answers for most keys that are not there."""
+
+    def __init__(self, entries: dict[int, int], missing: int):
+        self.keys = np.array(sorted(entries), np.uint64)
+        self.values = np.array([entries[key] for key in self.keys.tolist()], np.int64)
+        self.missing = missing
+        self.bits = np.zeros(1 << 20, bool)
+        self.bits[self._bit(self.keys)] = True
+
+    @staticmethod
+    def _bit(keys: np.ndarray) -> np.ndarray:
+        return (keys * _BASE) >> np.uint64(44)
+
+    def __getitem__(self, keys: np.ndarray) -> np.ndarray:
+        found = np.full(keys.shape, self.missing, np.int64)
+        likely = np.nonzero(self.bits[self._bit(keys)])
+        wanted = keys[likely]
+        at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+        found[likely] = np.where(self.keys[at] == wanted, self.values[at], self.missing)
+        return found
 
 
 class PieceCodec:
@@ -51,7 +77,11 @@ class PieceCodec:
         self.longest = max(map(len, self.ids), default=1)
         self.unknown = size  # stands for any character that is no piece
         self._learn_merges()
-        self.units: dict[str, bytes] = {}
+        #: Characters that are never next to each other in a piece never merge, so a word can be split there.
+        self.neighbours = {pair for piece in self.ids for pair in pairwise(piece)}
+        #: Parts of recent texts, and those of texts before them: what stays in use is never learned again.
+        self.parts_known: dict[str, bytes] = {}
+        self.parts_before: dict[str, bytes] = {}
 
     def merge(self, symbols: list[str]) -> tuple[list[str], tuple[str, str] | None]:
         """Merge neighbours until no more do; also returns the last pair merged."""
@@ -68,11 +98,11 @@ class PieceCodec:
         """Tables of the pieces that merging can reach: their hashes, and what each was merged from and when."""
         self.parts = np.full((2, self.unknown + 1), -1, np.int64)
         self.made = np.full(self.unknown + 1, -1, np.int64)  # single characters were there from the start
-        reached, pairs = [], {}
+        reached, pairs = {}, {}
         for piece, i in self.ids.items():
             whole, last = self.merge(list(piece))
             if len(whole) == 1:
-                reached.append(piece)
+                reached[self._hash(piece)] = i
                 if last:
                     self.parts[:, i] = self.ids[last[0]], self.ids[last[1]]
                     self.made[i] = self.order[piece]
@@ -80,11 +110,7 @@ class PieceCodec:
                 one, other = self.ids.get(piece[:cut]), self.ids.get(piece[cut:])
                 if one is not None and other is not None:
                     pairs[one << 32 | other] = self.order[piece]
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.pair_order = np.array([pairs[pair] for pair in self.pairs.tolist()] + [_NO_PAIR], np.int64)
-        hashes = np.array([self._hash(piece) for piece in reached], np.uint64)
-        order = np.argsort(hashes)
-        self.hashes, self.hashed = hashes[order], np.array([self.ids[piece] for piece in reached], np.int64)[order]
+        self.pairs, self.hashed = _Table(pairs, _NO_PAIR), _Table(reached, -1)
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -104,9 +130,7 @@ class PieceCodec:
         next_other = next_one.copy()
         rows = np.arange(len(one))
         while len(rows):
-            pair = one << 32 | other
-            at = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            merged = np.where(self.pairs[at] == pair, self.pair_order[at], _NO_PAIR)
+            merged = self.pairs[(one << 32 | other).view(np.uint64)]
             fine[rows[(merged < next_one) & (merged <= next_other)]] = False
             made_one, made_other = self.made[one], self.made[other]
             undo_one = made_one > made_other
@@ -128,9 +152,7 @@ class PieceCodec:
         power = np.cumprod(np.full(self.longest, _BASE), dtype=np.uint64)
         for end in range(1, n + 1):
             lengths = np.arange(1, min(self.longest, end) + 1)
-            found = sums[:, end, None] - sums[:, end - lengths] * power[lengths - 1]
-            at = np.minimum(np.searchsorted(self.hashes, found), len(self.hashes) - 1)
-            piece = np.where(self.hashes[at] == found, self.hashed[at], -1)
+            piece = self.hashed[sums[:, end, None] - sums[:, end - lengths] * power[lengths - 1]]
             piece[:, 0] = np.where(piece[:, 0] < 0, self.unknown, piece[:, 0])
             row, column = np.nonzero(piece >= 0)
             piece, length = piece[row, column], lengths[column]
@@ -162,23 +184,36 @@ class PieceCodec:
             cut = ids
         return np.array(cut, "<i4").tobytes()
 
+    def _split(self, unit: str) -> tuple[str, ...]:
+        """Letters apart from the marks after them, if they cannot merge."""
+        match = _LETTERS_AND_MARKS.fullmatch(unit)
+        return match.groups() if match and (match[1][-1], match[2][0]) not in self.neighbours else (unit,)
+
+    def _learn_parts(self, parts: set[str]) -> None:
+        by_length: dict[int, list[str]] = {}
+        for part in parts:
+            if part.startswith(SPACE * 2):  # runs of spaces are rare, and merge by another rule among themselves
+                cut = [self.ids.get(symbol, self.unknown) for symbol in self.merge(list(part))[0]]
+                self.parts_known[part] = self._id_bytes(part, cut)
+            else:
+                by_length.setdefault(len(part), []).append(part)
+        for same in by_length.values():
+            for at in range(0, len(same), 8192):
+                chosen = same[at : at + 8192]
+                self.parts_known.update((part, self._id_bytes(part, cut)) for part, cut in zip(chosen, self._cut(chosen)))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers. Spaces belong to the word after them."""
         split = [_UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        if len(self.units) > _KEPT_UNITS:
-            self.units.clear()
-        by_length: dict[int, list[str]] = {}
-        for unit in set().union(*split).difference(self.units):
-            if unit.startswith(SPACE * 2):  # runs of spaces are rare, and merge by another rule among themselves
-                cut = [self.ids.get(symbol, self.unknown) for symbol in self.merge(list(unit))[0]]
-                self.units[unit] = self._id_bytes(unit, cut)
-            else:
-                by_length.setdefault(len(unit), []).append(unit)
-        for units in by_length.values():
-            for at in range(0, len(units), 8192):
-                part = units[at : at + 8192]
-                self.units.update((unit, self._id_bytes(unit, cut)) for unit, cut in zip(part, self._cut(part)))
-        return [b"".join(map(self.units.__getitem__, units)) for units in split]
+        if len(self.parts_known) > _KEPT_PARTS:
+            self.parts_known, self.parts_before = {}, self.parts_known
+        parts = {unit: self._split(unit) for unit in set().union(*split)}
+        known, before = self.parts_known, self.parts_before
+        missing = {part for own in parts.values() for part in own}.difference(known)
+        known.update((part, before[part]) for part in missing.intersection(before))
+        self._learn_parts(missing.difference(before))
+        units = {unit: b"".join([known[part] for part in own]) for unit, own in parts.items()}
+        return [b"".join(map(units.__getitem__, own)) for own in split]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids. Bytes that are no UTF-8 become replacement characters."""
@@ -200,8 +235,8 @@ def encode_pieces(text: Column, model: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec, found = _codec(model), []
-        for at in range(0, len(texts), 4096):
-            found += codec.encode([text or "" for text in texts.slice(at, 4096).to_pylist()])
+        for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0, 4 << 20):
+            found += codec.encode([text or "" for text in part.column(0).to_pylist()])
         ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
         ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids, mask=texts.is_null())
