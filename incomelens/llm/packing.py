@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from incomelens.llm.batches import text_slices
 from incomelens.sources.locations import checkpoint
 
 _LETTERS_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]*)")
-_KEPT_PARTS = 800_000
+_KEPT_PARTS = 500_000
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -100,8 +101,7 @@ def token_pieces(docs: DataFrame, definition: str, *, length: int = 2048, end_id
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         for batch in batches:
-            for at in range(0, batch.num_rows, 4096):
-                part = batch.slice(at, 4096)
+            for part in text_slices(batch, 1, 8 << 20):
                 rows = []
                 for i, ids in enumerate(encoder.encode([text or "" for text in part.column(1).to_pylist()])):
                     ids += end
@@ -174,10 +174,10 @@ def pack_documents(
     groups = max(1, -(-pieces.count() // group_size))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        own = list(batches)
+        if not own:
             return
-        table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        table = pa.Table.from_batches(own).sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         sequence, offset = sum_of_squares(table["length"].to_numpy(), length)
         sequence += TaskContext.get().partitionId() << 32
         table = table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
