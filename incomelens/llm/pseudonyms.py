@@ -21,8 +21,14 @@ _ADDRESS = rf"(?<![\w.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\w|\.\d)"
 _DATE = r"(?<![\w./-])(?:\d{4}([./-])\d\d?\1\d\d?|\d\d?([./-])\d\d?\2\d{4})(?![\w/-]|\.\d)"
 _SECURITY = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
 _PHONE = r"(?<![\w.+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])"
-_CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"
-_ANY = "|".join((_EMAIL, _ADDRESS, _DATE, _SECURITY, _CARD, _PHONE))
+#: What may hold a card number, then the numbers that may be one: all digits that stand together, and every
+#: shorter run of whole groups. Cards are printed in groups of three or more digits.
+_MANY_DIGITS = r"\d(?:[ -]?\d){12}"
+_CARDS = (
+    r"(?<![\w.+-])(?<!\d )(?=(\d(?:[ -]?\d){12,18})(?![\w-]| \d))",
+    *(rf"(?<![\w.+-])(?=(\d(?:\d|(?<=\d{{3}})[ -](?=\d{{3}})\d){{{n - 1}}})(?![\w-]))" for n in range(19, 12, -1)),
+)
+_BEFORE_CARDS = "|".join((_EMAIL, _ADDRESS, _DATE, _SECURITY))
 #: Dates from 1900 to 2099; their number is the product of two halves of unequal size.
 _FIRST_DAY, _DAYS = "1900-01-01", (4297, 17)
 
@@ -75,6 +81,18 @@ def _passes_luhn(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def _personal(text: Column) -> Column:
+    """The pattern of all personal values in ``text``, in which only its valid card numbers count as such.
+
+    Other digits that could be a card number by their count do not hide the values among them.
+    """
+    found = F.flatten(F.array(*[F.regexp_extract_all(text, F.lit(card), F.lit(1)) for card in _CARDS]))
+    valid = F.array_distinct(F.filter(found, lambda value: _passes_luhn(F.regexp_replace(value, "[ -]", ""))))
+    cards = F.concat(F.lit(r"|(?<![\w.+-])(?:"), F.array_join(valid, "|"), F.lit(r")(?![\w-])"))
+    cards = F.when(text.rlike(_MANY_DIGITS) & (F.size(valid) > 0), cards).otherwise("")
+    return F.concat(F.lit(_BEFORE_CARDS), cards, F.lit(f"|{_PHONE}"))
+
+
 def _card(value: Column, digits: Column, key: str) -> Column:
     payload = _permuted(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
     endings = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda last: F.concat(payload, last.cast("string")))
@@ -144,11 +162,12 @@ def pseudonymize(docs: DataFrame, key: str, *, column: str = "text", changed: st
     """
     columns = docs.columns
     gaps, values, new = "_gaps_of_text", "_values_of_text", "_new_values_of_text"
+    pattern = "_pattern_of_text"
     has_any = F.col(column).rlike("[0-9@]")
-    split = docs.withColumns(
+    split = docs.withColumn(pattern, F.when(has_any, _personal(F.col(column)))).withColumns(
         {
-            values: F.when(has_any, F.regexp_extract_all(column, F.lit(_ANY), F.lit(0))).otherwise(F.array()),
-            gaps: F.when(has_any, F.split(column, _ANY)).otherwise(F.array(F.col(column))),
+            values: F.when(has_any, F.regexp_extract_all(column, F.col(pattern), F.lit(0))).otherwise(F.array()),
+            gaps: F.when(has_any, F.split(column, F.col(pattern))).otherwise(F.array(F.col(column))),
         }
     ).withColumn(new, F.transform(values, lambda value: pseudonym(value, key)))
     tail = F.transform(new, lambda value, i: F.concat(value, F.col(gaps)[i + 1]))
