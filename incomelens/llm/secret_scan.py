@@ -3,7 +3,8 @@
 Words and names were frequent when the vocabulary was learned, so they take few tokens. Random strings
 take one token for every one or two characters. A run of key characters that mixes letters and digits and
 has few characters per token is therefore reported as ``random``, unless it is shaped like a digest or a
-UUID, which identify things and open nothing.
+UUID, which identify things and open nothing. Where readable words stand in the same run, as in a path, the
+parts between separators are judged on their own.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ _KNOWN = re.compile(
     r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}"
     r"|[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12})"
 )
+_KNOWN_PART = re.compile(rf"(?<![A-Za-z0-9]){_KNOWN.pattern}(?![A-Za-z0-9])")
+_PART = re.compile(r"[A-Za-z0-9]+")
+_LEAST = 16  # characters of a random string
 #: How the vocabulary's texts were split into words.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -65,17 +69,37 @@ def find_secrets(docs: DataFrame, ranks: bytes, *, max_chars_per_token: float =
         vocabulary = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         encoding = tiktoken.Encoding("secrets", pat_str=_SPLIT, mergeable_ranks=vocabulary, special_tokens={})
 
-        def is_random(run: str) -> bool:
-            if not _MIXED.match(run) or _KNOWN.fullmatch(run.strip("=-_/+")):
-                return False
+        def is_dense(run: str) -> bool:
             return len(run) <= max_chars_per_token * len(encoding.encode_ordinary(run))
 
+        def is_random(run: str) -> bool:
+            return bool(_MIXED.match(run)) and not _KNOWN.fullmatch(run.strip("=-_/+")) and is_dense(run)
+
+        def random_parts(run: str) -> Iterator[tuple[int, int]]:
+            """Long parts that are random, and random strings that separators cut into short parts."""
+            known = [m.span() for m in _KNOWN_PART.finditer(run)]
+            first = last = None
+            for m in [*_PART.finditer(run), None]:
+                long = m and m.end() - m.start() >= _LEAST
+                if m and not long and is_dense(m.group()) and not any(a <= m.start() < b for a, b in known):
+                    first, last = m.start() if first is None else first, m.end()
+                    continue
+                if first is not None and last - first >= _LEAST and is_random(run[first:last]):
+                    yield first, last
+                first = None
+                if long and is_random(m.group()):
+                    yield m.span()
+
         def spans(text: str) -> list[dict]:
             found = pattern_spans(text)
             taken = [(start, end) for start, _, end in found]
+            is_free = lambda a, b: not any(a < end and start < b for start, end in taken)
             for m in _RUN.finditer(text):
-                if is_random(m.group()) and not any(m.start() < end and start < m.end() for start, end in taken):
+                if is_random(m.group()) and is_free(*m.span()):
                     found.append((m.start(), 3, m.end()))
+                elif _MIXED.match(m.group()):
+                    parts = [(m.start() + a, m.start() + b) for a, b in random_parts(m.group())]
+                    found += [(a, 3, b) for a, b in parts if is_free(a, b)]
             return [{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in sorted(found)]
 
         for batch in batches:
