@@ -5,8 +5,9 @@ axes, and the nearest signed axis is its bucket. Close vectors often share a buc
 nearest to a query. Each query therefore probes several buckets in each of several tables, rotated
 differently, and everything found is compared exactly.
 
-Vectors of any length become unit vectors by one more coordinate, which makes the nearest unit vector the one
-with the largest inner product.
+Vectors are hashed in bands of similar length. One more coordinate gives all vectors of a band the same length,
+which makes the nearest of them the one with the largest inner product. The longest vectors can have large
+products at wide angles, too, so every query is compared with them, and a query that finds too few with all.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from incomelens.sources.locations import checkpoint
 
 _CELL = 16_384  # vectors, and as many queries, that one task compares
 _SLICE = 512  # queries at a time
+_BANDS = 4  # of lengths, for each doubling
+_LONGEST = 16  # one in so many vectors, the longest, is compared with every query
 
 
 def _hadamard(rows: np.ndarray) -> np.ndarray:
@@ -48,13 +51,19 @@ def _axes(rotated: np.ndarray) -> np.ndarray:
 
 
 def search_block(
-    queries: np.ndarray, vectors: np.ndarray, norm: float, tables: int, probes: float
+    queries: np.ndarray, vectors: np.ndarray, least: int, tables: int, probes: float
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Inner products of queries with the vectors found for them, and -inf for others, by first query."""
+    """Inner products of queries with the vectors found for them, and -inf for others, by first query.
+
+    Every query finds ``least`` vectors, or all if there are fewer.
+    """
     width = 1 << vectors.shape[1].bit_length()  # room for one more coordinate
     lifted, asked = np.zeros((len(vectors), width)), np.zeros((len(queries), width))
     lifted[:, : vectors.shape[1]], asked[:, : vectors.shape[1]] = vectors, queries
-    lifted[:, vectors.shape[1]] = np.sqrt(np.maximum(norm**2 - (vectors**2).sum(1), 0))
+    norms = np.sqrt((vectors**2).sum(1))
+    band = 2 ** (np.ceil(np.log2(np.maximum(norms, 1e-300)) * _BANDS) / _BANDS)
+    lifted[:, vectors.shape[1]] = np.sqrt(np.maximum(band**2 - norms**2, 0))
+    longest = np.argsort(-norms, kind="stable")[: -(-len(vectors) // _LONGEST)]
     turned = []
     for table in range(tables):
         bucket = _axes(rotate(lifted, table)).argmax(1)
@@ -65,6 +74,7 @@ def search_block(
     for at in range(0, len(queries), _SLICE):
         own = queries[at : at + _SLICE]
         scores = np.full((len(own), len(vectors)), -np.inf)
+        scores[:, longest] = own @ vectors[longest].T
         for members, axes in turned:
             nearest = np.argpartition(-axes[at : at + _SLICE], probed - 1, axis=1)[:, :probed]
             visits = np.zeros((len(own), 2 * width), bool)
@@ -73,6 +83,9 @@ def search_block(
                 found, visitors = members[bucket], np.flatnonzero(visits[:, bucket])
                 if len(found):
                     scores[np.ix_(visitors, found)] = own[visitors] @ vectors[found].T
+        short = np.flatnonzero(np.isfinite(scores).sum(1) < min(least, len(vectors)))
+        if len(short):
+            scores[short] = own[short] @ vectors.T
         yield at, scores
 
 
@@ -91,7 +104,7 @@ def nearest_vectors(
     Returns ``query_id, rank, vec_id, score`` with ranks from 1 and exact inner products in double precision;
     equal scores are ranked by ``vec_id``. Vectors that are null or zero, or hold null or non-finite numbers,
     take no part. Vectors are compared with those of their own dimension. Queries with fewer than ``k``
-    others get what is found. Repeated vectors are searched once, whoever has them.
+    others get all of them. Repeated vectors are searched once, whoever has them.
 
     ``probes`` is the share of all buckets that a query visits in each of the ``tables``. The defaults are
     for data with hardly any clusters, where neighbours are little closer than other vectors.
@@ -110,10 +123,7 @@ def nearest_vectors(
     queries = checkpoint(queries)
     asked = vectors.join(queries.select("vector").distinct(), "vector", "left_semi")
 
-    norms = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x * x))
-    sizes = vectors.agg(F.count("*").alias("n"), F.max(norms).alias("norm")).first()
-    parts, blocks = max(1, -(-sizes["n"] // _CELL)), max(1, -(-asked.count() // _CELL))
-    norm = sizes["norm"] or 1.0
+    parts, blocks = (max(1, -(-side.count() // _CELL)) for side in (vectors, asked))
 
     def dealt(side: DataFrame, own: int, other: int, query: bool) -> DataFrame:
         """Each row once for every cell of its own part or block."""
@@ -132,7 +142,7 @@ def nearest_vectors(
             queried, searched, ids = all_[asks], all_[~asks], names[~asks]
             if not len(searched):
                 continue
-            for at, scores in search_block(queried, searched, norm, tables, probes):
+            for at, scores in search_block(queried, searched, k + 1, tables, probes):
                 kept = min(k + 5, len(searched))
                 best = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
                 one, column = np.nonzero(np.isfinite(np.take_along_axis(scores, best, 1)))

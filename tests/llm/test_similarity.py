@@ -112,6 +112,22 @@ def test_nearest_vectors(spark):
     assert [i for i, _ in found[0]] == list(range(700, 720))
 
 
+def test_nearest_vectors_of_unequal_lengths(spark):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(2000, 64))
+    vectors[7] *= 100
+    for some, least in ((vectors, 0.95), (vectors[:25], 0.8)):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(some)], "vec_id long, embedding array<double>")
+        found = {}
+        for row in nearest_vectors(table, F.col("vec_id") % 5 == 0).collect():
+            found.setdefault(row.query_id, set()).add(row.vec_id)
+        assert [len(found[i]) for i in range(0, len(some), 5)] == [20] * (len(some) // 5)
+        scores = some @ some.T
+        np.fill_diagonal(scores, -np.inf)
+        hits = sum(len(near & set(np.argsort(-scores[i])[:20].tolist())) for i, near in found.items())
+        assert hits >= least * 20 * len(found)
+
+
 def test_language_model(spark, monkeypatch, odd_docs, no_docs):
     monkeypatch.setattr(maxent_lm, "_KNOWN", 150)  # so that some counts have to be joined
     draw = random.Random(2)
