@@ -142,13 +142,22 @@ def nearest_vectors(
             queried, searched, ids = all_[asks], all_[~asks], names[~asks]
             if not len(searched):
                 continue
+            # Products of the same vectors may differ by this much, depending on the order of their sums.
+            longest = np.sqrt((searched**2).sum(1).max())
+            rounding = 4 * all_.shape[1] * np.finfo(float).eps * longest * np.sqrt((queried**2).sum(1))
             for at, scores in search_block(queried, searched, k + 1, tables, probes):
-                kept = min(k + 5, len(searched))
-                best = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
-                one, column = np.nonzero(np.isfinite(np.take_along_axis(scores, best, 1)))
-                found = best[one, column]
+                border = max(0, len(searched) - k - 1)
+                least = np.partition(scores, border, axis=1)[:, border] - rounding[at : at + len(scores)]
+                one, found = np.nonzero((scores >= least[:, None]) & np.isfinite(scores))
                 # Summed in one order for all, so that equal vectors have equal scores.
-                exact = (queried[at + one] * searched[found]).sum(1)
+                exact = np.empty(len(one))
+                for i in range(0, len(one), _CELL):
+                    part = slice(i, i + _CELL)
+                    exact[part] = (queried[at + one[part]] * searched[found[part]]).sum(1)
+                order = np.lexsort((ids[found], -exact, one))
+                place = np.arange(len(one)) - np.searchsorted(one, one)  # ``one`` is in order before and after
+                order = order[place <= k]
+                one, found, exact = one[order], found[order], exact[order]
                 columns = [pa.array(names[asks][at + one]), pa.array(ids[found]), pa.array(exact)]
                 yield pa.RecordBatch.from_arrays(columns, names=["asked", "vector", "score"])
 

@@ -128,6 +128,18 @@ def test_nearest_vectors_of_unequal_lengths(spark):
         assert hits >= least * 20 * len(found)
 
 
+def test_equal_scores_are_ranked_by_id(spark):
+    vectors = np.random.default_rng(6).integers(0, 2, (600, 12)).astype(float)
+    vectors[:, 0] = 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in nearest_vectors(table, F.col("vec_id") % 50 == 0, probes=1.0).orderBy("query_id", "rank").collect():
+        found.setdefault(row.query_id, []).append(row.vec_id)
+    for query in range(0, 600, 50):
+        best = np.lexsort((np.arange(600), -(vectors @ vectors[query])))
+        assert found[query] == [i for i in best.tolist() if i != query][:20]
+
+
 def test_language_model(spark, monkeypatch, odd_docs, no_docs):
     monkeypatch.setattr(maxent_lm, "_KNOWN", 150)  # so that some counts have to be joined
     draw = random.Random(2)
