@@ -55,33 +55,26 @@ def census_upsert(
 
 
 def census_class_counts(
-    stream: DataFrame,
-    target: str,
-    checkpoint: str,
-    *,
-    watermark: str = "1 day",
-    available_now: bool = True,
+    stream: DataFrame, target: str, checkpoint: str, *, available_now: bool = True
 ) -> StreamingQuery:
-    """Running count of distinct rows per cleaned label; exact repeats count once.
+    """Store the distinct rows of each batch in ``target``, for ``class_counts_result`` to count.
 
-    Exact repeats share their loaded_at, so deduplicating on all columns under a loaded_at
-    watermark keeps the dedupe state bounded. The aggregate (one row per label) is written whole
-    each batch.
+    Repeats are told apart in the table, however late they land.
     """
-    distinct = stream.withWatermark("loaded_at", watermark).dropDuplicates(stream.columns)
-    counts = distinct.groupBy(canonical_column("label").alias("label")).agg(F.count(F.lit(1)).alias("n"))
 
-    def write_snapshot(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        merge.write_batch_partition(batch.distinct(), target, batch_id)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(write_snapshot)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def class_counts_result(spark: SparkSession, target: str) -> DataFrame:
+    """Distinct rows per cleaned label among those stored so far; exact repeats count once."""
+    rows = spark.read.parquet(target).drop(merge.BATCH).distinct()
+    return rows.groupBy(canonical_column("label").alias("label")).agg(F.count(F.lit(1)).alias("n"))
+
+
 LATE_AFTER_SECONDS = 2 * 3600
 CHANNELS = ("api", "batch", "form")
 _CORRECTION_ORDER = ["updated_at", "update_id"]

@@ -25,6 +25,18 @@ def test_requests_are_scored_however_late_they_land(spark, scratch):
     assert jobs.daily_prediction_result(spark, target).agg(F.sum("n")).first()[0] == 200
 
 
+def test_rows_count_in_their_class_however_late_they_land(spark, scratch):
+    loaded_at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("record_id") * 3600)
+    rows = people(spark).withColumn("loaded_at", loaded_at)
+    landing, target = f"{scratch}/landing", f"{scratch}/rows"
+    for part in (F.col("record_id") >= 100, F.col("record_id") < 120):  # the earlier ones land last, some again
+        rows.where(part).write.mode("append").parquet(landing)
+        stream = jobs.parquet_stream(spark, landing, rows.schema)
+        jobs.census_class_counts(stream, target, f"{scratch}/checkpoint").awaitTermination()
+    found = {row.label: row.n for row in jobs.class_counts_result(spark, target).collect()}
+    assert sum(found.values()) == 200 and len(found) == rows.select("label").distinct().count()
+
+
 def test_a_failed_batch_loses_no_stored_row(spark, scratch):
     target = f"{scratch}/table"
 
