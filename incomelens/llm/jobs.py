@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from incomelens.llm.bloom_fingerprints import fingerprint_text, likeness, lookup_table, paragraph_digests, with_next
+from incomelens.llm.byte_codec import decode_bytes, encode_bytes, ids_digest
 from incomelens.llm.language_id import identify_language, learn_profiles
+from incomelens.llm.lexical_search import search_documents
 from incomelens.llm.maxent_lm import score_texts
 from incomelens.llm.near_duplicates import near_duplicate_groups
 from incomelens.llm.nearest_vectors import nearest_vectors
@@ -160,3 +162,21 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = docs.withColumn("ids", encode_pieces(F.col("text"), model))
     restored = decode_pieces(F.col("ids"), model).eqNullSafe(F.col("text"))
     return docs.select("doc_id", F.size("ids").alias("n_ids"), "ids", restored.alias("restored"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the byte-level BPE ids of all documents and of the bytes that these ids stand for."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    docs = docs.select("doc_id", encode_bytes(F.col("text"), ranks).alias("ids"))
+    return docs.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        ids_digest(F.col("ids")).alias("ids_sha256"),
+        F.sha2(decode_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that share most with each text of the benchmark, to find where it leaked into a corpus."""
+    return search_documents(read_table(spark, folder, DOCUMENTS), read_table(spark, folder, "benchmark"))
