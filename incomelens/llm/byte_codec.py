@@ -11,12 +11,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ from incomelens.llm.batches import text_slices
 #: How the vocabularies' texts were split into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _NONE = np.iinfo(np.int32).max  # the rank of a pair that never merges
-_KEPT_WORDS = 300_000
+_KEPT_WORDS = 200_000
 _CELLS = 1 << 19  # symbols of a matrix
 _LONG = 2048  # bytes of a word from which a heap takes fewer steps than a matrix
 
@@ -94,18 +95,19 @@ def _splitters(library) -> tuple:
     return regex.compile(SPLIT), regex.compile(exact), re.compile(f"[{found}]")
 
 
+def token_ranks(ranks: bytes) -> dict[bytes, int]:
+    """The rank, which is the id, of every token in the content of a ``.tiktoken`` file."""
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 class ByteCodec:
     """The tokens of a vocabulary, from the content of its ``.tiktoken`` file."""
 
     def __init__(self, ranks: bytes):
         from tiktoken import Encoding
 
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        by_rank = [b""] * (max(self.ranks.values()) + 1)
-        for token, rank in self.ranks.items():
-            by_rank[rank] = token
-        self.tokens = pa.array(by_rank, pa.binary())
-        self.bytes_of = by_rank
+        self.ranks = token_ranks(ranks)
+        self.bytes_of = {rank: token for token, rank in self.ranks.items()}
         self.symbols = np.array([self.ranks[bytes([i])] for i in range(256)], np.int32)
         pairs = {}
         for token, rank in self.ranks.items():
@@ -168,31 +170,31 @@ class ByteCodec:
                     heappush(waiting, (found, pair))
         return [symbol for symbol in symbols if symbol is not None]
 
-    def _learn(self, words: Iterable[str]) -> None:
+    def _learn(self, words: list[str]) -> None:
         """Keep the ids of words as little-endian bytes."""
-        buckets: dict[int, list[tuple[str, bytes]]] = {}
-        for word in words:
-            raw = word.encode()
-            known = self.ranks.get(raw)
-            if known is not None:
-                self.words[word] = known.to_bytes(4, "little")
-            elif len(raw) > _LONG:
-                self.words[word] = np.array(self.merge_long(raw), "<u4").tobytes()
-            else:
-                step = 1 << max(2, len(raw).bit_length() - 2)
-                buckets.setdefault(-(-len(raw) // step) * step, []).append((word, raw))
-        for width, bucket in buckets.items():
-            for start in range(0, len(bucket), max(1, _CELLS // width)):
-                own = bucket[start : start + max(1, _CELLS // width)]
-                lengths = np.array([len(raw) for _, raw in own])
+        raw = [word.encode() for word in words]
+        known = np.array([self.ranks.get(own, -1) for own in raw], np.int64)
+        for i in np.flatnonzero(known >= 0).tolist():
+            self.words[words[i]] = int(known[i]).to_bytes(4, "little")
+        lengths = np.array([len(own) for own in raw], np.int64)
+        for i in np.flatnonzero((known < 0) & (lengths > _LONG)).tolist():
+            self.words[words[i]] = np.array(self.merge_long(raw[i]), "<u4").tobytes()
+        step = 1 << np.maximum(2, np.log2(np.maximum(lengths, 1)).astype(np.int64) - 1)
+        widths = -(-lengths // step) * step
+        rest = np.flatnonzero((known < 0) & (lengths <= _LONG))
+        rest = rest[np.argsort(widths[rest], kind="stable")]
+        for bucket in np.split(rest, np.flatnonzero(np.diff(widths[rest])) + 1):
+            width = int(widths[bucket[0]]) if len(bucket) else 1
+            for start in range(0, len(bucket), _CELLS // width):
+                own = bucket[start : start + _CELLS // width]
                 symbols = np.full((len(own), width), -1, np.int32)
-                every = np.frombuffer(b"".join([raw for _, raw in own]), np.uint8)
-                symbols[np.arange(width) < lengths[:, None]] = self.symbols[every]
+                every = np.frombuffer(b"".join([raw[i] for i in own.tolist()]), np.uint8)
+                symbols[np.arange(width) < lengths[own, None]] = self.symbols[every]
                 for rows, left in self.merge_rows(symbols):
                     ids = left[left >= 0].astype("<u4").tobytes()
                     ends = np.cumsum((left >= 0).sum(1) * 4).tolist()
-                    for row, at, end in zip(rows.tolist(), [0, *ends], ends):
-                        self.words[own[row][0]] = ids[at:end]
+                    for i, at, end in zip(own[rows].tolist(), [0, *ends], ends):
+                        self.words[words[i]] = ids[at:end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
@@ -202,8 +204,18 @@ class ByteCodec:
         ]
         if len(self.words) > _KEPT_WORDS:
             self.words.clear()
-        self._learn(set().union(*split).difference(self.words))
-        return [b"".join(map(self.words.__getitem__, own)) for own in split]
+        self._learn(list(set().union(*split).difference(self.words)))
+        return [b"".join([self.words[word] for word in own]) for own in split]
+
+
+@cache
+def _tokens(ranks: bytes) -> pa.BinaryArray:
+    """The bytes of every id."""
+    by_token = token_ranks(ranks)
+    tokens = [b""] * (max(by_token.values()) + 1)
+    for token, rank in by_token.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.binary())
 
 
 @cache
@@ -221,7 +233,7 @@ def encode_bytes(text: Column, ranks: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         codec, found = _codec(ranks), []
-        for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0, 4 << 20):
+        for part in text_slices(pa.RecordBatch.from_arrays([texts], ["text"]), 0, 2 << 20):
             found += codec.encode([text or "" for text in part.column(0).to_pylist()])
         ends = np.cumsum([0, *(len(ids) // 4 for ids in found)])
         ids = pa.array(np.frombuffer(b"".join(found), "<i4"))
@@ -236,8 +248,13 @@ def decode_bytes(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(arrays: pa.Array) -> pa.Array:
-        tokens = _codec(ranks).tokens
-        return pa.array([b"".join(tokens.take(a.values).to_pylist()) if a.is_valid else None for a in arrays], pa.binary())
+        # The tokens' bytes lie one after the other, so the texts only need their ends among them.
+        tokens = _tokens(ranks).take(arrays.flatten())
+        starts = np.frombuffer(tokens.buffers()[1], np.int32)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int32)
+        ends = np.cumsum([0, *pa.compute.fill_null(pa.compute.list_value_length(arrays), 0).to_pylist()])
+        buffers = [pa.array(starts[ends]).buffers()[1], tokens.buffers()[2] or pa.py_buffer(b"")]
+        texts = pa.Array.from_buffers(pa.binary(), len(arrays), [None, *buffers])
+        return pa.compute.if_else(arrays.is_valid(), texts, None)
 
     return decode(ids)
 

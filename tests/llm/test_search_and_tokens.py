@@ -40,6 +40,7 @@ def test_ids_equal_those_of_the_library(ranks, library):
     letters = [*range(0x20, 0x7F), *range(0x20, 0x30), *range(0xA0, 0x600), *range(0x3040, 0x30A0), *range(0x1F600, 0x1F640)]
     texts = ["".join(chr(draw.choice(letters)) for _ in range(draw.randrange(80))) for _ in range(1500)]
     texts += ["don't 'S 's", " two  spaces ", "\n\n\t x\r\n", "<|endoftext|>", "ab" * 3000, "é" * 2500, " " * 3000, "ก" * 700]
+    texts += [" a\n b", "a \nb", "a\n \nb", " a ", "a\u2003 b", "a \x1c b\x1d"]  # white space of all kinds in a row
     texts += ["newer letters ࢏౜ and numbers \U00011de0 of Unicode"]
     codec = ByteCodec(ranks)
     for text, ids in zip(texts, codec.encode(texts), strict=True):
