@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,16 +57,16 @@ def inner_products(sums: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return total
 
 
-def _numbers(table: pa.Table) -> np.ndarray:
-    """The vectors of a cell, with zeros up to a full group of eight."""
+def _numbers(table: pa.Table, scale: int) -> np.ndarray:
+    """The vectors of a cell as whole numbers, with zeros up to a full group of eight."""
     vectors = table["v"].combine_chunks()
-    values = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    values = np.floor(scale * vectors.flatten().to_numpy()).astype(np.int64).reshape(len(vectors), -1)
     return np.pad(values, ((0, 0), (0, -values.shape[1] % 8 or 8 * (not values.shape[1]))))
 
 
-def _scores(anchors: pa.Table, rows: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+def _scores(anchors: pa.Table, rows: pa.Table, scale: int) -> Iterator[tuple[int, np.ndarray]]:
     """Products by anchor and row, for some anchors at a time after the number of the first."""
-    one, other = _numbers(anchors), _numbers(rows)
+    one, other = _numbers(anchors, scale), _numbers(rows, scale)
     # The sums on the way are no larger than twice this.
     largest = int(np.abs(one).sum(1).max()) * (2 * int(np.abs(other).max(initial=0)) + 2)
     one = one.astype(np.int32 if largest < 1 << 30 else np.int64)
@@ -129,31 +130,21 @@ def mine_hard_negatives(
     positive_score, negative_score``, with ranks from 1. A positive with a negative score has no negatives.
 
     Rows without id, label or vector, or with a null or non-finite component, take no part. Of rows that share an
-    id, the one with the least label and vector does. Vectors are compared with those of their own dimension.
+    id, one does. Vectors are compared with those of their own dimension.
     Scores have to fit in 62 bits. Other columns are ignored. No rows give no rows.
     """
     values = F.col(vector).cast("array<double>")
     usable = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    whole = F.transform(values, lambda x: F.floor(x * scale).cast("long"))
     known = rows.where(usable & F.col(id_).isNotNull() & F.col(label).isNotNull()).select(
-        F.col(id_).alias("id"), F.col(label).alias("label"), whole.alias("v"), F.coalesce(is_anchor, F.lit(False)).alias("asks")
+        F.col(id_).alias("id"), F.col(label).alias("label"), values.alias("v"), F.coalesce(is_anchor, F.lit(False)).alias("asks")
     )
-    one = F.min(F.struct("label", "v", "asks")).alias("row")
-    known = checkpoint(known.groupBy("id").agg(one).select("id", "row.*", F.size("row.v").alias("dimension")))
+    known = checkpoint(known.dropDuplicates(["id"]).withColumn("dimension", F.size("v")))
     anchors, others = known.where("asks").drop("asks"), known.drop("asks")
     kind = known.schema["id"].dataType.simpleString()
 
-    def nearest(own: pa.Table, other: pa.Table) -> pa.Table:
-        found = []
-        if own.num_rows and other.num_rows:
-            names, ids = own["id"].to_numpy(), other["id"].to_numpy()
-            for at, scores in _scores(own, other):
-                line, column = _first(scores, names[at : at + len(scores), None] != ids, ids, positives)
-                found.append((names[at + line], ids[column], scores[line, column].astype(np.int64)))
-        return _table(found, own["id"].type, ["anchor_id", "positive_id", "positive_score"])
-
     near = _cells(anchors, others, ["dimension", "label"]).applyInArrow(
-        nearest, f"anchor_id {kind}, positive_id {kind}, positive_score long"
+        lambda own, other: find_positives(own, other, positives, scale),
+        f"anchor_id {kind}, positive_id {kind}, positive_score long",
     )
     place = F.row_number().over(Window.partitionBy("anchor_id").orderBy(F.desc("positive_score"), "positive_id"))
     near = near.withColumn("place", place).where(F.col("place") <= positives)
@@ -161,40 +152,52 @@ def mine_hard_negatives(
         F.sort_array(F.collect_list(F.struct("place", "positive_id", "positive_score"))).alias("positives")
     )
     asked = checkpoint(anchors.join(of_anchor, "id"))
-
-    def between(own: pa.Table, other: pa.Table) -> pa.Table:
-        found = []
-        if own.num_rows and other.num_rows:
-            names, ids = own["id"].to_numpy(), other["id"].to_numpy()
-            classes = pa.chunked_array([*own["label"].chunks, *other["label"].chunks]).combine_chunks().dictionary_encode()
-            classes = classes.indices.to_numpy()
-            own_class, class_ = classes[: len(names)], classes[len(names) :]
-            lists = own["positives"].to_pylist()
-            for at, scores in _scores(own, other):
-                foreign = own_class[at : at + len(scores), None] != class_
-                for i in range(positives):
-                    has = np.array([j for j in range(len(scores)) if len(lists[at + j]) > i], int)
-                    if not len(has):
-                        break
-                    chosen = [lists[at + j][i] for j in has]
-                    target = np.array([p["positive_score"] for p in chosen], np.int64)[:, None]
-                    low, high = -(-least_percent * target // 100), most_percent * target // 100
-                    fit = foreign[has] & (scores[has] >= low) & (scores[has] <= high)
-                    line, column = _first(scores[has], fit, ids, negatives)
-                    positive = np.array([p["positive_id"] for p in chosen])
-                    score = scores[has][line, column].astype(np.int64)
-                    found.append((names[at + has[line]], positive[line], ids[column], target[line, 0], score))
-        names = ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"]
-        return _table(found, own["id"].type, names)
-
     found = _cells(asked, others, ["dimension"]).applyInArrow(
-        between, f"anchor_id {kind}, positive_id {kind}, negative_id {kind}, positive_score long, negative_score long"
+        lambda own, other: find_negatives(own, other, negatives, scale, least_percent, most_percent),
+        f"anchor_id {kind}, positive_id {kind}, negative_id {kind}, positive_score long, negative_score long",
     )
     order = Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id")
     ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= negatives)
     return ranked.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
 
 
+def find_positives(own: pa.Table, other: pa.Table, k: int, scale: int) -> pa.Table:
+    """The ``k`` nearest other rows of a cell for each of its anchors."""
+    found = []
+    if own.num_rows and other.num_rows:
+        names, ids = own["id"].to_numpy(), other["id"].to_numpy()
+        for at, scores in _scores(own, other, scale):
+            line, column = _first(scores, names[at : at + len(scores), None] != ids, ids, k)
+            found.append((names[at + line], ids[column], scores[line, column].astype(np.int64)))
+    return _table(found, own["id"].type, ["anchor_id", "positive_id", "positive_score"])
+
+
+def find_negatives(own: pa.Table, other: pa.Table, k: int, scale: int, least: int, most: int) -> pa.Table:
+    """The first ``k`` rows of a cell for each positive of each anchor, between two percentages of its score."""
+    found = []
+    if own.num_rows and other.num_rows:
+        names, ids = own["id"].to_numpy(), other["id"].to_numpy()
+        classes = pa.chunked_array([*own["label"].chunks, *other["label"].chunks]).combine_chunks().dictionary_encode()
+        own_class, class_ = np.split(classes.indices.to_numpy(), [len(names)])
+        anchor = np.repeat(np.arange(len(names)), pa.compute.list_value_length(own["positives"]).to_numpy())
+        positives = own["positives"].combine_chunks().flatten()
+        positive, target = (positives.field(name).to_numpy() for name in ("positive_id", "positive_score"))
+        low, high = -(-least * target // 100), most * target // 100
+        for at, scores in _scores(own, other, scale):
+            foreign = own_class[at : at + len(scores), None] != class_
+            first, end = np.searchsorted(anchor, (at, at + len(scores)))
+            for i in range(first, end, _SLICE):
+                some = np.arange(i, min(i + _SLICE, end))
+                mine = scores[anchor[some] - at]
+                fit = foreign[anchor[some] - at] & (mine >= low[some, None]) & (mine <= high[some, None])
+                line, column = _first(mine, fit, ids, k)
+                pair = some[line]
+                score = mine[line, column].astype(np.int64)
+                found.append((names[anchor[pair]], positive[pair], ids[column], target[pair], score))
+    names = ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"]
+    return _table(found, own["id"].type, names)
+
+
 def _table(found: list[tuple], id_type: pa.DataType, names: list[str]) -> pa.Table:
     """What was found for some anchors at a time, as one table."""
     kinds = [pa.int64() if name.endswith("score") else id_type for name in names]
