@@ -215,6 +215,17 @@ def log_loss_by_class(scored: DataFrame, spec: ModelSpec) -> DataFrame:
     return scored.rollup("label").agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("mean_loss"))
 
 
+def quality_by(scored: DataFrame, spec: ModelSpec, by: str) -> DataFrame:
+    """(by, n, auc, accuracy, log_loss) for each model or group of rows, all in one pass over ``scored``."""
+    loss = log_loss(F.col("probability"), positive_flag(spec).cast("double"))
+    counts = scored.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"),
+        F.avg(loss).alias("log_loss"),
+    )
+    return counts.join(exact_auc_by(scored, spec, [by]), by).select(by, "n", "auc", "accuracy", "log_loss")
+
+
 def threshold_sweep(scored: DataFrame, spec: ModelSpec, thresholds: list[float]) -> DataFrame:
     """Confusion counts, precision and recall at each threshold, all from one aggregate pass."""
     actual = F.col("label") == spec.positive
@@ -258,31 +269,45 @@ def calibration_bands(scored: DataFrame, spec: ModelSpec, bands: int = 10) -> Da
     )
 
 
+_RANK_BUCKETS = 1000  # of scores, at most
+
+
 def lift_table(scored: DataFrame, spec: ModelSpec, key: str, groups: int = 10) -> DataFrame:
     """Rows ranked by probability (descending, ties by key) cut into equal groups; lift and capture.
 
-    Ranks come from ``global_positions`` (distributed); only the per-group table, with ``groups``
-    rows, goes through an ordered window.
+    Rows are counted per bucket of scores first. A bucket that lies within one group belongs to it as a whole,
+    so only the few buckets that hold a border between groups are sorted, over many tasks.
     """
-    ranked = global_positions(
-        scored.select(key, "probability", positive_flag(spec).alias("_pos")),
-        [F.col("probability").desc(), F.col(key).asc()],
-        "_rank",
-    )
-    total = scored.agg(F.count(F.lit(1)).alias("n"), F.sum(positive_flag(spec)).alias("p")).first()
-    n_total, p_total = int(total["n"]), int(total["p"] or 0)
-    decile = (F.expr(f"((_rank - 1) * {int(groups)}) div {max(n_total, 1)}") + 1).cast("int")
-    per = ranked.groupBy(decile.alias("decile")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("_pos").alias("n_positive")
-    )
-    overall = p_total / n_total if n_total else None
-    w = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rate = F.col("n_positive") / F.col("n")
-    return per.select(
-        "decile",
-        "n",
-        "n_positive",
-        rate.alias("positive_rate"),
-        F.try_divide(rate, F.lit(overall)).alias("lift"),
-        F.try_divide(F.sum("n_positive").over(w).cast("double"), F.lit(p_total)).alias("cumulative_capture"),
-    )
+    buckets = quantile_bucketizer(scored, "probability", _RANK_BUCKETS, "_bucket")
+    rows = buckets.transform(scored.select(key, "probability", positive_flag(spec).alias("_pos")))
+    counts = rows.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n"), F.sum("_pos").alias("pos")).collect()
+    n_total, p_total = sum(r["n"] for r in counts), sum(r["pos"] for r in counts)
+    members, positives = [0] * groups, [0] * groups
+    mixed: list[float] = []
+    shift = F.lit(0)  # from the place among the sorted rows to the rank among all
+    before = sorted_before = 0
+    for r in sorted(counts, key=lambda r: -r["_bucket"]):
+        first, last = (rank * groups // n_total for rank in (before, before + r["n"] - 1))
+        if first == last:
+            members[first] += r["n"]
+            positives[first] += r["pos"]
+        else:
+            mixed.append(r["_bucket"])
+            shift = F.when(F.col("_bucket") == r["_bucket"], before - sorted_before).otherwise(shift)
+            sorted_before += r["n"]
+        before += r["n"]
+    if mixed:
+        order = [F.col("probability").desc(), F.col(key).asc()]
+        ranked = global_positions(rows.where(F.col("_bucket").isin(mixed)), order, "_place")
+        group = F.floor((F.col("_place") + shift - 1) * groups / n_total).cast("int")
+        for r in ranked.groupBy(group.alias("g")).agg(F.count(F.lit(1)).alias("n"), F.sum("_pos").alias("pos")).collect():
+            members[r["g"]] += r["n"]
+            positives[r["g"]] += r["pos"]
+    out, captured = [], 0
+    for i, (n, pos) in enumerate(zip(members, positives), 1):
+        captured += pos
+        if n:
+            lift = (pos / n) / (p_total / n_total) if p_total else None
+            out.append((i, n, pos, pos / n, lift, captured / p_total if p_total else None))
+    schema = "decile int, n long, n_positive long, positive_rate double, lift double, cumulative_capture double"
+    return scored.sparkSession.createDataFrame(out, schema)

@@ -25,7 +25,7 @@ from pyspark.ml.feature import IndexToString, OneHotEncoder, OneHotEncoderModel,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incomelens.operators.features import dictionaries, value_counts
+from incomelens.operators import features
 from incomelens.spec import ModelSpec
 
 _Y = "_y"
@@ -117,19 +117,22 @@ def _stages(spec: ModelSpec, dicts: dict[str, tuple[str, ...]]):
 def learn_dictionaries(training: DataFrame, spec: ModelSpec) -> tuple[dict[str, tuple[str, ...]], dict[str, int]]:
     """Category dictionaries and class counts, from one aggregate over the training rows."""
     columns = list(spec.categorical) + [spec.label]
-    rows = value_counts(training, columns).collect()
-    dicts = dictionaries(rows, list(spec.categorical))
+    rows = features.value_counts(training, columns).collect()
+    dicts = features.dictionaries(rows, list(spec.categorical))
     classes = {r["category"]: int(r["n"]) for r in rows if r["column_name"] == spec.label}
     return dicts, classes
 
 
-def fit(training: DataFrame, spec: ModelSpec) -> FittedModel:
+def fit(training: DataFrame, spec: ModelSpec, dictionaries: dict[str, tuple[str, ...]] | None = None) -> FittedModel:
     """Fit the model on complete training rows (no nulls in predictors, label or weight).
 
+    ``dictionaries`` come from the training rows unless they are given, as for a part of a larger table.
+
     Raises ``TrainingError`` unless both classes are present. A categorical column with a single
     value gets no indicator; scoring still accepts that value only.
     """
     dicts, classes = learn_dictionaries(training, spec)
+    dicts = dictionaries or dicts
     missing = [c for c in spec.classes if classes.get(c, 0) == 0]
     if missing:
         raise TrainingError(f"training rows lack class(es) {missing}; both {list(spec.classes)} are required")
@@ -227,6 +230,17 @@ def margin(model: FittedModel) -> Column:
     return functools.reduce(operator.add, terms)
 
 
+def effects(model: FittedModel, means: dict[str, float]) -> dict[str, Column]:
+    """For each predictor, how far a row's value moves the margin from where the slots' ``means`` put it.
+
+    A categorical predictor's effect covers all its indicators, so its dropped category has one, too.
+    """
+    terms: dict[str, list[Column]] = {c: [F.lit(0.0)] for c in model.spec.predictors}
+    for (name, value), (_, column, _), w in zip(feature_columns(model), model.slots(), model.coefficients):
+        terms[column].append((value - means[name]) * w)
+    return {column: functools.reduce(operator.add, own) for column, own in terms.items()}
+
+
 def probability(m: Column) -> Column:
     """The logistic function 1 / (1 + e^-m)."""
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-m))

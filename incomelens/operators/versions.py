@@ -6,7 +6,7 @@ holds a large share of the rows (a record re-sent many times) never lands whole
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from incomelens.functions.cleaning import canonical_column
@@ -21,36 +21,63 @@ def normalize_values(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.select(*[canonical_column(c).alias(c) for c in columns])
 
 
-def _ordered_row(columns: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in columns])
+def _version(columns: list[str], keep: list[str]) -> Column:
+    """The ``keep`` columns of a row and a hash of the others, which tells versions apart as well as they do."""
+    others = [c for c in columns if c not in keep]
+    return F.struct(*keep, F.xxhash64(*others, *[F.isnull(c) for c in others]).alias("_others")) if others else F.struct(*keep)
 
 
-def latest_versions(df: DataFrame, key: str, version_time: str, *, with_counts: bool = True) -> DataFrame:
+def _latest(version_time: str, version: Column) -> list[Column]:
+    """The greatest and the least of the rows at the latest time, which are equal if there is one version only."""
+    micros = F.unix_micros(F.col(version_time))
+    return [
+        F.max(F.struct(micros.alias("t"), version.alias("row"))).alias("_hi"),
+        F.min(F.struct((-micros).alias("t"), version.alias("row"))).alias("_lo"),
+    ]
+
+
+def latest_versions(
+    df: DataFrame, key: str, version_time: str, *, with_counts: bool = True, keep: list[str] | None = None
+) -> DataFrame:
     """One row per key: its latest version, the distinct row with the greatest ``version_time``.
 
     Exact repeats count as one version. A key whose latest rows still differ in some column is
-    ambiguous and left out. With ``with_counts``, adds ``n_rows`` (input rows of the key, repeats
-    included) and ``n_versions`` (distinct rows of the key).
+    ambiguous and left out. Returns the ``keep`` columns (default: all). With ``with_counts``, adds
+    ``n_rows`` (input rows of the key, repeats included) and ``n_versions`` (distinct rows of the key).
 
-    Plan: an aggregate over all columns collapses exact repeats (partial aggregation per task),
-    then one aggregate per key keeps, among the rows at the latest time, both the greatest and the
-    least full row. They are equal exactly when the latest version is unambiguous. No join, no
-    window and no per-key collection, so the result is independent of row order and partitioning.
+    Plan: one aggregate per key keeps, among the rows at the latest time, both the greatest and the
+    least row. They are equal exactly when the latest version is unambiguous. No join, no window and
+    no per-key collection, so the result is independent of row order and partitioning. Only the counts
+    need an aggregate over all columns before, which collapses exact repeats.
     """
     columns = list(df.columns)
-    micros = F.unix_micros(F.col(version_time))
-    versions = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = versions.groupBy(key).agg(
-        F.sum("_copies").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_versions"),
-        F.max(F.struct(micros.alias("t"), _ordered_row(columns).alias("row"))).alias("_hi"),
-        F.min(F.struct((-micros).alias("t"), _ordered_row(columns).alias("row"))).alias("_lo"),
-    )
-    latest = per_key.where(F.col("_hi.row").eqNullSafe(F.col("_lo.row")))
-    out = [F.col(f"_hi.row.{c}").alias(c) for c in columns]
+    keep = columns if keep is None else keep
+    counts = []
     if with_counts:
-        out += [F.col("n_rows"), F.col("n_versions")]
-    return latest.select(*out)
+        df = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+        counts = [F.sum("_copies").alias("n_rows"), F.count(F.lit(1)).alias("n_versions")]
+    per_key = df.groupBy(key).agg(*counts, *_latest(version_time, _version(columns, keep)))
+    latest = per_key.where(F.col("_hi.row").eqNullSafe(F.col("_lo.row")))
+    return latest.select(*[F.col(f"_hi.row.{c}").alias(c) for c in keep], *(["n_rows", "n_versions"] if with_counts else []))
+
+
+def versions_as_of(df: DataFrame, key: str, version_time: str, times: list[int], keep: list[str]) -> DataFrame:
+    """The latest version of each key before each of many points in time, from one pass.
+
+    ``times`` are ascending microseconds since 1970. Each returned row has the ``keep`` columns of a version,
+    and ``first`` and ``end``: it was the latest one before ``times[first]``, ``times[first + 1]`` and so on up
+    to, but not including, ``times[end]``. A key is ambiguous, as in ``latest_versions``, for the times before
+    which its latest rows differ, and has no row there.
+
+    Rows are first reduced to the latest per key between two neighbouring times, with partial aggregation. What
+    is left for the window is at most one row per key and time, however often a record was sent.
+    """
+    passed = F.size(F.filter(F.array(*map(F.lit, times)), lambda time: time <= F.unix_micros(F.col(version_time))))
+    per_time = df.withColumn("first", passed).groupBy(key, "first").agg(*_latest(version_time, _version(df.columns, keep)))
+    following = F.lead("first", 1, len(times)).over(Window.partitionBy(key).orderBy("first"))
+    known = per_time.withColumn("end", following).where(F.col("first") < F.col("end"))
+    known = known.where(F.col("_hi.row").eqNullSafe(F.col("_lo.row")))
+    return known.select(*[F.col(f"_hi.row.{c}").alias(c) for c in keep], "first", "end")
 
 
 def revision_history(df: DataFrame, key: str, version_time: str) -> DataFrame:

@@ -31,10 +31,12 @@ VERSION_TIME = "loaded_at"
 CONTEXT_COLUMNS = ("area_id",)
 
 
-def clean_current(records: DataFrame, spec: ModelSpec = CENSUS) -> DataFrame:
+def clean_current(
+    records: DataFrame, spec: ModelSpec = CENSUS, context: tuple[str, ...] = CONTEXT_COLUMNS
+) -> DataFrame:
     """Latest version per record with predictors and label cleaned; incomplete rows kept."""
-    latest = latest_versions(records, spec.key, VERSION_TIME, with_counts=False)
-    return normalize_values(latest.select(spec.key, *CONTEXT_COLUMNS, *spec.predictors, spec.label))
+    columns = [spec.key, *context, *spec.predictors, spec.label]
+    return normalize_values(latest_versions(records, spec.key, VERSION_TIME, with_counts=False, keep=columns))
 
 
 def clean_current_records(spark: SparkSession, folder: str, spec: ModelSpec = CENSUS) -> DataFrame:

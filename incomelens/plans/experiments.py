@@ -1,5 +1,5 @@
 """Model experiments: unknown-category bucket, held-out and cross-validated quality, penalty sweep,
-weighted fit, and a refit with corrected labels.
+weighted fit, further features, growing training data, and a refit with corrected labels.
 
 Splits are fixed by a function of the record key (``record_id % 5``), so every run, partitioning
 and scale gives the same folds. Each fit is a full distributed Spark ML fit; the loops here run
@@ -8,6 +8,7 @@ over the fixed, small list of folds or penalties, never over data.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,6 +19,9 @@ from incomelens.operators import model as mdl
 from incomelens.sources.locations import checkpoint
 from incomelens.plans.census import (
     CONTEXT_COLUMNS,
+    age_band,
+    clean_current_records,
+    complete_rows,
     fit_on,
     request_rows,
     slot_statistics,
@@ -124,8 +128,8 @@ def weighted_fit_by_fnlwgt(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def retrain_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit on T and on T with corrected labels; training metrics of both fits side by side."""
+def _with_corrections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """T, and T with corrected labels and a flag ``_changed`` on rows whose label is another now."""
     original = training_rows(spark, folder)
     corrections = corrected_labels(spark, folder).select(CENSUS.key, F.col("label").alias("_corrected"))
     joined = original.join(corrections, CENSUS.key, "left")
@@ -134,7 +138,12 @@ def retrain_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("_corrected", CENSUS.label).alias(CENSUS.label),
         (F.coalesce("_corrected", CENSUS.label) != F.col(CENSUS.label)).alias("_changed"),
     )
-    relabeled = checkpoint(relabeled.where(F.col(CENSUS.label).isNotNull()))
+    return original, checkpoint(relabeled.where(F.col(CENSUS.label).isNotNull()))
+
+
+def retrain_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit on T and on T with corrected labels; training metrics of both fits side by side."""
+    original, relabeled = _with_corrections(spark, folder)
     n_relabeled = relabeled.where("_changed").count()
     out = []
     for version, rows in (("original", original), ("corrected", relabeled.drop("_changed"))):
@@ -149,6 +158,96 @@ def retrain_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
+def decision_changes_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request's probability and class under the model and under one fitted on corrected labels.
+
+    A request that a model can't score has nulls there; ``changed`` tells whether the two classes differ.
+    """
+    original, relabeled = _with_corrections(spark, folder)
+    scores = request_rows(spark, folder)
+    for version, rows in (("original", original), ("corrected", relabeled)):
+        scores = mdl.score(mdl.fit(rows, CENSUS), scores)
+        scores = scores.withColumnsRenamed(
+            {"probability": f"{version}_probability", "predicted_label": f"{version}_label"}
+        ).drop("margin", "prediction", "status")
+    return scores.select(
+        "request_id",
+        "original_probability",
+        "corrected_probability",
+        "original_label",
+        "corrected_label",
+        (~F.col("original_label").eqNullSafe(F.col("corrected_label"))).alias("changed"),
+    )
+
+
+FEATURE_SETS = {
+    "base": (),
+    "age_band": ("age_band",),
+    "location": ("province", "urban"),
+    "all": ("age_band", "province", "urban"),
+}
+
+
+def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out quality of the model with age bands, with the person's location, with both and with neither.
+
+    All four are fitted on the same records with a known area and tested on the same others: those whose
+    categories, in any of the added columns too, occur in the training rows.
+    """
+    areas = F.broadcast(read_table(spark, folder, AREAS).select("area_id", "province", F.col("urban").cast("string")))
+    rows = complete_rows(clean_current_records(spark, folder), CENSUS)
+    rows = checkpoint(rows.join(areas, "area_id").withColumn("age_band", age_band()))
+    train, test = rows.where(_fold() != 0), rows.where(_fold() == 0)
+    models = {
+        name: mdl.fit(train, CENSUS.with_(categorical=CENSUS.categorical + added)) for name, added in FEATURE_SETS.items()
+    }
+    test = test.where(mdl.scorable(models["all"]))
+    scored = [mdl.score(m, test, [CENSUS.label]).withColumn("feature_set", F.lit(name)) for name, m in models.items()]
+    quality = ev.quality_by(functools.reduce(DataFrame.union, scored), CENSUS, "feature_set")
+    n_train = train.count()
+    sizes = [(name, len(model.feature_names), n_train) for name, model in models.items()]
+    sizes = spark.createDataFrame(sizes, "feature_set string, n_features int, n_train long")
+    return sizes.join(quality, "feature_set", "left").select(
+        *sizes.columns, F.coalesce("n", F.lit(0)).alias("n_test"), "auc", "accuracy", "log_loss"
+    )
+
+
+PARTS = (1, 2, 4, 8, 16, 32, 64)  # of 64
+
+
+def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality on known and unseen people of models fitted on growing parts of the training rows.
+
+    Every fit has the features of all training rows and the same test rows. A part without both classes has no
+    metrics.
+    """
+    rows = training_rows(spark, folder)
+    train, test = rows.where(_fold() != 0), rows.where(_fold() == 0)
+    dictionaries, _ = mdl.learn_dictionaries(train, CENSUS)
+    sizes, scored = [], []
+    for part in PARTS:
+        own = train.where(F.pmod(F.col(CENSUS.key), F.lit(5 * PARTS[-1])) < 5 * part)
+        sizes.append((part, own.count()))
+        try:
+            model = mdl.fit(own, CENSUS, dictionaries)
+        except mdl.TrainingError:
+            continue
+        for side, people in (("train", own), ("test", test)):
+            found = mdl.score(model, people, [CENSUS.label]).where(F.col("status") == "scored")
+            scored.append(found.withColumn("of", F.lit(f"{side} {part}")))
+    n_test = test.where(mdl.scorable(mdl.FittedModel(CENSUS, dictionaries, (), (), 0.0, None))).count()
+    result = spark.createDataFrame(sizes, "part int, n_train long").withColumn("n_test", F.lit(n_test).cast("long"))
+    if not scored:
+        names = ("train_auc", "test_auc", "train_log_loss", "test_log_loss")
+        return result.select("*", *[F.lit(None).cast("double").alias(c) for c in names])
+    quality = ev.quality_by(functools.reduce(DataFrame.union, scored), CENSUS, "of")
+    for side in ("train", "test"):
+        own = quality.select(
+            F.col("of").alias(f"{side}_of"), F.col("auc").alias(f"{side}_auc"), F.col("log_loss").alias(f"{side}_log_loss")
+        )
+        result = result.join(own, F.concat(F.lit(f"{side} "), "part") == F.col(f"{side}_of"), "left")
+    return result.select("part", "n_train", "n_test", "train_auc", "test_auc", "train_log_loss", "test_log_loss")
+
 
 def province_holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out quality per province: fit on records with record_id % 5 != 0, evaluate the rest.

@@ -173,9 +173,9 @@ def rows_with_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def current_clean_labeled(spark: SparkSession, folder: str) -> DataFrame:
     """Current versions, cleaned, with a usable label (other columns may be null)."""
-    latest = latest_versions(_census(spark, folder), CENSUS.key, "loaded_at", with_counts=False)
-    cleaned = latest.select(
-        CENSUS.key, "area_id", *[canonical_column(c).alias(c) for c in (*CENSUS.predictors, CENSUS.label)]
+    columns = [CENSUS.key, "area_id", *CENSUS.predictors, CENSUS.label]
+    cleaned = normalize_values(
+        latest_versions(_census(spark, folder), CENSUS.key, "loaded_at", with_counts=False, keep=columns)
     )
     return cleaned.where(F.col(CENSUS.label).isNotNull())
 
@@ -205,7 +205,7 @@ def approx_numeric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate distinct non-null values per column (exact below 1000)."""
+    """Approximate distinct non-null values per column."""
     return sampling.approx_distinct(_census(spark, folder))
 
 
@@ -216,9 +216,9 @@ def _clean_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 def corrected_labels(spark: SparkSession, folder: str) -> DataFrame:
     """(record_id, label, label_source, update_id): current records with corrections merged."""
-    records = latest_versions(_census(spark, folder), CENSUS.key, "loaded_at", with_counts=False).select(
-        CENSUS.key, canonical_column("label").alias("label")
-    )
+    records = latest_versions(
+        _census(spark, folder), CENSUS.key, "loaded_at", with_counts=False, keep=[CENSUS.key, "label"]
+    ).select(CENSUS.key, canonical_column("label").alias("label"))
     winners = winning_corrections(_clean_updates(spark, folder), CENSUS.key, "label", "updated_at", "update_id")
     return apply_corrections(records, winners, CENSUS.key, "label", "update_id")
 
@@ -251,9 +251,9 @@ def label_correction_audit(spark: SparkSession, folder: str) -> DataFrame:
     winners = winning_corrections(updates, CENSUS.key, "label", "updated_at", "update_id")
     census = _census(spark, folder)
     known = census.select(CENSUS.key).distinct().withColumn("_known", F.lit(True))
-    records = latest_versions(census, CENSUS.key, "loaded_at", with_counts=False).select(
-        CENSUS.key, canonical_column("label").alias("original_label")
-    )
+    records = latest_versions(
+        census, CENSUS.key, "loaded_at", with_counts=False, keep=[CENSUS.key, "label"]
+    ).select(CENSUS.key, canonical_column("label").alias("original_label"))
     out = named.join(winners, CENSUS.key, "left").join(records, CENSUS.key, "left").join(known, CENSUS.key, "left")
     return out.select(
         CENSUS.key,
