@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from incomelens.llm.batches import groups, text_slices
@@ -197,8 +197,10 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80)
         sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
     )
     keys = sets.where("keys is not null").select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").count().where("count > 1").select("key")
-    members = checkpoint(_with_centers(keys.join(shared, "key").distinct()))
+    # Most keys have one node. Counting them where they are sorted takes one shuffle of this largest table.
+    size = F.count("*").over(Window.partitionBy("key"))
+    shared = keys.withColumn("size", size).where("size > 1").select("key", "node")
+    members = checkpoint(_with_centers(shared.distinct()))
 
     def verified(pairs: DataFrame) -> DataFrame:
         return checkpoint(_verified(checkpoint(pairs), nodes, docs, width, percent))
