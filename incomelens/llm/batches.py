@@ -37,3 +37,13 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         rest = rest.slice(cuts[-1]) if len(cuts) else rest
     if rest is not None and rest.num_rows:
         yield rest
+
+
+def joined(values: pa.BinaryArray, lists: pa.ListArray) -> pa.BinaryArray:
+    """For each list of positions, the values there as one; null for null."""
+    taken = values.take(lists.flatten())
+    # The bytes taken lie one after the other, so the results only need their ends among them.
+    starts = np.frombuffer(taken.buffers()[1], np.int32)[: len(taken) + 1] if len(taken) else np.zeros(1, np.int32)
+    ends = np.cumsum(np.append(0, pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
+    buffers = [None, pa.array(starts[ends]).buffers()[1], taken.buffers()[2] or pa.py_buffer(b"")]
+    return pc.if_else(lists.is_valid(), pa.Array.from_buffers(pa.binary(), len(lists), buffers), None)

@@ -17,11 +17,10 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from incomelens.llm.batches import text_slices
+from incomelens.llm.batches import joined, text_slices
 
 #: How the vocabularies' texts were split into words.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -248,13 +247,7 @@ def decode_bytes(ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(arrays: pa.Array) -> pa.Array:
-        # The tokens' bytes lie one after the other, so the texts only need their ends among them.
-        tokens = _tokens(ranks).take(arrays.flatten())
-        starts = np.frombuffer(tokens.buffers()[1], np.int32)[: len(tokens) + 1] if len(tokens) else np.zeros(1, np.int32)
-        ends = np.cumsum([0, *pa.compute.fill_null(pa.compute.list_value_length(arrays), 0).to_pylist()])
-        buffers = [pa.array(starts[ends]).buffers()[1], tokens.buffers()[2] or pa.py_buffer(b"")]
-        texts = pa.Array.from_buffers(pa.binary(), len(arrays), [None, *buffers])
-        return pa.compute.if_else(arrays.is_valid(), texts, None)
+        return joined(_tokens(ranks), arrays)
 
     return decode(ids)
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from incomelens.llm.batches import text_slices
+from incomelens.llm.batches import joined, text_slices
 
 SPACE = "▁"
 _UNIT = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -215,9 +215,18 @@ class PieceCodec:
         units = {unit: b"".join([known[part] for part in own]) for unit, own in parts.items()}
         return [b"".join(map(units.__getitem__, own)) for own in split]
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of ids. Bytes that are no UTF-8 become replacement characters."""
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+@cache
+def _piece_bytes(model: bytes) -> pa.BinaryArray:
+    """What each id stands for, in UTF-8; nothing for control ids."""
+    from sentencepiece import SentencePieceProcessor
+
+    source, found = SentencePieceProcessor(model_proto=model), []
+    for i in range(source.get_piece_size()):
+        piece = source.id_to_piece(i)
+        hidden = source.is_control(i) or source.is_unknown(i) or source.is_unused(i)
+        found.append(bytes([int(piece[1:-1], 16)]) if source.is_byte(i) else b"" if hidden else piece.replace(SPACE, " ").encode())
+    return pa.array(found, pa.binary())
 
 
 @cache
@@ -246,11 +255,11 @@ def encode_pieces(text: Column, model: bytes) -> Column:
 
 
 def decode_pieces(ids: Column, model: bytes) -> Column:
-    """The text of each array of ids; null for null."""
+    """The text of each array of ids; null for null. Bytes that are no UTF-8 become replacement characters."""
 
     @F.arrow_udf("string")
     def decode(arrays: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        return pa.array([codec.decode(a.values.to_numpy().tolist()) if a.is_valid else None for a in arrays], pa.string())
+        texts = joined(_piece_bytes(model), arrays).to_pylist()
+        return pa.array([None if text is None else text.decode("utf-8", "replace")[1:] for text in texts], pa.string())
 
     return decode(ids)
