@@ -77,6 +77,7 @@ def class_counts_result(spark: SparkSession, target: str) -> DataFrame:
 
 LATE_AFTER_SECONDS = 2 * 3600
 CHANNELS = ("api", "batch", "form")
+_EARLINESS = "_earliness"  # greater for earlier deliveries
 _CORRECTION_ORDER = ["updated_at", "update_id"]
 
 
@@ -170,21 +171,25 @@ def score_stream(
     *,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Score each request with the model and upsert it by request_id, however late it arrives."""
+    """Score each request with the model and upsert it by request_id, however late it arrives.
+
+    Of repeated deliveries, the one received first stays.
+    """
     scored = mdl.score(model, _clean_predictors(stream, model))
     request_date = utc_date(F.col("requested_at")).alias("request_date")
-    out = scored.select(REQUEST_KEY, "received_at", request_date, "probability", "predicted_label", "status")
+    earliness = F.negative(F.unix_micros("received_at")).alias(_EARLINESS)
+    out = scored.select(REQUEST_KEY, "received_at", request_date, "probability", "predicted_label", "status", earliness)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge.upsert(batch, target, batch_id, [REQUEST_KEY], ["received_at"])
+        merge.upsert(batch, target, batch_id, [REQUEST_KEY], [_EARLINESS])
 
     writer = out.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
 def scored_requests_result(spark: SparkSession, target: str) -> DataFrame:
-    """Every distinct request scored so far."""
-    return merge.read_table(spark, target, [REQUEST_KEY], ["received_at"])
+    """Every distinct request scored so far, with the time of its first delivery."""
+    return merge.read_table(spark, target, [REQUEST_KEY], [_EARLINESS]).drop(_EARLINESS)
 
 
 def daily_prediction_result(spark: SparkSession, target: str) -> DataFrame:

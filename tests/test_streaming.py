@@ -16,12 +16,15 @@ def test_requests_are_scored_however_late_they_land(spark, scratch):
     requests = people(spark).drop("label").withColumn("request_id", F.col("record_id"))
     requests = requests.withColumns({"requested_at": at, "received_at": at})
     landing, target = f"{scratch}/landing", f"{scratch}/scored"
-    for part in (F.col("request_id") >= 100, F.col("request_id") < 120):  # the earlier ones land last, some again
-        requests.where(part).write.mode("append").parquet(landing)
+    again = requests.withColumn("received_at", F.expr("received_at + INTERVAL 1 DAY"))
+    for part in (requests.where("request_id >= 100"), again.where("request_id < 120")):  # the earlier ones land last, some again
+        part.write.mode("append").parquet(landing)
         stream = jobs.parquet_stream(spark, landing, requests.schema)
         jobs.score_stream(stream, model, target, f"{scratch}/checkpoint").awaitTermination()
     found = jobs.scored_requests_result(spark, target)
     assert sorted(row.request_id for row in found.collect()) == list(range(200))
+    first = found.join(requests.select("request_id", "received_at"), ["request_id", "received_at"])
+    assert sorted(row.request_id for row in first.collect()) == list(range(100, 200))  # not replaced by the later delivery
     assert jobs.daily_prediction_result(spark, target).agg(F.sum("n")).first()[0] == 200
 
 
