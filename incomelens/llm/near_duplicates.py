@@ -1,7 +1,8 @@
 """Group documents whose sets of word sequences overlap, by a join on parity sketches.
 
-Documents with equal sets are one node. Nodes that share a sketch key form a bucket, and all work on pairs
-happens within buckets, in two steps that lose no link and never list the pairs of a large group:
+Documents with equal sets are one node. Nodes that share a sketch key form a bucket; copies share many keys,
+and buckets of the same nodes are one. All work on pairs happens within buckets, in two steps that lose no
+link and never list the pairs of a large group:
 
 1. Every node is compared with the center of each of its buckets: the node that meets most others in all
    of its buckets, as the source of many edited copies does. This links most members of a group.
@@ -11,7 +12,8 @@ happens within buckets, in two steps that lose no link and never list the pairs
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ from incomelens.sources.locations import checkpoint
 
 _BLOCK = 1000  # nodes of a bucket that are compared with as many others in one task
 _COMMON_SAMPLE, _COMMON_SHARE = 20_000, 2000  # texts looked at; sequences in one of so many are common
+_HOT_SHARE = 500  # keys that one of so many texts has are spread over tasks
+_SPREAD = 256  # tasks for one such key
+_HELD = 100_000  # nodes of a bucket that a task holds to see whether another has the same nodes
 
 
 def _node(elements: np.ndarray) -> int:
@@ -33,18 +38,18 @@ def _node(elements: np.ndarray) -> int:
     return int(mix(elements ^ np.uint64(len(elements))).sum(dtype=np.uint64).astype(np.int64))
 
 
-def _common_sequences(texts: DataFrame, width: int) -> np.ndarray:
-    """Hashes of sequences that many texts have, from a sample of bounded size.
+def _frequent(texts: DataFrame, elements_of: Callable[[pa.Array], list[np.ndarray]], one_in: int) -> np.ndarray:
+    """What at least one of ``one_in`` texts has, in order, from a sample of bounded size.
 
-    They only help to keep unrelated documents apart; which ones are found does not change the result.
+    ``elements_of`` gives the distinct 64-bit hashes of each text.
     """
     share = min(1.0, _COMMON_SAMPLE / max(texts.count(), 1))
-    least = max(5, _COMMON_SAMPLE // _COMMON_SHARE)
+    least = max(5, _COMMON_SAMPLE // one_in)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, 0):
-                found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(part.column(0), width)])
+                found = np.concatenate([np.zeros(0, np.uint64), *elements_of(part.column(0))])
                 values, counts = np.unique(found, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["h", "n"])
 
@@ -53,15 +58,14 @@ def _common_sequences(texts: DataFrame, width: int) -> np.ndarray:
     return np.sort(rows["h"].to_numpy().view(np.uint64))
 
 
-def _sketched(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, n, node`` of every document; the first of a node in a task also has ``sketch`` and ``keys``."""
-    common = _common_sequences(docs.select("text"), width)
+def _sketched(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, n, node`` of every document; the first of a node in a task also has its ``sketch``."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for part in text_slices(batch, 1):
-                sizes, nodes, sketches, keys = [], [], [], []
+                sizes, nodes, sketches = [], [], []
                 for elements in shingle_sets(part.column(1), width):
                     node = _node(elements) if len(elements) else None
                     fresh = node is not None and node not in seen
@@ -69,20 +73,70 @@ def _sketched(docs: DataFrame, width: int, percent: int) -> DataFrame:
                     sizes.append(len(elements))
                     nodes.append(node)
                     sketches.append(folded_sketch(elements) if fresh else None)
-                    keys.append(np.unique(sketch_keys(elements, percent, common)).view(np.int64) if fresh else None)
-                columns = [
-                    part.column(0),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(nodes, pa.int64()),
-                    pa.array(sketches, pa.binary()),
-                    pa.array(keys, pa.list_(pa.int64())),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "node", "sketch", "keys"])
+                columns = [part.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())]
+                columns.append(pa.array(sketches, pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "node", "sketch"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        sketch, f"doc_id {kind}, n long, node long, sketch binary, keys array<long>"
-    )
+    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, n long, node long, sketch binary")
+
+
+def _buckets(texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``key, node`` for the nodes of every bucket, which has at least two.
+
+    The sketch keys of all texts are shuffled once. Most belong to one node and end there. A key that very
+    many texts have is known from a sample; its nodes are dealt to several tasks.
+    """
+    # Common sequences only help to keep unrelated texts apart: which ones are found does not change the result.
+    common = _frequent(texts, lambda part: shingle_sets(part, width), _COMMON_SHARE)
+
+    def keys_of(elements: np.ndarray) -> np.ndarray:
+        return np.unique(sketch_keys(elements, percent, common)) if len(elements) else elements
+
+    hot = _frequent(texts, lambda part: [keys_of(own) for own in shingle_sets(part, width)], _HOT_SHARE).view(np.int64)
+
+    def list_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for part in text_slices(batch, 0):
+                sets = {_node(own): own for own in shingle_sets(part.column(0), width) if len(own)}
+                fresh = [node for node in sets if node not in seen]
+                seen.update(fresh)
+                keys = [keys_of(sets[node]).view(np.int64) for node in fresh]
+                nodes = np.repeat(np.array(fresh, np.int64), [len(own) for own in keys])
+                keys = np.concatenate([np.zeros(0, np.int64), *keys])
+                task = np.where(np.isin(keys, hot), nodes % _SPREAD, 0).astype(np.int16)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (keys, nodes, task))], names=["key", "node", "task"])
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = hot  # keys that name their bucket, as no task sees all its nodes at once
+        keys = nodes = np.zeros(0, np.int64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                keys = np.concatenate((keys, batch.column(0).to_numpy()))
+                nodes = np.concatenate((nodes, batch.column(1).to_numpy()))
+            if not len(keys):
+                continue
+            fresh = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))
+            keys, nodes = keys[fresh], nodes[fresh]
+            starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+            end = len(keys)
+            if batch is not None:  # the last key may go on
+                if end - starts[-1] > _HELD:
+                    whole = np.append(whole, keys[-1])
+                else:
+                    end, starts = starts[-1], starts[:-1]
+            if len(starts):
+                sizes = np.diff(starts, append=end)
+                named = np.isin(keys[starts], whole)
+                same = mix(np.add.reduceat(mix(nodes[:end].view(np.uint64)), starts) + sizes.astype(np.uint64))
+                names = np.repeat(np.where(named, keys[starts], same.view(np.int64)), sizes)
+                kept = np.repeat(named | (sizes > 1), sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(names[kept]), pa.array(nodes[:end][kept])], names=["key", "node"])
+            keys, nodes = keys[end:], nodes[end:]
+
+    dealt = texts.mapInArrow(list_keys, "key long, node long, task short").repartition("key", "task")
+    return dealt.select("key", "node").sortWithinPartitions("key", "node").mapInArrow(share, "key long, node long").distinct()
 
 
 def _words(sketches: pa.Array) -> np.ndarray:
@@ -108,7 +162,7 @@ def _possible(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose sets overlap by ``percent``, from the texts of one document of each node."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes, "node")
-    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id").select("text")
+    texts = docs.join(wanted.select("doc_id").distinct(), "doc_id").union(docs.where("doc_id is null")).select("text")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,7 +180,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, p
             found.append(100 * shared >= percent * (len(a) + len(b) - shared))
         return pa.array(found, pa.bool_())
 
-    sets = checkpoint(texts.mapInArrow(collect, "node long, elements binary").dropDuplicates(["node"]))
+    found = texts.mapInArrow(collect, "node long, elements binary").join(wanted.select("node"), "node", "left_semi")
+    sets = checkpoint(found.dropDuplicates(["node"]))
     joined = pairs
     for side in ("a", "b"):
         own = sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("node", "elements")])
@@ -191,14 +246,12 @@ def near_duplicate_groups(docs: DataFrame, *, width: int = 5, percent: int = 80)
     ``doc_id`` take part, but never name a group. Other columns are ignored. No documents give no rows.
     """
     docs = docs.select("doc_id", "text")
-    sketched = checkpoint(_sketched(docs, width, percent))
+    sketched = checkpoint(_sketched(docs, width))
     sets = sketched.where("node is not null")
     nodes = checkpoint(
         sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.max("sketch").alias("sketch"))
     )
-    keys = sets.where("keys is not null").select("node", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").count().where("count > 1").select("key")
-    members = checkpoint(_with_centers(keys.join(shared, "key").distinct()))
+    members = checkpoint(_with_centers(_buckets(docs.select("text"), width, percent)))
 
     def verified(pairs: DataFrame) -> DataFrame:
         return checkpoint(_verified(checkpoint(pairs), nodes, docs, width, percent))

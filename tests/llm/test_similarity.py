@@ -6,7 +6,7 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 
-from incomelens.llm import maxent_lm
+from incomelens.llm import maxent_lm, near_duplicates
 from incomelens.llm.components import connected_components
 from incomelens.llm.near_duplicates import near_duplicate_groups
 from incomelens.llm.nearest_vectors import nearest_vectors
@@ -83,6 +83,29 @@ def test_groups_of_odd_rows(odd_docs, no_docs):
     assert near_duplicate_groups(no_docs).count() == 0
 
 
+def test_texts_without_id_connect_others(spark):
+    draw = random.Random(8)
+    first = sentence(draw, 100).split()
+    middle = [*first[:-8], *sentence(draw, 8).split()]
+    last = [*sentence(draw, 8).split(), *middle[8:]]
+    docs = [(7, " ".join(first)), (None, " ".join(middle)), (9, " ".join(last))]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert {row.doc_id: row.component_id for row in near_duplicate_groups(table).collect()} == {7: 7, None: 7, 9: 7}
+    alone = near_duplicate_groups(table.where("doc_id is not null")).collect()
+    assert {row.doc_id: row.component_id for row in alone} == {7: 7, 9: 9}
+
+
+def test_nodes_of_very_frequent_keys_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_HELD", 20)
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 16)
+    draw = random.Random(9)
+    base = sentence(draw, 200).split()
+    docs = [(i, " ".join([*base[:i], f"edit{i}", *base[i + 1 :]])) for i in range(150)]
+    docs += [(200 + i, sentence(draw, 30)) for i in range(50)]
+    found = near_duplicate_groups(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    assert {row.doc_id: row.component_id for row in found} == {i: 0 if i < 200 else i for i, _ in docs}
+
+
 def test_components_of_a_long_chain(spark):
     order = list(range(200))
     random.Random(1).shuffle(order)
