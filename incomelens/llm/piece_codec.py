@@ -79,7 +79,7 @@ class PieceCodec:
         self._learn_merges()
         #: Characters that are never next to each other in a piece never merge, so a word can be split there.
         self.neighbours = {pair for piece in self.ids for pair in pairwise(piece)}
-        #: Parts of recent texts, and those of texts before them: what stays in use is never learned again.
+        #: Words of recent texts and their parts, and those of texts before: what stays in use is not learned again.
         self.parts_known: dict[str, bytes] = {}
         self.parts_before: dict[str, bytes] = {}
 
@@ -140,8 +140,8 @@ class PieceCodec:
             rows, one, other, next_one, next_other = (x[going] for x in (rows, one, other, next_one, next_other))
         return fine
 
-    def _cut(self, words: list[str]) -> list[list[int]]:
-        """The pieces of words of one length; ``unknown`` for characters that are none."""
+    def _cut(self, words: list[str]) -> list[bytes]:
+        """The ids of words of one length."""
         n, m = len(words[0]), len(words)
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), "<u4").reshape(m, n)
         sums = np.zeros((m, n + 1), np.uint64)
@@ -161,32 +161,36 @@ class PieceCodec:
             fits = free.copy()
             fits[~free] = self.fits(before[~free], piece[~free])
             last[row[fits], end], back[row[fits], end] = piece[fits], length[fits]
-        cuts = [[] for _ in words]
-        at, rows = np.full(m, n), np.arange(m)
+        # The pointers lead from the end of a word to its start, so its row is filled from the right.
+        ids = np.zeros((m, n), "<i4")
+        at, rows, place = np.full(m, n), np.arange(m), n
+        starts = np.zeros(m, np.int64)
         while len(rows):
-            for row, piece in zip(rows.tolist(), last[rows, at].tolist()):
-                cuts[row].append(piece)
+            place -= 1
+            ids[rows, place], starts[rows] = last[rows, at], place
             at = at - back[rows, at]
             rows, at = rows[at > 0], at[at > 0]
-        return [cut[::-1] for cut in cuts]
+        data, ends = ids.tobytes(), range(4 * n, 4 * n * m + 1, 4 * n)
+        cuts = [data[start:end] for start, end in zip((4 * (starts + n * np.arange(m))).tolist(), ends)]
+        for row in np.flatnonzero((ids == self.unknown).any(1)).tolist():
+            cuts[row] = self._id_bytes(words[row], ids[row, starts[row] :].tolist())
+        return cuts
 
     def _id_bytes(self, unit: str, cut: list[int]) -> bytes:
-        """Ids as little-endian bytes, with the UTF-8 bytes of unknown characters as pieces of their own."""
-        if self.unknown in cut:
-            ids, at = [], 0
-            for piece in cut:
-                if piece == self.unknown:
-                    ids += [self.byte_ids[byte] for byte in unit[at].encode("utf-8", "replace")]
-                    at += 1
-                else:
-                    ids.append(piece)
-                    at += len(self.bytes_of[piece].decode())
-            cut = ids
-        return np.array(cut, "<i4").tobytes()
+        """Ids as little-endian bytes, with the UTF-8 bytes of ``unknown`` characters as pieces of their own."""
+        ids, at = [], 0
+        for piece in cut:
+            if piece == self.unknown:
+                ids += [self.byte_ids[byte] for byte in unit[at].encode("utf-8", "replace")]
+                at += 1
+            else:
+                ids.append(piece)
+                at += len(self.bytes_of[piece].decode())
+        return np.array(ids, "<i4").tobytes()
 
     def _split(self, unit: str) -> tuple[str, ...]:
         """Letters apart from the marks after them, if they cannot merge."""
-        match = _LETTERS_AND_MARKS.fullmatch(unit)
+        match = None if unit[-1].isalnum() else _LETTERS_AND_MARKS.fullmatch(unit)
         return match.groups() if match and (match[1][-1], match[2][0]) not in self.neighbours else (unit,)
 
     def _learn_parts(self, parts: set[str]) -> None:
@@ -200,20 +204,24 @@ class PieceCodec:
         for same in by_length.values():
             for at in range(0, len(same), 8192):
                 chosen = same[at : at + 8192]
-                self.parts_known.update((part, self._id_bytes(part, cut)) for part, cut in zip(chosen, self._cut(chosen)))
+                self.parts_known.update(zip(chosen, self._cut(chosen)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers. Spaces belong to the word after them."""
         split = [_UNIT.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         if len(self.parts_known) > _KEPT_PARTS:
             self.parts_known, self.parts_before = {}, self.parts_known
-        parts = {unit: self._split(unit) for unit in set().union(*split)}
-        known, before = self.parts_known, self.parts_before
-        missing = {part for own in parts.values() for part in own}.difference(known)
-        known.update((part, before[part]) for part in missing.intersection(before))
-        self._learn_parts(missing.difference(before))
-        units = {unit: b"".join([known[part] for part in own]) for unit, own in parts.items()}
-        return [b"".join(map(units.__getitem__, own)) for own in split]
+        known = self.parts_known
+
+        def missing(wanted: set[str]) -> set[str]:
+            fresh = wanted.difference(known)
+            known.update((part, self.parts_before[part]) for part in fresh.intersection(self.parts_before))
+            return fresh.difference(self.parts_before)
+
+        parts = {unit: self._split(unit) for unit in missing(set().union(*split))}
+        self._learn_parts(missing({part for own in parts.values() for part in own}))
+        known.update((unit, b"".join([known[part] for part in own])) for unit, own in parts.items() if len(own) > 1)
+        return [b"".join(map(known.__getitem__, own)) for own in split]
 
 
 @cache
