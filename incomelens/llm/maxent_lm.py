@@ -1,38 +1,39 @@
 """Score texts by a hashed maximum-entropy language model.
 
-The probability of the next word is that of its class times that of the word within the class. Both are
-softmax models over weights of features of the words before: the last three, each at its distance, and the
-last two together. Features share a table of limited size by hashing. The most frequent words have places in
-the classes; all others form one more class, in which a word's share comes from its count.
-
-Words are counted over all training texts. The weights start at zero, where the model equals the counts, and
-are trained on all training texts in a few rounds: every task takes gradient steps on its own part, and the
-steps of all tasks are averaged between rounds.
+Words stand in classes within classes: the words, most frequent first, are cut in two parts of about equal
+count, each part again, and so on down to single words. The probability of a word is the product of the choices
+that lead to it, each a softmax over two classes. Its weights belong to features of the words before: the last
+word, the one before that, and both together. Weights are found by a hash of feature and choice, in a table that
+grows with the number of repeated words.
+
+Words are counted over all training texts. The weights start at zero, where the model equals the counts. For each
+step, all tasks add up the gradient over all training texts. So the scores depend neither on how the texts are
+split over tasks nor on their order.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from incomelens.llm.batches import groups, text_slices
+from incomelens.llm.batches import text_slices
 from incomelens.llm.words import mix, word_hashes
 from incomelens.sources.locations import checkpoint
 
 END = np.uint64(1)  # the token after the last word
-_CLASSES = _PER_CLASS = 32
-_KNOWN = 200_000  # most frequent words sent to every task; the counts of others are joined
-_CONTEXT_WORDS = 2048  # words told apart in features
-_CLASS_ROWS, _WORD_ROWS = 1 << 14, 1 << 15  # of the tables of weights
-_BLOCK_ROWS = 512
-_STEP, _BATCH = 0.2, 4096
-_NEVER = -1e4  # logarithm for places without a word
+_KNOWN = 1 << 18  # most frequent words sent to every task; the others form one class, and their counts are joined
+_PER_WORD = 8  # weights for each word that training texts repeat
+_LEAST_WEIGHTS, _MOST_WEIGHTS = 1 << 16, 1 << 24  # the most take 64 MB in a task, and their gradient 256 MB
+_BLOCK = 1 << 12  # weights whose gradient is added up in one row
+_BATCH = 1 << 13
+_PRIOR = 4.0  # how often a feature has to be seen to count as much as the model so far
+_PACK = float(1 << 26)
 
 
 @dataclass(frozen=True)
@@ -44,29 +45,45 @@ class WordModel:
     count: np.ndarray
     tokens: int
     distinct: int
-    class_weights: np.ndarray
-    word_weights: np.ndarray
-
-    @property
-    def placed(self) -> int:
-        """How many words have places in classes."""
-        return min(len(self.words), _CLASSES * _PER_CLASS)
-
-    def start(self) -> tuple[np.ndarray, np.ndarray]:
-        """Logarithms of the counts of classes, and of words within them."""
-        counts = np.zeros(_CLASSES * _PER_CLASS)
-        counts[self.rank[self.rank < self.placed]] = self.count[self.rank < self.placed]
-        others = self.tokens - counts.sum() + 0.1 * (self.distinct - self.placed + 1)
-        logs = lambda values: np.log(np.maximum(values, 1e-300)).clip(_NEVER).astype(np.float32)
-        by_class = counts.reshape(_CLASSES, _PER_CLASS)
-        within = np.where(by_class > 0, logs(by_class), np.float32(_NEVER))
-        classes = np.append(by_class.sum(1), others)
-        return np.where(classes > 0, logs(classes), np.float32(_NEVER)), within
+    weights: np.ndarray
 
     def other_total(self) -> float:
-        """What shares within the class of all other words are taken of."""
-        placed = self.count[self.rank < self.placed].sum()
-        return float(self.tokens - placed + 0.1 * (self.distinct - self.placed + 1))
+        """The count of all words that are not known, smoothed; their shares are taken of it."""
+        return float(self.tokens - self.count.sum() + 0.1 * (self.distinct - len(self.words) + 1))
+
+    @cached_property
+    def choices(self) -> tuple[np.ndarray, ...]:
+        """The tree of classes: for each choice the two next ones, its score by counts and a hash; choices of each word.
+
+        A choice is named by the rank at which it cuts a class in two; 0 stands for a single word. The class of
+        all other words comes after the known ones.
+        """
+        n = len(self.words)
+        counts = np.empty(n + 1)
+        counts[self.rank], counts[n] = self.count, self.other_total()
+        total = np.append(0, np.cumsum(counts))
+
+        def cut(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+            middle = np.searchsorted(total, (total[low] + total[high]) / 2)
+            return np.where(high - low > 1, np.clip(middle, low + 1, high - 1), 0)
+
+        after, score = np.zeros((n + 1, 2), np.int64), np.zeros(n + 1, np.float32)
+        depth, hashes = np.zeros(n + 1, np.int8), np.zeros(n + 1, np.uint64)
+        low, high, level = np.zeros(1, np.int64), np.full(1, n + 1), 0
+        after[0, 0] = cut(low, high)[0]  # where every word starts
+        group, inside = low.astype(np.uint64), np.ones(1, np.uint64)
+        while len(low):
+            single = high - low == 1
+            depth[low[single]] = level
+            low, high, group, inside = (values[~single] for values in (low, high, group, inside))
+            at = cut(low, high)
+            if level % 4 == 0:  # the next four levels share a group of 16 neighbouring weights
+                group, inside = mix(at.astype(np.uint64)), np.ones(len(at), np.uint64)
+            score[at] = np.log(total[high] - total[at]) - np.log(total[at] - total[low])
+            after[at, 0], after[at, 1], hashes[at] = cut(low, at), cut(at, high), group ^ inside
+            low, high, group = np.concatenate([low, at]), np.concatenate([at, high]), np.tile(group, 2)
+            inside, level = np.concatenate([2 * inside, 2 * inside + 1]), level + 1
+        return after.ravel(), score, hashes.view(np.int64), depth
 
 
 def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,88 +93,96 @@ def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.repeat(np.arange(len(texts)), np.diff(ends, prepend=0) + 1)
 
 
-def _ranks(model: WordModel, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Place of each token in ``model.words``, and its rank; the number of words for both if it is not known."""
+def _places(model: WordModel, tokens: np.ndarray) -> np.ndarray:
+    """Place of each token in ``model.words``; the number of words if it is not known."""
     n = len(model.words)
     at = np.searchsorted(model.words, tokens)
     at[at == n] = 0
-    at = np.where(model.words[at] == tokens, at, n) if n else np.zeros(len(tokens), np.int64)
-    return at, np.append(model.rank, n)[at]
+    return np.where(model.words[at] == tokens, at, n) if n else np.zeros(len(tokens), np.int64)
 
 
-def _features(rank: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Numbers of the features before each token, one column for each kind."""
-    context = np.minimum(rank, _CONTEXT_WORDS).astype(np.uint64)
-    before = []
-    for distance in (1, 2, 3):
-        own = np.full(len(rank), _CONTEXT_WORDS + 1, np.uint64)  # before the start
+def _features(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Hashes of the features before each token, one row for each kind."""
+    before = np.zeros((3, len(tokens)), np.uint64)  # 0 is before the start
+    for distance in (1, 2):
         same = text[distance:] == text[:-distance]
-        own[distance:][same] = context[:-distance][same]
-        before.append(own)
-    pair = before[0] * np.uint64(4096) + before[1]
-    return np.stack([*before, pair], 1) * np.uint64(4) + np.arange(4, dtype=np.uint64)
-
-
-def _softmax(scores: np.ndarray) -> np.ndarray:
-    scores = np.exp(scores - scores.max(1, keepdims=True))
-    return scores / scores.sum(1, keepdims=True)
-
-
-def _forward(start: np.ndarray, weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    scores = start + weights[rows[:, 0]]
-    for column in rows.T[1:]:
-        scores += weights[column]
-    return _softmax(scores)
-
-
-def _parts(features: np.ndarray, rank: np.ndarray, placed: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For batches of tokens: rows and class of all, then positions, rows, class and place of words in classes."""
-    class_of = np.where(rank < placed, rank // _PER_CLASS, _CLASSES)
-    for at in range(0, len(rank), _BATCH):
-        part, own = features[at : at + _BATCH], class_of[at : at + _BATCH]
-        rows = (mix(part) % np.uint64(_CLASS_ROWS)).astype(np.int64)
-        inside = np.flatnonzero(own < _CLASSES)
-        named = part[inside, :3] * np.uint64(64) + own[inside, None].astype(np.uint64) + np.uint64(1 << 40)
-        yield at, rows, own, inside, (mix(named) % np.uint64(_WORD_ROWS)).astype(np.int64), rank[at + inside] % _PER_CLASS
-
-
-def log_probabilities(model: WordModel, rank: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Natural logarithm for each token; without the share within the class for words that have no place."""
-    classes, within = model.start()
-    found = np.empty(len(rank))
-    for at, rows, own, inside, word_rows, place in _parts(_features(rank, text), rank, model.placed):
-        chance = _forward(classes, model.class_weights, rows)
-        logs = np.log(np.maximum(chance[np.arange(len(own)), own], 1e-30)).astype(float)
-        if len(inside):
-            chance = _forward(within[own[inside]], model.word_weights, word_rows)
-            logs[inside] += np.log(np.maximum(chance[np.arange(len(inside)), place], 1e-30))
-        found[at : at + len(own)] = logs
+        before[distance - 1, distance:] = np.where(same, tokens[:-distance], 0)
+    before[2] = before[0] * np.uint64(0x9E3779B97F4A7C15) + before[1]
+    return mix(before + np.arange(1, 4, dtype=np.uint64)[:, None]).view(np.int64)
+
+
+def _walk(model: WordModel, tokens: np.ndarray, text: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Follow all tokens through the classes: tokens, places of their weights, choice, and whether it was the second."""
+    after, _, hashes, depth = model.choices
+    features, ranks = _features(tokens, text), np.append(model.rank, len(model.words))[place]
+    mask = len(model.weights) - 1
+    for start in range(0, len(tokens), _BATCH):
+        rank = ranks[start : start + _BATCH]
+        steps = depth[rank]
+        order = np.argsort(-steps, kind="stable")  # those with the longest way first, so that the others end the batch
+        token, rank, own = order + start, rank[order], features[:, start : start + _BATCH][:, order]
+        at = np.full(len(rank), after[0])
+        for left in len(rank) - np.cumsum(np.bincount(steps))[:-1]:
+            token, at, rank, own = token[:left], at[:left], rank[:left], own[:, :left]
+            slots = (own ^ hashes.take(at)) & mask
+            side = rank >= at
+            yield token, slots, at, side
+            at = after.take(2 * at + side)
+
+
+def log_probabilities(model: WordModel, tokens: np.ndarray, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Natural logarithm for each token; that of their common class for words that are not known."""
+    found = np.zeros(len(tokens))
+    by_counts = model.choices[1]
+    for token, slots, at, second in _walk(model, tokens, text, place):
+        score = by_counts.take(at) + model.weights.take(slots).sum(0)
+        found[token] -= np.log1p(np.exp(np.minimum(np.where(second, -score, score), 60)))
     return found
 
 
-def _descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, error: np.ndarray) -> None:
-    """One gradient step for the rows of each feature, shorter for rows that have moved much."""
-    for column in rows.T:
-        order = np.argsort(column, kind="stable")
-        own = column[order]
-        first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-        slope = np.add.reduceat(error[order], first, axis=0)
-        own = own[first]
-        squares[own] += (slope * slope).mean(1)
-        weights[own] -= _STEP * slope / np.sqrt(squares[own] + 1)[:, None]
-
-
-def _learn(model: WordModel, squares: tuple[np.ndarray, np.ndarray], rank: np.ndarray, text: np.ndarray) -> None:
-    """Take gradient steps on the weights of ``model``, in place."""
-    classes, within = model.start()
-    for _, rows, own, inside, word_rows, place in _parts(_features(rank, text), rank, model.placed):
-        error = _forward(classes, model.class_weights, rows)
-        error[np.arange(len(own)), own] -= 1
-        _descend(model.class_weights, squares[0], rows, error)
-        if len(inside):
-            error = _forward(within[own[inside]], model.word_weights, word_rows)
-            error[np.arange(len(inside)), place] -= 1
-            _descend(model.word_weights, squares[1], word_rows, error)
+def _gradient(model: WordModel, texts: Iterator[pa.Array]) -> Iterator[tuple[int, np.ndarray]]:
+    """Blocks of three sums for each weight: times seen, times with the second side, and those expected of it."""
+    # Both counts share one number, so that each weight is looked up once.
+    packed, waiting = np.zeros(len(model.weights), np.complex128), 0
+
+    def blocks() -> Iterator[tuple[int, np.ndarray]]:
+        for start in range(0, len(packed), _BLOCK):
+            part = packed[start : start + _BLOCK]
+            if part.any():
+                second, seen = np.divmod(part.real, _PACK)
+                yield start, np.stack([seen, second, part.imag]).astype(np.float32)
+        packed[:] = 0
+
+    by_counts, trained = model.choices[1], model.weights.any()
+    expected_by_counts = 1 / (1 + np.exp(-by_counts))
+    for part in texts:
+        tokens, text = text_tokens(part)
+        if waiting + 3 * len(tokens) >= _PACK:
+            yield from blocks()
+            waiting = 0
+        waiting += 3 * len(tokens)
+        for _, slots, at, second in _walk(model, tokens, text, _places(model, tokens)):
+            value = np.empty(len(at), np.complex128)
+            value.real = second * _PACK + 1
+            if trained:
+                value.imag = 1 / (1 + np.exp(-by_counts.take(at) - model.weights.take(slots).sum(0)))
+            else:
+                value.imag = expected_by_counts.take(at)
+            for own in slots:
+                np.add.at(packed, own, value)
+    yield from blocks()
+
+
+def _step(sums: np.ndarray) -> np.ndarray:
+    """The way to each feature's own best weight, if no other weight moved.
+
+    This is the gradient, second side seen less expected, divided by the logarithmic means of both.
+    """
+    seen, second, expected = sums.astype(np.float64)
+    first = seen - second
+    share = np.clip(expected / np.maximum(seen, 1), 1e-9, 1 - 1e-9)
+    way = np.log((second + _PRIOR * share) / ((seen + _PRIOR) * share))
+    return np.where(seen > 0, way - np.log((first + _PRIOR * (1 - share)) / ((seen + _PRIOR) * (1 - share))), 0)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -172,79 +197,61 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _averaged(steps: DataFrame) -> dict[int, np.ndarray]:
-    """The mean step of each block of weights, by number of tokens, added up in two levels."""
+def _steps(sums: DataFrame) -> DataFrame:
+    """``block, step`` from the sums of all tasks. However many tasks there are, one row is held at a time."""
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in groups(batches, "place"):
-            values = sum(np.frombuffer(value, np.float32).astype(np.float64) for value in group["step"].to_pylist())
-            names = [pa.array([group[name][0].as_py()]) for name in ("block", "part")]
-            step = pa.array([values.astype(np.float32).tobytes()])
-            yield pa.RecordBatch.from_arrays([*names, step], names=["block", "part", "step"])
+        def row() -> pa.RecordBatch:
+            step = _step(total.reshape(3, -1)).astype(np.float32).tobytes()
+            return pa.RecordBatch.from_arrays([pa.array([current]), pa.array([step])], names=["block", "step"])
 
-    for place in (F.col("block") * 64 + F.col("part") % 64, F.col("block")):
-        dealt = steps.withColumn("place", place).repartition("place").sortWithinPartitions("place")
-        steps = dealt.mapInArrow(add, "block long, part long, step binary")
-    return {row["block"]: np.frombuffer(row["step"], np.float32) for row in steps.collect()}
+        current, total = None, None
+        for batch in batches:
+            for block, values in zip(batch["block"].to_pylist(), batch["sums"]):
+                own = np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
+                if block == current:
+                    total += own
+                    continue
+                if current is not None:
+                    yield row()
+                current, total = block, own
+        if current is not None:
+            yield row()
 
+    return sums.repartition("block").sortWithinPartitions("block").mapInArrow(add, "block long, step binary")
 
-def train_model(texts: DataFrame, counts: DataFrame, *, rounds: int = 2) -> WordModel:
+
+def train_model(texts: DataFrame, counts: DataFrame, *, steps: tuple[float, ...] = (0.7,)) -> WordModel:
     """A model of the column ``text`` of ``texts``, whose words ``counts`` has (see ``count_words``).
 
-    The driver holds the ``_KNOWN`` most frequent words and the weights, whose size is fixed.
+    Every step reads all texts. Its number says which part of the way to its own best value each weight goes: less
+    than all, as the features of a word overlap. The driver holds the ``_KNOWN`` most frequent words and the
+    weights, at most ``_MOST_WEIGHTS``.
     """
-    total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).first()
+    total = counts.agg(
+        F.sum("n").alias("tokens"), F.count("*").alias("distinct"), F.count_if(F.col("n") > 1).alias("repeated")
+    ).first()
     top = counts.orderBy(F.desc("n"), "word").limit(_KNOWN).toArrow()
     words, count = top["word"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(words)
-    model = WordModel(
-        words[order],
-        order,
-        count[order],
-        total["tokens"] or 0,
-        total["distinct"],
-        np.zeros((_CLASS_ROWS, _CLASSES + 1), np.float32),
-        np.zeros((_WORD_ROWS, _PER_CLASS), np.float32),
-    )
-    tables = ("class_weights", "word_weights")
-    spark = texts.sparkSession
-    for turn in range(rounds if model.tokens else 0):
-        shared = spark.sparkContext.broadcast(model)
+    size = 1 << (_PER_WORD * total["repeated"]).bit_length()
+    weights = np.zeros(min(max(size, _LEAST_WEIGHTS), _MOST_WEIGHTS), np.float32)
+    model = WordModel(words[order], order, count[order], total["tokens"] or 0, total["distinct"], weights)
+    context = texts.sparkSession.sparkContext
+    for part in steps if model.tokens else ():
+        shared = context.broadcast(model)
 
         def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            given = shared.value
-            own = replace(given, **{name: getattr(given, name).copy() for name in tables})
-            squares = np.zeros(_CLASS_ROWS, np.float32), np.zeros(_WORD_ROWS, np.float32)
-            seen = 0
-            for batch in batches:
-                for part in text_slices(batch, 0):
-                    tokens, text = text_tokens(part.column(0))
-                    _learn(own, squares, _ranks(own, tokens)[1], text)
-                    seen += len(tokens)
-            if seen:
-                task = TaskContext.get().partitionId()
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([-1]), pa.array([task]), pa.array([np.array([seen], np.float32).tobytes()])],
-                    names=["block", "part", "step"],
-                )
-                for i, name in enumerate(tables):
-                    step = (getattr(own, name) - getattr(given, name)) * np.float32(seen)
-                    for block in range(0, len(step), _BLOCK_ROWS):
-                        values = pa.array([step[block : block + _BLOCK_ROWS].tobytes()])
-                        number = i << 32 | block
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([number]), pa.array([task]), values], names=["block", "part", "step"]
-                        )
-
-        own_turn = F.pmod(F.xxhash64("text", "draw"), F.lit(rounds)) == turn
-        drawn = texts.withColumn("draw", F.monotonically_increasing_id()).where(own_turn).select("text")
-        steps = _averaged(checkpoint(drawn.mapInArrow(learn, "block long, part long, step binary")))
-        seen = steps.pop(-1, np.ones(1))[0]
-        weights = {name: getattr(model, name).copy() for name in tables}
-        for number, step in steps.items():
-            table, block = weights[tables[number >> 32]], number & 0xFFFFFFFF
-            table[block : block + _BLOCK_ROWS] += step.reshape(-1, table.shape[1]) / seen
-        model = replace(model, **weights)
+            slices = (part.column(0) for batch in batches for part in text_slices(batch, 0))
+            for block, sums in _gradient(shared.value, slices):
+                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sums.tobytes()])], names=["block", "sums"])
+
+        # Every task sends sums for all weights, so there are as many tasks as can run at once, however long the input.
+        sums = texts.select("text").coalesce(2 * context.defaultParallelism).mapInArrow(learn, "block long, sums binary")
+        weights = model.weights.copy()
+        for row in _steps(sums).collect():
+            weights[row["block"] : row["block"] + _BLOCK] += np.float32(part) * np.frombuffer(row["step"], np.float32)
+        model = replace(model, weights=weights)
         shared.unpersist()
     return model
 
@@ -267,15 +274,14 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         count = np.append(model.count, 0)
-        in_class = np.append(model.rank < model.placed, False)
         smoothed = np.log10(count + 0.1)
         smoothed[-1] = 0  # joined later
         for batch in batches:
             for part in text_slices(batch, 1):
                 tokens, text = text_tokens(part.column(1))
-                place, rank = _ranks(model, tokens)
+                place = _places(model, tokens)
                 total = lambda values: np.bincount(text, values, part.num_rows)
-                logs = log_probabilities(model, rank, text) / np.log(10) + np.where(in_class[place], 0, smoothed[place])
+                logs = log_probabilities(model, tokens, text, place) / np.log(10)
                 unknown = place == len(model.words)
                 ends = np.cumsum(np.bincount(text[unknown], minlength=part.num_rows))
                 rest = pa.ListArray.from_arrays(
@@ -283,16 +289,16 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
                 )
                 columns = [
                     part.column(0),
-                    *[pa.array(total(v).astype(np.int64)) for v in (np.ones(len(text)), ~unknown, ~in_class[place])],
+                    *[pa.array(total(v).astype(np.int64)) for v in (np.ones(len(text)), ~unknown)],
                     pa.array(total(smoothed[place])),
                     pa.array(total(logs)),
                     rest,
                 ]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    names = ["doc_id", "n_tokens", "n_known", "n_other", "counted", "modelled", "rest"]
+    names = ["doc_id", "n_tokens", "n_known", "counted", "modelled", "rest"]
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, n_tokens long, n_known long, n_other long, counted double, modelled double, rest array<long>"
+    schema = f"doc_id {kind}, n_tokens long, n_known long, counted double, modelled double, rest array<long>"
     scored = docs.select("doc_id", "text").mapInArrow(score, schema)
     scored = checkpoint(scored.withColumn("row", F.monotonically_increasing_id()))
     # Counts of the words that are not among the most frequent.
@@ -309,5 +315,5 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(model.tokens).cast("long").alias("train_tokens"),
         (F.col("counted") + F.coalesce("logs", zero) - F.col("n_tokens") * base).alias("base_score"),
-        (F.col("modelled") + F.coalesce("logs", zero) - F.col("n_other") * other).alias("score"),
+        (F.col("modelled") + F.coalesce("logs", zero) - (F.col("n_tokens") - F.col("n_known")) * other).alias("score"),
     )

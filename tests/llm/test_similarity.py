@@ -184,3 +184,47 @@ def test_language_model(spark, monkeypatch, odd_docs, no_docs):
     assert maxent_lm.score_texts(odd_docs, F.lit(True)).count() == odd_docs.count()
     assert {row.base_score for row in maxent_lm.score_texts(odd_docs, F.lit(False)).collect()} == {0.0}
     assert maxent_lm.score_texts(no_docs, F.lit(True)).count() == 0
+
+
+def test_language_model_scores_do_not_depend_on_the_split_over_tasks(spark):
+    draw = random.Random(8)
+    texts = [" ".join(f"{'AB'[i % 2]}{int(300 * draw.random() ** 2)}" for _ in range(40)) for i in range(700)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    one, seven = (
+        {row.doc_id: row.score for row in maxent_lm.score_texts(docs.repartition(n), F.col("doc_id") % 10 != 0).collect()}
+        for n in (1, 7)
+    )
+    assert len(one) == 700 and all(abs(score - seven[i]) < 1e-3 for i, score in one.items())
+
+
+def test_language_model_gains_more_from_more_texts(spark):
+    draw = random.Random(9)
+    after = [draw.sample(range(2000), 3) for _ in range(2000)]  # each word has three that may follow
+
+    def text():
+        words = [draw.randrange(2000)]
+        while len(words) < 60:
+            words.append(draw.choice(after[words[-1]]))
+        return " ".join(map(str, words))
+
+    texts = [text() for _ in range(3000)]
+    gains = []
+    for n in (300, 3000):
+        docs = spark.createDataFrame(list(enumerate(texts[:n])), "doc_id long, text string")
+        rows = maxent_lm.score_texts(docs, F.col("doc_id") % 10 != 0).where("doc_id % 10 = 0").collect()
+        gains.append(sum(row.score - row.base_score for row in rows) / sum(row.n_tokens for row in rows))
+    assert gains[1] > gains[0] + 0.3 > 0.3
+
+
+def test_language_model_probabilities_of_all_words_add_up(spark):
+    texts = [(0, "a b a c"), (1, "b a d"), (2, "c a b e e"), (3, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    counts = maxent_lm.count_words(docs)
+    model = maxent_lm.train_model(docs, counts)
+    for before in ("a", "e a", "new"):
+        found = 0
+        for word in ["a", "b", "c", "d", "e", None, "unseen"]:
+            tokens, text = maxent_lm.text_tokens(pa.array([before if word is None else f"{before} {word}"]))
+            at = len(before.split())  # the end of the text, or the word added
+            found += np.exp(maxent_lm.log_probabilities(model, tokens, text, maxent_lm._places(model, tokens))[at])
+        assert abs(found - 1) < 1e-5
