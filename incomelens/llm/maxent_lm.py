@@ -34,6 +34,7 @@ _BLOCK = 1 << 12  # weights whose gradient is added up in one row
 _BATCH = 1 << 13
 _PRIOR = 4.0  # how often a feature has to be seen to count as much as the model so far
 _PACK = float(1 << 26)
+_UNITS = 256  # in one: expected choices are rounded to these, so that sums are exact in any order
 
 
 @dataclass(frozen=True)
@@ -111,7 +112,9 @@ def _features(tokens: np.ndarray, text: np.ndarray) -> np.ndarray:
     return mix(before + np.arange(1, 4, dtype=np.uint64)[:, None]).view(np.int64)
 
 
-def _walk(model: WordModel, tokens: np.ndarray, text: np.ndarray, place: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+def _walk(
+    model: WordModel, tokens: np.ndarray, text: np.ndarray, place: np.ndarray
+) -> Iterator[tuple[np.ndarray, ...]]:
     """Follow all tokens through the classes: tokens, places of their weights, choice, and whether it was the second."""
     after, _, hashes, depth = model.choices
     features, ranks = _features(tokens, text), np.append(model.rank, len(model.words))[place]
@@ -140,8 +143,17 @@ def log_probabilities(model: WordModel, tokens: np.ndarray, text: np.ndarray, pl
     return found
 
 
+def _to_bytes(sums: np.ndarray) -> bytes:
+    """Whole numbers with their lowest bytes first, then the next ones: small numbers compress well that way."""
+    return sums.astype("<i8").ravel().view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_bytes(data: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<i8").reshape(3, -1)
+
+
 def _gradient(model: WordModel, texts: Iterator[pa.Array]) -> Iterator[tuple[int, np.ndarray]]:
-    """Blocks of three sums for each weight: times seen, times with the second side, and those expected of it."""
+    """Blocks of three sums for each weight: times seen, times with the second side, and ``_UNITS`` expected of it."""
     # Both counts share one number, so that each weight is looked up once.
     packed, waiting = np.zeros(len(model.weights), np.complex128), 0
 
@@ -150,11 +162,14 @@ def _gradient(model: WordModel, texts: Iterator[pa.Array]) -> Iterator[tuple[int
             part = packed[start : start + _BLOCK]
             if part.any():
                 second, seen = np.divmod(part.real, _PACK)
-                yield start, np.stack([seen, second, part.imag]).astype(np.float32)
+                yield start, np.stack([seen, second, part.imag])
         packed[:] = 0
 
+    def expected(score: np.ndarray) -> np.ndarray:
+        return np.rint(_UNITS / (1 + np.exp(-score))).clip(1, _UNITS - 1)
+
     by_counts, trained = model.choices[1], model.weights.any()
-    expected_by_counts = 1 / (1 + np.exp(-by_counts))
+    expected_by_counts = expected(by_counts)
     for part in texts:
         tokens, text = text_tokens(part)
         if waiting + 3 * len(tokens) >= _PACK:
@@ -165,7 +180,7 @@ def _gradient(model: WordModel, texts: Iterator[pa.Array]) -> Iterator[tuple[int
             value = np.empty(len(at), np.complex128)
             value.real = second * _PACK + 1
             if trained:
-                value.imag = 1 / (1 + np.exp(-by_counts.take(at) - model.weights.take(slots).sum(0)))
+                value.imag = expected(by_counts.take(at) + model.weights.take(slots).sum(0))
             else:
                 value.imag = expected_by_counts.take(at)
             for own in slots:
@@ -180,9 +195,9 @@ def _step(sums: np.ndarray) -> np.ndarray:
     """
     seen, second, expected = sums.astype(np.float64)
     first = seen - second
-    share = np.clip(expected / np.maximum(seen, 1), 1e-9, 1 - 1e-9)
+    share = np.where(seen > 0, expected / _UNITS / np.maximum(seen, 1), 0.5)
     way = np.log((second + _PRIOR * share) / ((seen + _PRIOR) * share))
-    return np.where(seen > 0, way - np.log((first + _PRIOR * (1 - share)) / ((seen + _PRIOR) * (1 - share))), 0)
+    return way - np.log((first + _PRIOR * (1 - share)) / ((seen + _PRIOR) * (1 - share)))
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -202,13 +217,13 @@ def _steps(sums: DataFrame) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def row() -> pa.RecordBatch:
-            step = _step(total.reshape(3, -1)).astype(np.float32).tobytes()
+            step = _step(total).astype(np.float32).tobytes()
             return pa.RecordBatch.from_arrays([pa.array([current]), pa.array([step])], names=["block", "step"])
 
         current, total = None, None
         for batch in batches:
             for block, values in zip(batch["block"].to_pylist(), batch["sums"]):
-                own = np.frombuffer(values.as_buffer(), np.float32).astype(np.float64)
+                own = _from_bytes(values.as_buffer())
                 if block == current:
                     total += own
                     continue
@@ -244,10 +259,12 @@ def train_model(texts: DataFrame, counts: DataFrame, *, steps: tuple[float, ...]
         def learn(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             slices = (part.column(0) for batch in batches for part in text_slices(batch, 0))
             for block, sums in _gradient(shared.value, slices):
-                yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([sums.tobytes()])], names=["block", "sums"])
+                columns = [pa.array([block]), pa.array([_to_bytes(sums)])]
+                yield pa.RecordBatch.from_arrays(columns, names=["block", "sums"])
 
         # Every task sends sums for all weights, so there are as many tasks as can run at once, however long the input.
-        sums = texts.select("text").coalesce(2 * context.defaultParallelism).mapInArrow(learn, "block long, sums binary")
+        parts = texts.select("text").coalesce(max(context.defaultParallelism, 1))
+        sums = parts.mapInArrow(learn, "block long, sums binary")
         weights = model.weights.copy()
         for row in _steps(sums).collect():
             weights[row["block"] : row["block"] + _BLOCK] += np.float32(part) * np.frombuffer(row["step"], np.float32)

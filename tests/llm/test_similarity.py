@@ -194,7 +194,7 @@ def test_language_model_scores_do_not_depend_on_the_split_over_tasks(spark):
         {row.doc_id: row.score for row in maxent_lm.score_texts(docs.repartition(n), F.col("doc_id") % 10 != 0).collect()}
         for n in (1, 7)
     )
-    assert len(one) == 700 and all(abs(score - seven[i]) < 1e-3 for i, score in one.items())
+    assert len(one) == 700 and all(abs(score - seven[i]) < 1e-6 for i, score in one.items())
 
 
 def test_language_model_gains_more_from_more_texts(spark):
