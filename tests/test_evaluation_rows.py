@@ -124,3 +124,20 @@ def test_holdout_and_cross_validation_agree(spark, small_dir):
     assert close(penalties[0.01,]["auc"], held_out["auc"]) and close(penalties[0.01,]["log_loss"], held_out["log_loss"])
     norms = [penalties[p,]["l2_norm"] for p in experiments.REG_PARAMS]
     assert norms == sorted(norms, reverse=True)
+
+
+def test_province_holdout_evaluation(spark, small_dir):
+    found = rows_by(experiments.province_holdout_evaluation(spark, small_dir), "province")
+    rows = experiments.training_rows(spark, small_dir)
+    model = experiments.fit_on(rows.where("record_id % 5 != 0"), experiments.CENSUS).model
+    scored = experiments._scored_holdout(model, rows.where("record_id % 5 = 0")).toPandas()
+    provinces = {row.area_id: row.province for row in read_table(spark, small_dir, AREAS).collect()}
+    groups = {}
+    for row in scored.itertuples():
+        groups.setdefault((provinces.get(row.area_id),), []).append(row)
+    assert found.keys() == groups.keys()
+    for key, own in groups.items():
+        y = [float(row.label == ">50K") for row in own]
+        assert found[key]["n_test"] == len(own)
+        assert close(found[key]["auc"], auc(y, [row.probability for row in own]))
+        assert close(found[key]["accuracy"], np.mean([row.label == row.predicted_label for row in own]))
