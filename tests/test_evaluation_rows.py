@@ -141,3 +141,16 @@ def test_province_holdout_evaluation(spark, small_dir):
         assert found[key]["n_test"] == len(own)
         assert close(found[key]["auc"], auc(y, [row.probability for row in own]))
         assert close(found[key]["accuracy"], np.mean([row.label == row.predicted_label for row in own]))
+
+
+def test_retrain_after_corrections(spark, small_dir, fitted, people):
+    found = rows_by(experiments.retrain_after_corrections(spark, small_dir), "version")
+    original, corrected = found["original",], found["corrected",]
+    assert original["n_rows"] == corrected["n_rows"] == len(people)
+    assert original["n_positive"] == people["y"].sum() and close(original["intercept"], fitted.model.intercept, 1e-5)
+    assert close(original["auc"], auc(people["y"], people["probability"]), 1e-5)
+    labels = {row.record_id: row.label for row in records.apply_label_corrections(spark, small_dir).collect()}
+    new = [labels[i] for i in people["record_id"]]
+    assert corrected["n_positive"] == new.count(">50K")
+    changed = sum(one != other for one, other in zip(new, people["label"]))
+    assert original["n_relabeled"] == corrected["n_relabeled"] == changed > 0
