@@ -103,3 +103,40 @@ def test_csv_scan_infers_types_and_pads_short_rows(spark, scratch):
     )
     typed = scan_csv_inferred(spark, plain, schema=schema)
     assert typed.count() == 3 and dict(typed.dtypes)["age"] == "int"
+
+
+def test_csv_files_with_many_headers_are_scanned_at_once(spark, scratch):
+    import contextlib
+    import io
+    import itertools
+    import os
+
+    from incomelens.sources.csv_files import scan_mixed_headers
+
+    # Invented survey files for the test, each with its columns in another order.
+    people = {"age": "38", "sex": "Male", "note": '"a, ""b"" \\"', "hours": "40"}
+    orders = list(itertools.permutations(people))
+    for i, order in enumerate(orders):
+        os.makedirs(f"{scratch}/files/file_id={i}")
+        with open(f"{scratch}/files/file_id={i}/survey.csv", "w") as fh:
+            names = ["\ufeff " + order[0].upper(), *order[1:]]
+            fh.write(",".join(names) + "\n\n" + ",".join(people[c] for c in order) + "\n" + people[order[0]] + "\n")
+    os.makedirs(f"{scratch}/files/file_id=99")
+    with open(f"{scratch}/files/file_id=99/survey.csv", "w") as fh:
+        fh.write("age,province,\n 7.5,North,x,too many\n")
+    df = scan_mixed_headers(spark, f"{scratch}/files")
+    assert dict(df.dtypes) == {
+        "age": "double", "sex": "string", "note": "string", "hours": "int", "province": "string", "_c2": "string", "file_id": "int"
+    }
+    rows = {(r["file_id"], r["age"], r["sex"], r["hours"], r["province"], r["_c2"]) for r in df.collect()}
+    whole = {(i, 38.0, "Male", 40, None, None) for i in range(len(orders))}
+    short = {
+        (i, 38.0 if o[0] == "age" else None, "Male" if o[0] == "sex" else None, 40 if o[0] == "hours" else None, None, None)
+        for i, o in enumerate(orders)
+    }
+    assert rows == whole | short | {(99, 7.5, None, None, "North", "x")}
+    assert df.count() == 2 * len(orders) + 1
+    assert len({r["note"] for r in df.where("note is not null").collect()}) == 1
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    assert plan.getvalue().count("FileScan") == 1
