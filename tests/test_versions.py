@@ -78,3 +78,19 @@ def test_label_correction_job_rerun_writes_the_same_tables(spark, small_dir, scr
     assert spark.read.parquet(f"{scratch}/orphans").count() == orphans
     census_ids = spark.read.parquet(f"{small_dir}/census_records.parquet").select("record_id").distinct()
     assert spark.read.parquet(f"{scratch}/orphans").join(census_ids, "record_id").count() == 0
+
+
+def test_latest_versions_carry_one_row_and_tell_moved_nulls_apart(spark):
+    import datetime as dt
+
+    from incomelens.operators import versions
+
+    # Invented records for the test: the two latest rows of record 1 hold the same value in different columns.
+    time = dt.datetime(2024, 1, 1)
+    rows = [(1, "x", None, time), (1, None, "x", time), (2, "x", None, time), (2, "x", None, time)]
+    df = spark.createDataFrame(rows, "record_id long, sex string, note string, loaded_at timestamp")
+    for keep in (["record_id"], ["record_id", "sex"]):
+        got = versions.latest_versions(df, "record_id", "loaded_at", with_counts=False, keep=keep)
+        assert [r["record_id"] for r in got.collect()] == [2]
+    least = df.agg(*versions._latest(df, "loaded_at", ["record_id", "sex"])).schema["_lo"].dataType
+    assert least.names == ["t", "version"]
