@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IndexToString, OneHotEncoder, OneHotEncoderModel, StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -136,11 +137,11 @@ def fit(training: DataFrame, spec: ModelSpec, dictionaries: dict[str, tuple[str,
     missing = [c for c in spec.classes if classes.get(c, 0) == 0]
     if missing:
         raise TrainingError(f"training rows lack class(es) {missing}; both {list(spec.classes)} are required")
-    stages = _stages(spec, dicts)
-    labeled = training.withColumn(_Y, (F.col(spec.label) == spec.positive).cast("double"))
-    pipeline = Pipeline(stages=stages).fit(labeled)
-    lr_model: LogisticRegressionModel = pipeline.stages[-2]
+    *encoders, regression, decoder = _stages(spec, dicts)
     names = _feature_names(spec, dicts)
+    encoding = Pipeline(stages=encoders).fit(training)  # their dictionaries are given: this reads no rows
+    lr_model: LogisticRegressionModel = regression.fit(_vectors(training, spec, dicts, names))
+    pipeline = PipelineModel(stages=[*encoding.stages, lr_model, decoder])
     _check_slots(names, lr_model)
     return FittedModel(
         spec=spec,
@@ -152,6 +153,22 @@ def fit(training: DataFrame, spec: ModelSpec, dictionaries: dict[str, tuple[str,
     )
 
 
+def _vectors(training: DataFrame, spec: ModelSpec, dicts: dict[str, tuple[str, ...]], names: tuple[str, ...]) -> DataFrame:
+    """Feature vectors and classes of the training rows, equal to what the pipeline's encoding stages give.
+
+    One column expression makes them: the fit passes over the rows more than once, and each encoding stage would
+    take every row apart again. A row that the dictionaries can't encode stops the job.
+    """
+    slots = FittedModel(spec, dicts, names, (0.0,) * len(names), 0.0, None)
+    values = F.array(*[value for _, value in feature_columns(slots)])
+    unknown = F.raise_error(F.lit("a training row has a null predictor or a category that is not in the dictionaries"))
+    return training.select(
+        (F.col(spec.label) == spec.positive).cast("double").alias(_Y),
+        array_to_vector(F.when(scorable(slots), values).otherwise(unknown)).alias("features"),
+        *([spec.weight] if spec.weight else []),
+    )
+
+
 def _check_slots(names: tuple[str, ...], lr_model: LogisticRegressionModel) -> None:
     """The weights must line up one to one with the named feature slots."""
     if lr_model.numFeatures != len(names):

@@ -241,3 +241,28 @@ def test_unknown_bucket_expression_scoring_equals_pipeline_transform(spark):
     piped = model.pipeline.transform(req).select("record_id", vector_to_array("probability")[1].alias("p"))
     for r in piped.collect():
         assert abs(expr[r["record_id"]] - r["p"]) < 1e-12
+
+
+def test_training_vectors_equal_the_encoding_stages(spark):
+    from pyspark.sql import functions as F
+
+    from incomelens.operators import model as mdl
+    from incomelens.spec import CENSUS
+
+    # Invented people for the test.
+    rows = [
+        (20 + i, 1000 * i + 1, 30 + i % 9, ("Male", "Female")[i % 2], ("Private", "Gov", "Self-emp")[i % 3], ("11th", "Assoc")[i % 5 > 1], (">50K", "<=50K")[i % 7 > 2])
+        for i in range(40)
+    ]
+    df = spark.createDataFrame(
+        rows, "age int, fnlwgt int, hours_per_week int, sex string, workclass string, education string, label string"
+    )
+    for spec in (CENSUS, CENSUS.with_(handle_unknown="keep")):
+        fitted = mdl.fit(df, spec)
+        vectors = mdl._vectors(df, spec, fitted.dictionaries, fitted.feature_names)
+        staged = fitted.pipeline.transform(df)
+        assert [r[0].toArray().tolist() for r in vectors.select("features").collect()] == [
+            r[0].toArray().tolist() for r in staged.select("features").collect()
+        ]
+    with pytest.raises(Exception, match="not in the dictionaries"):
+        mdl.fit(df.withColumn("sex", F.lit("Other")), CENSUS, fitted.dictionaries)
