@@ -132,19 +132,27 @@ def exact_auc_by(
     Rows are first counted per (group, distinct score), which collapses ties map-side; running
     totals per group then give the negatives below each score.
     """
+    out = _ranked_counts(scored, spec, by, score, buckets).groupBy(*by).agg(*_auc_columns())
+    return out if by else out.select("auc")
+
+
+def _ranked_counts(scored: DataFrame, spec: ModelSpec, by: list[str], score: str, buckets: int | None) -> DataFrame:
+    """(by, score, pos, neg, cum_neg): rows of both classes per distinct score, and negatives up to it."""
     y = positive_flag(spec)
     per_score = checkpoint(
         scored.groupBy(*by, F.col(score).alias("score")).agg(F.sum(y).alias("pos"), F.sum(1 - y).alias("neg"))
     )
-    cum = running_totals(per_score, "score", ["neg"], partition_by=tuple(by), buckets=buckets)
+    return running_totals(per_score, "score", ["neg"], partition_by=tuple(by), buckets=buckets)
+
+
+def _auc_columns() -> list[Column]:
     wins = F.sum(F.col("pos") * (F.col("cum_neg") - F.col("neg") * 0.5))
     pairs = F.sum("pos").cast("double") * F.sum("neg").cast("double")
-    out = cum.groupBy(*by).agg(
+    return [
         F.try_divide(wins, F.when(pairs > 0, pairs)).alias("auc"),
         F.sum("pos").alias("n_positive"),
         F.sum("neg").alias("n_negative"),
-    )
-    return out if by else out.select("auc")
+    ]
 
 
 def roc_points(scored: DataFrame, spec: ModelSpec, buckets: int | None = None) -> DataFrame:
@@ -216,14 +224,20 @@ def log_loss_by_class(scored: DataFrame, spec: ModelSpec) -> DataFrame:
 
 
 def quality_by(scored: DataFrame, spec: ModelSpec, by: str) -> DataFrame:
-    """(by, n, auc, accuracy, log_loss) for each model or group of rows, all in one pass over ``scored``."""
-    loss = log_loss(F.col("probability"), positive_flag(spec).cast("double"))
-    counts = scored.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("accuracy"),
-        F.avg(loss).alias("log_loss"),
+    """(by, n, auc, accuracy, log_loss) for each model or group of rows, from one pass over ``scored``.
+
+    Rows of one class and score count alike in every measure, so all come from the counts per score.
+    """
+    pos, neg, score = F.col("pos"), F.col("neg"), F.col("score")
+    n = F.sum(pos + neg)
+    correct = F.sum(F.when(score > spec.threshold, pos).otherwise(neg))
+    loss = F.sum(pos * log_loss(score, F.lit(1.0)) + neg * log_loss(score, F.lit(0.0)))
+    return (
+        _ranked_counts(scored, spec, [by], "probability", None)
+        .groupBy(by)
+        .agg(*_auc_columns(), n.alias("n"), (correct / n).alias("accuracy"), (loss / n).alias("log_loss"))
+        .select(by, "n", "auc", "accuracy", "log_loss")
     )
-    return counts.join(exact_auc_by(scored, spec, [by]), by).select(by, "n", "auc", "accuracy", "log_loss")
 
 
 def threshold_sweep(scored: DataFrame, spec: ModelSpec, thresholds: list[float]) -> DataFrame:

@@ -71,7 +71,8 @@ def _encoded_categories(spec: ModelSpec, dictionary: tuple[str, ...]) -> tuple[s
     return dictionary if spec.handle_unknown == "keep" else dictionary[:-1]
 
 
-def _feature_names(spec: ModelSpec, dicts: dict[str, tuple[str, ...]]) -> tuple[str, ...]:
+def feature_names(spec: ModelSpec, dicts: dict[str, tuple[str, ...]]) -> tuple[str, ...]:
+    """The feature slots in vector order: numbers, then one indicator per encoded category."""
     names = list(spec.numeric)
     for c in spec.categorical:
         names += [f"{c}={v}" for v in _encoded_categories(spec, dicts[c])]
@@ -138,7 +139,7 @@ def fit(training: DataFrame, spec: ModelSpec, dictionaries: dict[str, tuple[str,
     if missing:
         raise TrainingError(f"training rows lack class(es) {missing}; both {list(spec.classes)} are required")
     *encoders, regression, decoder = _stages(spec, dicts)
-    names = _feature_names(spec, dicts)
+    names = feature_names(spec, dicts)
     encoding = Pipeline(stages=encoders).fit(training)  # their dictionaries are given: this reads no rows
     lr_model: LogisticRegressionModel = regression.fit(_vectors(training, spec, dicts, names))
     pipeline = PipelineModel(stages=[*encoding.stages, lr_model, decoder])
@@ -196,7 +197,7 @@ def load(path: str, spec: ModelSpec) -> FittedModel:
         handle_unknown="keep" if indexers[0].getHandleInvalid() == "keep" else "error",
     )
     dicts = {i.getInputCol(): tuple(i.labels) for i in indexers}
-    names = _feature_names(saved_spec, dicts)
+    names = feature_names(saved_spec, dicts)
     _check_slots(names, lr_model)
     return FittedModel(
         spec=saved_spec,
@@ -211,7 +212,7 @@ def load(path: str, spec: ModelSpec) -> FittedModel:
 def unfitted(training: DataFrame, spec: ModelSpec) -> FittedModel:
     """The feature slots of a model of ``training``, with zero weights: for jobs that need no fit."""
     dicts, _ = learn_dictionaries(training, spec)
-    names = _feature_names(spec, dicts)
+    names = feature_names(spec, dicts)
     return FittedModel(spec, dicts, names, (0.0,) * len(names), 0.0, None)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from incomelens.operators import evaluation as ev
 from incomelens.operators import model as mdl
+from incomelens.operators.joint_fits import fit_jointly, is_positive
 from incomelens.sources.locations import checkpoint
 from incomelens.plans.census import (
     CONTEXT_COLUMNS,
@@ -224,15 +225,17 @@ def learning_curve(spark: SparkSession, folder: str) -> DataFrame:
     rows = training_rows(spark, folder)
     train, test = rows.where(_fold() != 0), rows.where(_fold() == 0)
     dictionaries, _ = mdl.learn_dictionaries(train, CENSUS)
-    sizes, scored = [], []
-    for part in PARTS:
-        own = train.where(F.pmod(F.col(CENSUS.key), F.lit(5 * PARTS[-1])) < 5 * part)
-        sizes.append((part, own.count()))
-        try:
-            model = mdl.fit(own, CENSUS, dictionaries)
-        except mdl.TrainingError:
-            continue
-        for side, people in (("train", own), ("test", test)):
+    members = {part: F.pmod(F.col(CENSUS.key), F.lit(5 * PARTS[-1])) < 5 * part for part in PARTS}
+    positive = is_positive(CENSUS)
+    counts = train.agg(*[F.count_if(own & y) for own in members.values() for y in (~positive, positive)]).first()
+    classes = dict(zip(PARTS, zip(counts[::2], counts[1::2])))
+    sizes = [(part, sum(own)) for part, own in classes.items()]
+    fitted = [part for part, own in classes.items() if all(own)]
+    targets = [is_positive(CENSUS, among=members[part]) for part in fitted]
+    models = fit_jointly(train, [CENSUS] * len(fitted), targets, dictionaries) if fitted else []
+    scored = []
+    for part, model in zip(fitted, models):
+        for side, people in (("train", train.where(members[part])), ("test", test)):
             found = mdl.score(model, people, [CENSUS.label]).where(F.col("status") == "scored")
             scored.append(found.withColumn("of", F.lit(f"{side} {part}")))
     n_test = test.where(mdl.scorable(mdl.FittedModel(CENSUS, dictionaries, (), (), 0.0, None))).count()
