@@ -82,6 +82,16 @@ def holdout_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(out, schema)
 
 
+def _quality_of(models: dict[int, mdl.FittedModel], tests: dict[int, DataFrame]) -> dict[int, dict]:
+    """n, auc, accuracy and log_loss of each model on those of its test rows that it can score."""
+    scored = [
+        mdl.score(model, tests[k], [CENSUS.label]).where(F.col("status") == "scored").withColumn("of", F.lit(k))
+        for k, model in models.items()
+    ]
+    found = {r["of"]: r.asDict() for r in ev.quality_by(functools.reduce(DataFrame.union, scored), CENSUS, "of").collect()}
+    return {k: found.get(k, {"n": 0, "auc": None, "accuracy": None, "log_loss": None}) for k in models}
+
+
 def cross_validated_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Five folds fixed by record_id % 5; one row per fold and a row of unweighted means."""
     rows = training_rows(spark, folder)
@@ -104,13 +114,14 @@ def regularization_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out AUC, accuracy, log loss and standardized-weight norm for each penalty strength."""
     rows = training_rows(spark, folder)
     train, test = rows.where(_fold() != 0), rows.where(_fold() == 0)
+    specs = [CENSUS.with_(reg_param=reg) for reg in REG_PARAMS]
+    models = dict(enumerate(fit_jointly(train, specs, [is_positive(CENSUS)] * len(specs))))
+    quality = _quality_of(models, dict.fromkeys(models, test))
+    stds = [r["stddev"] for r in slot_statistics(models[0], train).orderBy("position").collect()]  # all have its slots
     out = []
-    for reg in REG_PARAMS:
-        spec = CENSUS.with_(reg_param=reg)
-        fitted = fit_on(train, spec)
-        q = _quality(_scored_holdout(fitted.model, test), spec)
-        stds = [r["stddev"] for r in slot_statistics(fitted.model, train).orderBy("position").collect()]
-        norm = math.sqrt(sum((w * (s or 0.0)) ** 2 for w, s in zip(fitted.model.coefficients, stds)))
+    for k, reg in enumerate(REG_PARAMS):
+        q = quality[k]
+        norm = math.sqrt(sum((w * (s or 0.0)) ** 2 for w, s in zip(models[k].coefficients, stds)))
         out.append((reg, q["auc"], q["accuracy"], q["log_loss"], norm))
     return spark.createDataFrame(out, "reg_param double, auc double, accuracy double, log_loss double, l2_norm double")
 
