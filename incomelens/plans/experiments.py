@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from incomelens.operators import evaluation as ev
 from incomelens.operators import model as mdl
 from incomelens.operators.joint_fits import fit_jointly, is_positive
+from incomelens.operators.versions import winning_corrections
 from incomelens.sources.locations import checkpoint
 from incomelens.plans.census import (
     CONTEXT_COLUMNS,
@@ -28,7 +29,7 @@ from incomelens.plans.census import (
     slot_statistics,
     training_rows,
 )
-from incomelens.plans.records import corrected_labels
+from incomelens.plans.records import clean_updates
 from incomelens.sources.tables import AREAS, read_table
 from incomelens.spec import CENSUS, ModelSpec
 
@@ -140,29 +141,33 @@ def weighted_fit_by_fnlwgt(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _with_corrections(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """T, and T with corrected labels and a flag ``_changed`` on rows whose label is another now."""
-    original = training_rows(spark, folder)
-    corrections = corrected_labels(spark, folder).select(CENSUS.key, F.col("label").alias("_corrected"))
-    joined = original.join(corrections, CENSUS.key, "left")
-    relabeled = joined.select(
-        *[c for c in original.columns if c != CENSUS.label],
-        F.coalesce("_corrected", CENSUS.label).alias(CENSUS.label),
-        (F.coalesce("_corrected", CENSUS.label) != F.col(CENSUS.label)).alias("_changed"),
+def _with_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """T with corrected labels, and the labels before in ``_original``."""
+    original = complete_rows(clean_current_records(spark, folder), CENSUS)
+    winners = winning_corrections(clean_updates(spark, folder), CENSUS.key, CENSUS.label, "updated_at", "update_id")
+    return checkpoint(
+        original.withColumnRenamed(CENSUS.label, "_original")
+        .join(winners.select(CENSUS.key, "corrected_label"), CENSUS.key, "left")
+        .withColumn(CENSUS.label, F.coalesce("corrected_label", "_original"))
+        .drop("corrected_label")
     )
-    return original, checkpoint(relabeled.where(F.col(CENSUS.label).isNotNull()))
+
+
+def _models_before_and_after(rows: DataFrame) -> dict[str, mdl.FittedModel]:
+    """The models of the original and of the corrected labels."""
+    targets = [is_positive(CENSUS, "_original"), is_positive(CENSUS)]
+    return dict(zip(("original", "corrected"), fit_jointly(rows, [CENSUS] * 2, targets)))
 
 
 def retrain_after_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Fit on T and on T with corrected labels; training metrics of both fits side by side."""
-    original, relabeled = _with_corrections(spark, folder)
-    n_relabeled = relabeled.where("_changed").count()
+    rows = _with_corrections(spark, folder)
+    n_relabeled = rows.where(F.col("_original") != F.col(CENSUS.label)).count()
     out = []
-    for version, rows in (("original", original), ("corrected", relabeled.drop("_changed"))):
-        fitted = fit_on(rows, CENSUS)
-        q = _quality(fitted.scored(), CENSUS)
-        n_pos = q["fn"] + q["tp"]
-        out.append((version, q["n"], n_pos, q["auc"], q["accuracy"], fitted.model.intercept, n_relabeled))
+    for version, model in _models_before_and_after(rows).items():
+        own = rows.withColumn(CENSUS.label, F.col("_original")) if version == "original" else rows
+        q = _quality(_scored_holdout(model, own), CENSUS)
+        out.append((version, q["n"], q["fn"] + q["tp"], q["auc"], q["accuracy"], model.intercept, n_relabeled))
     schema = (
         "version string, n_rows bigint, n_positive bigint, auc double, accuracy double, "
         "intercept double, n_relabeled bigint"
@@ -175,10 +180,9 @@ def decision_changes_after_corrections(spark: SparkSession, folder: str) -> Data
 
     A request that a model can't score has nulls there; ``changed`` tells whether the two classes differ.
     """
-    original, relabeled = _with_corrections(spark, folder)
     scores = request_rows(spark, folder)
-    for version, rows in (("original", original), ("corrected", relabeled)):
-        scores = mdl.score(mdl.fit(rows, CENSUS), scores)
+    for version, model in _models_before_and_after(_with_corrections(spark, folder)).items():
+        scores = mdl.score(model, scores)
         scores = scores.withColumnsRenamed(
             {"probability": f"{version}_probability", "predicted_label": f"{version}_label"}
         ).drop("margin", "prediction", "status")
