@@ -2,8 +2,8 @@
 weighted fit, further features, growing training data, and a refit with corrected labels.
 
 Splits are fixed by a function of the record key (``record_id % 5``), so every run, partitioning
-and scale gives the same folds. Each fit is a full distributed Spark ML fit; the loops here run
-over the fixed, small list of folds or penalties, never over data.
+and scale gives the same folds. Fits that share their rows are made in the same passes over them; the
+loops here run over the fixed, small list of folds or penalties, never over data.
 """
 
 from __future__ import annotations
@@ -93,15 +93,19 @@ def _quality_of(models: dict[int, mdl.FittedModel], tests: dict[int, DataFrame])
     return {k: found.get(k, {"n": 0, "auc": None, "accuracy": None, "log_loss": None}) for k in models}
 
 
+def _fold_models(rows: DataFrame) -> dict[int, mdl.FittedModel]:
+    """For each fold, the model of all other folds."""
+    targets = [is_positive(CENSUS, among=_fold() != k) for k in range(FOLDS)]
+    return dict(enumerate(fit_jointly(rows, [CENSUS] * FOLDS, targets)))
+
+
 def cross_validated_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Five folds fixed by record_id % 5; one row per fold and a row of unweighted means."""
     rows = training_rows(spark, folder)
-    out = []
-    for k in range(FOLDS):
-        train, test = rows.where(_fold() != k), rows.where(_fold() == k)
-        fitted = fit_on(train, CENSUS)
-        q = _quality(_scored_holdout(fitted.model, test), CENSUS)
-        out.append((k, train.count(), q["n"], q["auc"], q["accuracy"]))
+    quality = _quality_of(_fold_models(rows), {k: rows.where(_fold() == k) for k in range(FOLDS)})
+    sizes = {r["fold"]: r["count"] for r in rows.groupBy(_fold().alias("fold")).count().collect()}
+    n = sum(sizes.values())
+    out = [(k, n - sizes.get(k, 0), q["n"], q["auc"], q["accuracy"]) for k, q in quality.items()]
     aucs = [r[3] for r in out if r[3] is not None]
     accs = [r[4] for r in out if r[4] is not None]
     out.append((None, None, None, sum(aucs) / len(aucs) if aucs else None, sum(accs) / len(accs) if accs else None))
@@ -301,10 +305,9 @@ def coefficient_stability_by_fold(spark: SparkSession, folder: str) -> DataFrame
     """
     rows = training_rows(spark, folder)
     weights = []
-    for k in range(FOLDS):
-        fitted = fit_on(rows.where(_fold() != k), CENSUS)
-        weights += [(k, "(intercept)", fitted.model.intercept)]
-        weights += [(k, n, w) for n, w in zip(fitted.model.feature_names, fitted.model.coefficients)]
+    for k, model in _fold_models(rows).items():
+        weights += [(k, "(intercept)", model.intercept)]
+        weights += [(k, n, w) for n, w in zip(model.feature_names, model.coefficients)]
     df = spark.createDataFrame(weights, "fold int, feature string, coefficient double")
     mean = F.avg("coefficient").over(Window.partitionBy("feature"))
     agrees = (F.signum(F.col("coefficient")) == F.signum(mean)).cast("double")
